@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from pinstrain.settings import DISTRICT_ALIASES, MISSING_TOKENS, STATE_ALIASES
 
-# Leading or trailing white space in any script (Java's Unicode classes).
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
-# Maximal runs of letters, or of anything else.
-_LETTER_RUNS = r"(\p{L}+|\P{L}+)"
+# The characters Python's str.isspace() calls white space, trimmed from both ends of names.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+# Marks a word start for initcap, which only starts words after a space.
+_WORD_MARK = "\u0001\u0002 "
 
 
 def _col(c: Column | str) -> Column:
@@ -19,7 +23,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_text(c: Column | str) -> Column:
     """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(_col(c), _OUTER_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_missing(c: Column | str) -> Column:
@@ -40,8 +44,10 @@ def title_case(c: Column | str) -> Column:
     Letters after any non-letter start a new word, so 'NORTH-WEST' gives
     'North-West' and inner spacing is kept.
     """
-    runs = F.regexp_extract_all(_col(c), F.lit(_LETTER_RUNS), 1)
-    return F.array_join(F.transform(runs, F.initcap), "")
+    # Lower-case everything, put a marked space after every non-letter so
+    # initcap starts a word there, then drop the marks again.
+    marked = F.regexp_replace(F.lower(_col(c)), r"([^\p{L}])", "$1" + _WORD_MARK)
+    return F.replace(F.initcap(marked), F.lit(_WORD_MARK), F.lit(""))
 
 
 def normalize_name(c: Column | str) -> Column:
@@ -64,6 +70,16 @@ def canonical_state(c: Column | str, aliases: dict[str, str | None] = STATE_ALIA
     return apply_aliases(normalize_name(c), aliases)
 
 
+def alias_nulls(c: Column | str, aliases: dict[str, str | None] = STATE_ALIASES) -> Column:
+    """True where the canonical name is null: a missing value or an alias to null.
+
+    Equal to `apply_aliases(normalize_name(c), aliases).isNull()` without the
+    title-casing work, since title case keeps the lower-case form.
+    """
+    junk = [source.lower() for source, target in aliases.items() if target is None]
+    return is_missing(c) | F.lower(strip_text(c)).isin(junk)
+
+
 def canonical_district(c: Column | str, aliases: dict[str, str | None] = DISTRICT_ALIASES) -> Column:
     """District name after trimming, title case and the district alias table."""
     return apply_aliases(normalize_name(c), aliases)

@@ -20,7 +20,7 @@ from pinstrain.functions.keys import clean_pincode, is_valid_pincode
 from pinstrain.functions.numbers import coerce_count, is_plain_number
 from pinstrain.functions.text import canonical_district as district_of
 from pinstrain.functions.text import canonical_state as state_of
-from pinstrain.functions.text import is_missing
+from pinstrain.functions.text import alias_nulls, is_missing
 from pinstrain.functions.text import normalize_name as name_of
 from pinstrain.operators import feeds as ops
 from pinstrain.plans.scoring import feed_rows
@@ -152,7 +152,7 @@ def feed_quality_by_file_of(rows: DataFrame) -> DataFrame:
         F.count_distinct("received_at").alias("deliveries"),
         F.count_if(~F.col("pincode_valid")).alias("invalid_pincode"),
         F.count_if(F.col("Month").isNull()).alias("invalid_date"),
-        F.count_if(state_of("state").isNull()).alias("null_state"),
+        F.count_if(alias_nulls("state")).alias("null_state"),
         F.sum(missing).cast("long").alias("missing_counts"),
         F.sum(junk).cast("long").alias("junk_counts"),
     )

@@ -53,9 +53,13 @@ def write_summaries(indexed_table: DataFrame, base: str) -> dict[str, int]:
 
 
 def priority_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole report job: writes the priority CSV and its three summaries; returns the report."""
-    table = ops.require_matches(indexed(spark, tables_dir))
+    """Whole report job: writes the priority CSV and its three summaries; returns the report.
+
+    The indexed table is written once and every report branches from it.
+    """
     base = output_path(spark, "reports")
+    files.write_table(indexed(spark, tables_dir), f"{base}/indexed")
+    table = ops.require_matches(spark.read.parquet(f"{base}/indexed"))
     write_priority_report(table, f"{base}/priority_report")
     write_summaries(table, base)
     return files.read_csv_table(spark, f"{base}/priority_report", PRIORITY_SCHEMA)

@@ -47,13 +47,18 @@ def approx_ema_quantiles(spark: SparkSession, tables_dir: str, quantiles: list[f
 
 
 def approx_distinct_pincodes_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct valid pincodes per canonical state across the feeds."""
-    keyed = feed_ops.with_row_keys(feed_rows(spark, tables_dir))
-    usable = keyed.where(F.col("pincode_valid")).select(
-        canonical_state("state").alias("state"), F.col("pincode_clean")
-    ).where(F.col("state").isNotNull())
-    sketches = usable.groupBy("state").agg(F.hll_sketch_agg("pincode_clean", HLL_LG_K).alias("_sketch"))
-    return sketches.select("state", F.hll_sketch_estimate("_sketch").cast("long").alias("pincodes_estimate"))
+    """Estimated distinct valid pincodes per canonical state across the feeds.
+
+    One sketch per raw state text (cheap per row: no name normalisation),
+    then the raw texts are canonicalised once each and their sketches merged.
+    """
+    keyed = feed_ops.with_row_keys(feed_rows(spark, tables_dir)).where(F.col("pincode_valid"))
+    per_raw = keyed.groupBy(F.col("state").alias("raw_state")).agg(
+        F.hll_sketch_agg("pincode_clean", HLL_LG_K).alias("_sketch")
+    )
+    canonical = per_raw.select(canonical_state("raw_state").alias("state"), "_sketch").where(F.col("state").isNotNull())
+    merged = canonical.groupBy("state").agg(F.hll_union_agg("_sketch").alias("_sketch"))
+    return merged.select("state", F.hll_sketch_estimate("_sketch").cast("long").alias("pincodes_estimate"))
 
 
 def distinct_pincodes_by_state_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
