@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pinstrain.functions.dates import month_label as month_of
@@ -100,41 +100,48 @@ def quarantine_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_cleaned_feeds(cleaned: DataFrame, base: str) -> DataFrame:
-    """Writes one CSV output per (feed, source_file), the feed's own columns, Month first.
+def write_cleaned_feeds(cleaned: DataFrame, base: str) -> int:
+    """Writes one CSV output folder per (feed, source_file), the feed's own columns, Month first.
 
-    Returns the rows written per output. Each feed folder is replaced whole.
+    No shuffle: each task sorts its rows by source file and writes them into
+    that file's folder. Each feed folder is replaced whole. Returns the rows written.
     """
-    counts = []
+    total = 0
     for feed, spec in FEED_COUNT_WEIGHTS.items():
         mine = cleaned.where(F.col("feed") == feed).select(
             "source_file", "Month", "row_no", "received_at", "state", "district", "pincode", *spec
         )
-        mine.repartition("source_file").write.mode("overwrite").options(header="true", escape='"', nullValue="", emptyValue='""').partitionBy(
-            "source_file"
-        ).csv(f"{base}/{feed}")
-        counts.append(
-            mine.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(feed).alias("feed"), "*")
+        obs = Observation()
+        (
+            mine.observe(obs, F.count(F.lit(1)).alias("rows"))
+            .sortWithinPartitions("source_file")
+            .write.mode("overwrite")
+            .options(header="true", escape='"', nullValue="", emptyValue='""')
+            .partitionBy("source_file")
+            .csv(f"{base}/{feed}")
         )
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        total += int(obs.get["rows"])
+    log.info("wrote %d cleaned rows under %s", total, base)
+    return total
+
+
+def cleaned_file_counts(rows: DataFrame) -> DataFrame:
+    """Rows per (feed, source_file), the row count of each cleaned output (reads two columns)."""
+    return rows.groupBy("feed", "source_file").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def clean_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole cleaning job: cleaned rows of all feeds, written per source file, returned whole."""
     cleaned = ops.clean_feed(feed_rows(spark, tables_dir))
-    base = output_path(spark, "clean_feed")
-    written = write_cleaned_feeds(cleaned, base)
-    log.info("cleaned %d source files", written.count())
+    write_cleaned_feeds(cleaned, output_path(spark, "clean_feed"))
     return cleaned
 
 
 def write_clean_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes cleaned rows per source file and reports the rows of each output."""
-    cleaned = ops.clean_feed(feed_rows(spark, tables_dir))
-    return write_cleaned_feeds(cleaned, output_path(spark, "clean_feed"))
+    rows = feed_rows(spark, tables_dir)
+    write_cleaned_feeds(ops.clean_feed(rows), output_path(spark, "clean_feed"))
+    return cleaned_file_counts(rows)
 
 
 def feed_quality_by_file_of(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pinstrain.operators import feeds as feed_ops
 from pinstrain.operators import reports as report_ops
@@ -37,8 +36,7 @@ def run_gap_analysis(spark: SparkSession, tables_dir: str, out_dir: str) -> Data
     written: dict[str, int] = {}
     rows = feed_ops.tag_feeds(read_feeds(spark, tables_dir))
 
-    cleaned = write_cleaned_feeds(feed_ops.clean_feed(rows), f"{out_dir}/clean_feed")
-    written["clean_feed"] = int(cleaned.agg(F.sum("rows")).first()[0] or 0)
+    written["clean_feed"] = write_cleaned_feeds(feed_ops.clean_feed(rows), f"{out_dir}/clean_feed")
 
     directory = read_post_offices(spark, tables_dir)
     written["geo_master"] = files.write_table(geo_of(directory), f"{out_dir}/geo_master")
