@@ -57,12 +57,19 @@ def normalize_name(c: Column | str) -> Column:
 
 
 def apply_aliases(name: Column, aliases: dict[str, str | None]) -> Column:
-    """Replace whole values found in `aliases`; a None target nulls the value."""
-    expr = None
-    for source, target in aliases.items():
-        value = F.lit(target).cast("string")
-        expr = F.when(name == source, value) if expr is None else expr.when(name == source, value)
-    return name if expr is None else expr.otherwise(name)
+    """Replace whole values found in `aliases`; a None target nulls the value.
+
+    `name` is evaluated once: a CASE branch per alias would otherwise repeat
+    the whole normalisation in every branch.
+    """
+    def lookup(n: Column) -> Column:
+        expr = None
+        for source, target in aliases.items():
+            value = F.lit(target).cast("string")
+            expr = F.when(n == source, value) if expr is None else expr.when(n == source, value)
+        return n if expr is None else expr.otherwise(n)
+
+    return F.element_at(F.transform(F.array(name), lookup), 1)
 
 
 def canonical_state(c: Column | str, aliases: dict[str, str | None] = STATE_ALIASES) -> Column:

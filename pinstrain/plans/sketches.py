@@ -53,9 +53,10 @@ def approx_distinct_pincodes_by_state(spark: SparkSession, tables_dir: str) -> D
     then the raw texts are canonicalised once each and their sketches merged.
     """
     keyed = feed_ops.with_row_keys(feed_rows(spark, tables_dir)).where(F.col("pincode_valid"))
-    per_raw = keyed.groupBy(F.col("state").alias("raw_state")).agg(
-        F.hll_sketch_agg("pincode_clean", HLL_LG_K).alias("_sketch")
-    )
+    # Repeats collapse in a plain hash aggregate first, so the sketch
+    # aggregate sees each (raw state, pincode) once.
+    pairs = keyed.select(F.col("state").alias("raw_state"), "pincode_clean").distinct()
+    per_raw = pairs.groupBy("raw_state").agg(F.hll_sketch_agg("pincode_clean", HLL_LG_K).alias("_sketch"))
     canonical = per_raw.select(canonical_state("raw_state").alias("state"), "_sketch").where(F.col("state").isNotNull())
     merged = canonical.groupBy("state").agg(F.hll_union_agg("_sketch").alias("_sketch"))
     return merged.select("state", F.hll_sketch_estimate("_sketch").cast("long").alias("pincodes_estimate"))
