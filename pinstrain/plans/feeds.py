@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinstrain.functions.dates import month_label as month_of
@@ -104,23 +104,21 @@ def write_cleaned_feeds(cleaned: DataFrame, base: str) -> int:
     """Writes one CSV output folder per (feed, source_file), the feed's own columns, Month first.
 
     No shuffle: each task sorts its rows by source file and writes them into
-    that file's folder. Each feed folder is replaced whole. Returns the rows written.
+    that file's folder. Each feed folder is replaced whole. Cleaning removes
+    no row, so the rows written are the input rows.
     """
-    total = 0
     for feed, spec in FEED_COUNT_WEIGHTS.items():
         mine = cleaned.where(F.col("feed") == feed).select(
             "source_file", "Month", "row_no", "received_at", "state", "district", "pincode", *spec
         )
-        obs = Observation()
         (
-            mine.observe(obs, F.count(F.lit(1)).alias("rows"))
-            .sortWithinPartitions("source_file")
+            mine.sortWithinPartitions("source_file")
             .write.mode("overwrite")
             .options(header="true", escape='"', nullValue="", emptyValue='""')
             .partitionBy("source_file")
             .csv(f"{base}/{feed}")
         )
-        total += int(obs.get["rows"])
+    total = cleaned.count()
     log.info("wrote %d cleaned rows under %s", total, base)
     return total
 

@@ -38,9 +38,9 @@ def top_pincodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.top_pincodes(indexed(spark, tables_dir))
 
 
-def write_priority_report(indexed_table: DataFrame, path: str) -> int:
+def write_priority_report(indexed_table: DataFrame, path: str) -> None:
     """The top-200 list as one CSV file with header, in rank order."""
-    return files.write_csv_table(ops.priority_report(indexed_table), path, single_file=True)
+    files.write_csv_table(ops.priority_report(indexed_table), path, single_file=True)
 
 
 def write_summaries(indexed_table: DataFrame, base: str) -> dict[str, int]:

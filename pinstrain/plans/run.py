@@ -19,7 +19,7 @@ from pinstrain.operators import spatial
 from pinstrain.operators.directory import build_geo_master as geo_of
 from pinstrain.plans.feeds import write_cleaned_feeds
 from pinstrain.plans.maps import map_edges
-from pinstrain.plans.reports import write_priority_report
+from pinstrain.plans.reports import PRIORITY_SCHEMA, write_priority_report
 from pinstrain.plans.scoring import save_scores
 from pinstrain.session import output_path
 from pinstrain.sources import files
@@ -51,7 +51,8 @@ def run_gap_analysis(spark: SparkSession, tables_dir: str, out_dir: str) -> Data
     matched = report_ops.require_matches(report_ops.attach_geography(scores, geo))
     files.write_table(report_ops.criticality_index(matched), f"{out_dir}/indexed")
     indexed = spark.read.parquet(f"{out_dir}/indexed")
-    written["priority_report"] = write_priority_report(indexed, f"{out_dir}/priority_report")
+    write_priority_report(indexed, f"{out_dir}/priority_report")
+    written["priority_report"] = files.read_csv_table(spark, f"{out_dir}/priority_report", PRIORITY_SCHEMA).count()
     written["severity_distribution"] = files.write_table(
         report_ops.severity_distribution(indexed), f"{out_dir}/severity_distribution"
     )

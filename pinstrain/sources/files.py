@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -26,28 +26,27 @@ SCORES_SCHEMA = StructType(
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Writes Parquet, replacing the folder; returns the rows written."""
-    obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    """Writes Parquet, replacing the folder; returns the rows written.
+
+    The count comes from the written files, so a task retried after a lost
+    executor cannot inflate it.
+    """
+    writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    rows = int(obs.get["rows"])
+    rows = df.sparkSession.read.parquet(path).count()
     log.info("wrote %d rows to %s", rows, path)
     return rows
 
 
-def write_csv_table(df: DataFrame, path: str, single_file: bool = False) -> int:
+def write_csv_table(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Writes CSV with a header, replacing the folder; one file only for bounded outputs.
 
     With `single_file` the rows keep the order they have in `df`.
     """
-    obs = Observation()
-    out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if single_file:
-        out = out.coalesce(1)
+    out = df.coalesce(1) if single_file else df
     out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
-    return int(obs.get["rows"])
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -55,11 +54,9 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def write_scores_lines(scores: DataFrame, path: str, order: list[Column]) -> int:
-    """Scores as JSON Lines in `order`, doubles at full precision."""
-    obs = Observation()
-    ordered = scores.select("pincode", "EMA_i", "z_score").orderBy(*order)
-    ordered.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").json(path)
-    return int(obs.get["rows"])
+    """Scores as JSON Lines in `order`, doubles at full precision; returns the records written."""
+    scores.select("pincode", "EMA_i", "z_score").orderBy(*order).write.mode("overwrite").json(path)
+    return scores.sparkSession.read.schema(SCORES_SCHEMA).json(path).count()
 
 
 def write_scores_array(scores: DataFrame, path: str, order: list[Column], pincode_as_number: bool = True) -> int:
@@ -80,16 +77,8 @@ def write_scores_array(scores: DataFrame, path: str, order: list[Column], pincod
             F.when(F.col("_pos") == F.col("_last"), F.lit("\n]")).otherwise(F.lit(",")),
         ).alias("value"),
     )
-    obs = Observation()
-    (
-        lines.orderBy("_pos")
-        .observe(obs, F.count(F.lit(1)).alias("rows"))
-        .coalesce(1)
-        .select("value")
-        .write.mode("overwrite")
-        .text(path)
-    )
-    return int(obs.get["rows"])
+    lines.orderBy("_pos").coalesce(1).select("value").write.mode("overwrite").text(path)
+    return scores.sparkSession.read.schema(SCORES_SCHEMA).option("multiLine", "true").json(path).count()
 
 
 def read_scores_json(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
