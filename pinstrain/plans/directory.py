@@ -105,7 +105,13 @@ def directory_quality_of(offices: DataFrame) -> DataFrame:
 
 
 def write_table_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes the geo master as CSV with a header and reads it back with its declared types."""
+    """Writes the geo master as CSV with a header, and the priority report as one CSV file.
+
+    Returns the geo master read back with its declared types.
+    """
+    from pinstrain.plans.reports import indexed, write_priority_report
+
     path = output_path(spark, "geo_master_csv")
     files.write_csv_table(compute_geo_master(spark, tables_dir), path)
+    write_priority_report(indexed(spark, tables_dir), output_path(spark, "priority_report_csv"))
     return files.read_csv_table(spark, path, GEO_SCHEMA)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pinstrain.operators import scoring as score_ops
 from pinstrain.operators.deliveries import merge_deliveries
 from pinstrain.operators.feeds import scored_rows
 from pinstrain.plans.scoring import feed_rows
-from pinstrain.session import output_path
+from pinstrain.session import output_path, path_exists
 from pinstrain.sources import files
 
 log = logging.getLogger(__name__)
@@ -20,14 +21,20 @@ log = logging.getLogger(__name__)
 def upsert_feed_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merges every delivery of the feed tables into the stored feed table and returns the store.
 
-    The stored table is rewritten whole from the previous store plus the
-    deliveries, under a new version folder, so a stopped merge never leaves
-    a half-written store behind.
+    Each merge writes a new version folder from the latest stored version
+    plus the deliveries, so a stopped merge never leaves a half-written
+    store, and merging the same deliveries again changes nothing.
     """
-    base = output_path(spark, "feed_store")
-    store = merge_deliveries(None, feed_rows(spark, tables_dir))
-    files.write_table(store, f"{base}/current")
-    return spark.read.parquet(f"{base}/current")
+    source = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    base = output_path(spark, "feed_store", source)  # one store per source folder
+    version, stored = 0, None
+    while path_exists(spark, f"{base}/v{version + 1}/_SUCCESS"):
+        version += 1
+    if version:
+        stored = spark.read.parquet(f"{base}/v{version}")
+    store = merge_deliveries(stored, feed_rows(spark, tables_dir))
+    files.write_table(store, f"{base}/v{version + 1}")
+    return spark.read.parquet(f"{base}/v{version + 1}")
 
 
 def score_pincodes_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:

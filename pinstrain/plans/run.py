@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pinstrain.operators import feeds as feed_ops
 from pinstrain.operators import reports as report_ops
-from pinstrain.operators import scoring as score_ops
 from pinstrain.operators import spatial
 from pinstrain.operators.directory import build_geo_master as geo_of
 from pinstrain.plans.feeds import write_cleaned_feeds
 from pinstrain.plans.maps import map_edges
 from pinstrain.plans.reports import PRIORITY_SCHEMA, write_priority_report
-from pinstrain.plans.scoring import save_scores
+from pinstrain.plans.scoring import score_and_save
 from pinstrain.session import output_path
 from pinstrain.sources import files
 from pinstrain.sources.tables import read_feeds, read_post_offices
@@ -42,11 +41,9 @@ def run_gap_analysis(spark: SparkSession, tables_dir: str, out_dir: str) -> Data
     written["geo_master"] = files.write_table(geo_of(directory), f"{out_dir}/geo_master")
     geo = spark.read.parquet(f"{out_dir}/geo_master")
 
-    files.write_table(score_ops.loads_from_scored(feed_ops.scored_rows(rows)), f"{out_dir}/monthly_load")
+    scores = score_and_save(spark, rows, out_dir)
+    written["scores"] = scores.count()
     loads = spark.read.parquet(f"{out_dir}/monthly_load")
-    scores = score_ops.zscore(score_ops.recency_weighted_load(loads)).select("pincode", "EMA_i", "z_score")
-    written["scores"] = save_scores(scores, f"{out_dir}/scores")
-    scores = files.read_scores_json(spark, f"{out_dir}/scores", multi_line=False)
 
     matched = report_ops.require_matches(report_ops.attach_geography(scores, geo))
     files.write_table(report_ops.criticality_index(matched), f"{out_dir}/indexed")

@@ -72,11 +72,28 @@ def save_scores(scores: DataFrame, path: str) -> int:
     return rows
 
 
+def score_and_save(spark: SparkSession, rows: DataFrame, base: str) -> DataFrame:
+    """Scores tagged feed rows, writing the monthly loads, the ordered scores and the run figures.
+
+    The (pincode, Month) loads are written first and read back, so the
+    per-pincode sums, the statistics and the figures all start from storage.
+    Returns the scores read back.
+    """
+    files.write_table(ops.loads_from_scored(feed_ops.scored_rows(rows)), f"{base}/monthly_load")
+    loads = spark.read.parquet(f"{base}/monthly_load")
+    scores = ops.zscore(ops.recency_weighted_load(loads)).select("pincode", "EMA_i", "z_score")
+    scored_count = save_scores(scores, f"{base}/scores")
+    figures = loads.agg(F.coalesce(F.max("Nt"), F.lit(0)).cast("long").alias("max_nt")).select(
+        F.lit(scored_count).cast("long").alias("pincodes_scored"), "max_nt"
+    )
+    files.write_table(figures, f"{base}/score_figures")
+    log.info("score figures: %s", spark.read.parquet(f"{base}/score_figures").first().asDict())
+    return files.read_scores_json(spark, f"{base}/scores", multi_line=False)
+
+
 def score_pincodes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole scoring job: writes the ordered scores file and returns the scores read back."""
-    path = output_path(spark, "scores")
-    save_scores(compute_scores(spark, tables_dir), path)
-    return files.read_scores_json(spark, path, multi_line=False)
+    """Whole scoring job: writes loads, ordered scores and figures; returns the scores read back."""
+    return score_and_save(spark, feed_rows(spark, tables_dir), output_path(spark, "scoring"))
 
 
 def rank_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

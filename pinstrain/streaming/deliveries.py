@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from pinstrain.operators import scoring as score_ops
 from pinstrain.operators.feeds import scored_rows, tag_feeds
+from pinstrain.session import path_exists
 from pinstrain.sources import files
 
 log = logging.getLogger(__name__)
@@ -40,13 +41,6 @@ def feed_streams(spark: SparkSession, landing: dict[str, str], schemas: dict[str
     return tag_feeds(streams)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when `path` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 def latest_version(spark: SparkSession, output: str, before: int | None = None) -> DataFrame | None:
     """The highest complete version of a versioned table (below `before` if given), or None."""
     if not path_exists(spark, output):
