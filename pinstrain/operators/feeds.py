@@ -79,6 +79,25 @@ def scored_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def flagged_scored_rows(rows: DataFrame) -> DataFrame:
+    """Every row with its keys; rows scoring cannot use carry score 0 and txn_count 0.
+
+    Same columns as `scored_rows`. Aggregating these and dropping groups with
+    no counted row gives the same totals without a row filter: Catalyst
+    would push such a filter below the key projection and parse every date
+    and pincode twice.
+    """
+    keyed = with_row_keys(rows)
+    usable = F.col("pincode_valid") & F.col("Month").isNotNull()
+    return keyed.select(
+        "feed",
+        F.col("pincode_clean").alias("pincode"),
+        "Month",
+        F.when(usable, row_score()).otherwise(F.lit(0.0)).alias("score"),
+        usable.cast("long").alias("txn_count"),
+    )
+
+
 def filter_valid_pincode(rows: DataFrame) -> DataFrame:
     """Rows whose cleaned pincode has six digits, with that cleaned code."""
     cleaned = rows.withColumn("pincode_clean", clean_pincode("pincode"))

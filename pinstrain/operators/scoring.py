@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinstrain.operators.feeds import scored_rows, tag_feeds
+from pinstrain.operators.feeds import flagged_scored_rows, tag_feeds
 from pinstrain.settings import (
     DAMPING_BASE,
     DAMPING_PER_ROW,
@@ -31,9 +31,10 @@ def monthly_totals(scored: DataFrame) -> DataFrame:
 
     `scored` holds feed, pincode, Month, score and txn_count (see `scored_rows`).
     """
-    return scored.groupBy("feed", "pincode", "Month").agg(
+    totals = scored.groupBy("feed", "pincode", "Month").agg(
         F.sum("score").alias("score"), F.sum("txn_count").cast("long").alias("txn_count")
     )
+    return totals.where(F.col("txn_count") > 0)
 
 
 def combine_feeds(scored: DataFrame) -> DataFrame:
@@ -53,7 +54,8 @@ def combine_feeds_by(scored: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         aggs.append(F.coalesce(F.sum(F.when(is_feed, F.col("score"))), F.lit(0.0)).alias(score_col))
         aggs.append(F.coalesce(F.sum(F.when(is_feed, F.col("txn_count"))), F.lit(0)).cast("long").alias(count_col))
     combined = scored.groupBy(*keys).agg(*aggs)
-    return combined.select(*keys, "Et", "Bt", "Dt", "Count_E", "Count_B", "Count_D")
+    counted = combined.where(F.col("Count_E") + F.col("Count_B") + F.col("Count_D") > 0)
+    return counted.select(*keys, "Et", "Bt", "Dt", "Count_E", "Count_B", "Count_D")
 
 
 def total_row_count(combined: DataFrame) -> DataFrame:
@@ -119,14 +121,14 @@ def loads_from_scored(scored: DataFrame) -> DataFrame:
 
 
 def score_scored_rows(scored: DataFrame) -> DataFrame:
-    """pincode, EMA_i and z_score from scored rows or monthly totals."""
+    """pincode, EMA_i and z_score from scored rows (flagged or filtered) or monthly totals."""
     ema = recency_weighted_load(loads_from_scored(scored))
     return zscore(ema).select("pincode", "EMA_i", "z_score")
 
 
 def score_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
     """Whole scoring: the three raw feeds to one EMA_i and z-score per pincode."""
-    return score_scored_rows(scored_rows(tag_feeds(feeds)))
+    return score_scored_rows(flagged_scored_rows(tag_feeds(feeds)))
 
 
 def ranked_order():

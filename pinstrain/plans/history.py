@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pinstrain.operators import history as ops
 from pinstrain.operators import scoring as score_ops
 from pinstrain.operators.deliveries import merge_deliveries
-from pinstrain.operators.feeds import scored_rows
+from pinstrain.operators.feeds import flagged_scored_rows
 from pinstrain.plans.scoring import feed_rows
 from pinstrain.session import output_path, path_exists
 from pinstrain.sources import files
@@ -40,7 +40,7 @@ def upsert_feed_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_pincodes_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores over the store, so each (feed, source_file, row_no) counts once."""
     store = merge_deliveries(None, feed_rows(spark, tables_dir))
-    return score_ops.score_scored_rows(scored_rows(store))
+    return score_ops.score_scored_rows(flagged_scored_rows(store))
 
 
 def scores_as_of_week(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,8 +49,8 @@ def scores_as_of_week(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def severity_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = feed_rows(spark, tables_dir)
-    before = score_ops.score_scored_rows(scored_rows(ops.received_before(rows, ops.BASELINE_CUTOFF)))
-    after = score_ops.score_scored_rows(scored_rows(rows))
+    before = score_ops.score_scored_rows(flagged_scored_rows(ops.received_before(rows, ops.BASELINE_CUTOFF)))
+    after = score_ops.score_scored_rows(flagged_scored_rows(rows))
     return ops.severity_transitions(before, after)
 
 
@@ -58,10 +58,10 @@ def standardize_against_baseline(spark: SparkSession, tables_dir: str) -> DataFr
     """Fits the scaler on rows received before the baseline cut-off, stores it, scores current loads."""
     rows = feed_rows(spark, tables_dir)
     baseline = score_ops.recency_weighted_load(
-        score_ops.loads_from_scored(scored_rows(ops.received_before(rows, ops.BASELINE_CUTOFF)))
+        score_ops.loads_from_scored(flagged_scored_rows(ops.received_before(rows, ops.BASELINE_CUTOFF)))
     )
     scaler_path = output_path(spark, "baseline_scaler")
     files.write_table(ops.fit_scaler(baseline, ops.BASELINE_CUTOFF), scaler_path)
     scaler = spark.read.parquet(scaler_path)
-    current = score_ops.recency_weighted_load(score_ops.loads_from_scored(scored_rows(rows)))
+    current = score_ops.recency_weighted_load(score_ops.loads_from_scored(flagged_scored_rows(rows)))
     return ops.standardize_against(current, scaler)

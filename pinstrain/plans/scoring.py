@@ -26,7 +26,8 @@ def feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed_ops.scored_rows(feed_rows(spark, tables_dir))
+    """Feed rows with keys and scores, unusable rows flagged by txn_count 0."""
+    return feed_ops.flagged_scored_rows(feed_rows(spark, tables_dir))
 
 
 def monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def score_and_save(spark: SparkSession, rows: DataFrame, base: str) -> DataFrame
     per-pincode sums, the statistics and the figures all start from storage.
     Returns the scores read back.
     """
-    files.write_table(ops.loads_from_scored(feed_ops.scored_rows(rows)), f"{base}/monthly_load")
+    files.write_table(ops.loads_from_scored(feed_ops.flagged_scored_rows(rows)), f"{base}/monthly_load")
     loads = spark.read.parquet(f"{base}/monthly_load")
     scores = ops.zscore(ops.recency_weighted_load(loads)).select("pincode", "EMA_i", "z_score")
     scored_count = save_scores(scores, f"{base}/scores")
