@@ -104,8 +104,9 @@ def write_cleaned_feeds(cleaned: DataFrame, base: str) -> int:
     """Writes one CSV output folder per (feed, source_file), the feed's own columns, Month first.
 
     No shuffle: each task sorts its rows by source file and writes them into
-    that file's folder. Each feed folder is replaced whole. Cleaning removes
-    no row, so the rows written are the input rows.
+    that file's folder. Each feed folder is replaced whole. Counts may be
+    empty texts, so nulls are written as the marker \\N. Cleaning removes no
+    row, so the rows written are the input rows.
     """
     for feed, spec in FEED_COUNT_WEIGHTS.items():
         mine = cleaned.where(F.col("feed") == feed).select(
@@ -114,7 +115,7 @@ def write_cleaned_feeds(cleaned: DataFrame, base: str) -> int:
         (
             mine.sortWithinPartitions("source_file")
             .write.mode("overwrite")
-            .options(header="true", escape='"', nullValue="", emptyValue='""')
+            .options(**files.csv_write_options(files.NULL_MARKER))
             .partitionBy("source_file")
             .csv(f"{base}/{feed}")
         )

@@ -17,8 +17,20 @@ from pinstrain.operators.ranking import with_position
 
 log = logging.getLogger(__name__)
 
-# CSV options both ways: quotes doubled inside quoted fields, as spreadsheets do.
-_CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "nullValue": "", "emptyValue": '""'}
+# CSV options: quotes doubled inside quoted fields, as spreadsheets do. Null is
+# written as an empty field, which reads back as null; an empty text would
+# read back as null too, so tables that hold empty texts use a null marker.
+_CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"'}
+NULL_MARKER = "\\N"
+
+
+def csv_write_options(null_value: str = "") -> dict[str, str]:
+    return {**_CSV_OPTIONS, "nullValue": null_value, "emptyValue": '""'}
+
+
+def csv_read_options(null_value: str = "") -> dict[str, str]:
+    return {**_CSV_OPTIONS, "nullValue": null_value, "emptyValue": ""}
+
 
 SCORES_SCHEMA = StructType(
     [StructField("pincode", StringType()), StructField("EMA_i", DoubleType()), StructField("z_score", DoubleType())]
@@ -40,17 +52,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return rows
 
 
-def write_csv_table(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv_table(df: DataFrame, path: str, single_file: bool = False, null_value: str = "") -> None:
     """Writes CSV with a header, replacing the folder; one file only for bounded outputs.
 
-    With `single_file` the rows keep the order they have in `df`.
+    With `single_file` the rows keep the order they have in `df`. Pass
+    `null_value=NULL_MARKER` when the table holds empty texts.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**csv_write_options(null_value)).csv(path)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.options(**_CSV_OPTIONS).schema(schema).csv(path)
+def read_csv_table(spark: SparkSession, path: str, schema: StructType | str, null_value: str = "") -> DataFrame:
+    return spark.read.options(**csv_read_options(null_value)).schema(schema).csv(path)
 
 
 def write_scores_lines(scores: DataFrame, path: str, order: list[Column]) -> int:
