@@ -46,11 +46,17 @@ def scores_as_of_week(rows: DataFrame, first: datetime = FIRST_CUTOFF, last: dat
     secs = F.unix_seconds("received_at")
     # Index of the first cut-off the row is strictly before.
     week = F.when(secs < start, F.lit(0)).otherwise(F.floor((secs - start) / WEEK_SECONDS).cast("int") + 1)
-    keyed = with_row_keys(rows).where(F.col("pincode_valid") & F.col("Month").isNotNull())
+    # Rows after the last cut-off count nowhere; the plain column predicate
+    # reaches the scan. Unusable rows stay in with count 0 and drop out after
+    # the aggregate, so dates and pincodes are parsed once per row.
+    last_cutoff = F.timestamp_seconds(F.lit(start + (n_cutoffs - 1) * WEEK_SECONDS))
+    keyed = with_row_keys(rows.where(F.col("received_at") < last_cutoff))
+    ok = F.col("pincode_valid") & F.col("Month").isNotNull()
     usable = keyed.select(
-        "feed", F.col("pincode_clean").alias("pincode"), "Month", row_score().alias("score"),
-        F.lit(1).cast("long").alias("txn_count"), week.alias("week"),
-    ).where(F.col("week") < n_cutoffs)
+        "feed", F.col("pincode_clean").alias("pincode"), "Month",
+        F.when(ok, row_score()).otherwise(F.lit(0.0)).alias("score"),
+        ok.cast("long").alias("txn_count"), week.alias("week"),
+    )
     increments = ops.combine_feeds_by(usable, ("pincode", "Month", "week"))
     measures = ["Et", "Bt", "Dt", "Count_E", "Count_B", "Count_D"]
     by_key = Window.partitionBy("pincode", "Month").orderBy("week")
@@ -93,3 +99,21 @@ def severity_transitions(before: DataFrame, after: DataFrame) -> DataFrame:
         "pincode", "z_before", "z_after", sb.alias("severity_before"), sa.alias("severity_after"),
         (~F.equal_null(sb, sa)).alias("changed"),
     )
+
+
+def district_weekly_trend(weekly_scores: DataFrame, geo: DataFrame) -> DataFrame:
+    """Summed EMA_i of matched pincodes per (District, State) at each cut-off, with the weekly change.
+
+    `weekly_scores` comes from `scores_as_of_week`; `geo` is the geo master.
+    The lag window is partitioned by district and state, so each window
+    holds one row per cut-off at most.
+    """
+    named = geo.where(F.col("district").isNotNull() & F.col("statename").isNotNull()).select(
+        "pincode", F.col("district").alias("District"), F.col("statename").alias("State")
+    )
+    per_week = weekly_scores.join(named, "pincode").groupBy("District", "State", "as_of").agg(
+        F.sum("EMA_i").alias("Cumulative_EMA_Gap"), F.count(F.lit(1)).alias("pincodes")
+    )
+    by_district = Window.partitionBy("District", "State").orderBy("as_of")
+    change = F.col("Cumulative_EMA_Gap") - F.lag("Cumulative_EMA_Gap").over(by_district)
+    return per_week.select("District", "State", "as_of", "Cumulative_EMA_Gap", change.alias("change"), "pincodes")

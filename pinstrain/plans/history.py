@@ -65,3 +65,11 @@ def standardize_against_baseline(spark: SparkSession, tables_dir: str) -> DataFr
     scaler = spark.read.parquet(scaler_path)
     current = score_ops.recency_weighted_load(score_ops.loads_from_scored(flagged_scored_rows(rows)))
     return ops.standardize_against(current, scaler)
+
+
+def district_weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How summed strain per district and state developed from one weekly cut-off to the next."""
+    from pinstrain.plans.directory import compute_geo_master
+
+    weekly = ops.scores_as_of_week(feed_rows(spark, tables_dir))
+    return ops.district_weekly_trend(weekly, compute_geo_master(spark, tables_dir))

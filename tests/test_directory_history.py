@@ -124,3 +124,22 @@ def test_odd_tables_run(spark, odd_dir):
     assert scores.count() > 0
     assert scores.where(F.col("z_score").isNull() | F.col("EMA_i").isNull() | (F.col("EMA_i") < 0)).count() == 0
     assert scores.select("pincode").distinct().count() == scores.count()
+
+
+def test_district_weekly_trend_ends_at_the_district_rollup(spark, sf001):
+    from pinstrain.plans import history as history_plans
+    from pinstrain.plans import reports
+
+    trend = history_plans.district_weekly_trend(spark, sf001)
+    last = trend.agg(F.max("as_of")).first()[0]
+    at_end = {(r.District, r.State): (round(r.Cumulative_EMA_Gap, 6), r.pincodes)
+              for r in trend.where(F.col("as_of") == last).collect()}
+    rollup = {(r.District, r.State): (round(r.Cumulative_EMA_Gap, 6), r.Critical_Pincodes_Count)
+              for r in reports.district_rollup(spark, sf001).collect()}
+    assert at_end == rollup
+    rows = sorted((r.District, r.State, r.as_of, r.Cumulative_EMA_Gap, r.change) for r in trend.collect())
+    for prev, cur in zip(rows, rows[1:]):
+        if prev[:2] == cur[:2]:
+            assert cur[4] == pytest.approx(cur[3] - prev[3])
+        else:
+            assert cur[4] is None
