@@ -184,12 +184,23 @@ def late_rows_by_delivery(spark: SparkSession, tables_dir: str, late_days: int =
 
 
 def feed_month_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per feed and calendar month (with year): scored rows, summed score, distinct pincodes."""
+    """Per feed and calendar month (with year): scored rows, summed score, distinct pincodes.
+
+    Unusable rows are grouped too and dropped after the aggregate, so each
+    date is parsed once per row.
+    """
     keyed = ops.with_row_keys(feed_rows(spark, tables_dir))
-    usable = keyed.where(F.col("pincode_valid") & F.col("Month").isNotNull())
-    return usable.groupBy("feed", year_month(parse_date("date")).alias("year_month")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(ops.row_score()).alias("score"),
-        F.count_distinct("pincode_clean").alias("pincodes"),
+    usable = F.col("pincode_valid") & F.col("Month").isNotNull()
+    flagged = keyed.select(
+        "feed",
+        year_month(parse_date("date")).alias("year_month"),
+        usable.alias("_usable"),
+        F.when(usable, ops.row_score()).alias("_score"),
+        F.when(usable, F.col("pincode_clean")).alias("_pincode"),
     )
-
+    volume = flagged.groupBy("feed", "year_month").agg(
+        F.count_if("_usable").alias("rows"),
+        F.coalesce(F.sum("_score"), F.lit(0.0)).alias("score"),
+        F.count_distinct("_pincode").alias("pincodes"),
+    )
+    return volume.where(F.col("rows") > 0)

@@ -155,6 +155,72 @@ WITH t AS (
 SELECT date_text, {_date('date_text')} AS date_value, CAST(COUNT(*) AS BIGINT) AS rows FROM t GROUP BY date_text
 """
 
+_NUMBER = "CASE WHEN regexp_full_match(" + _TRIM + ", '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(" + _TRIM + " AS DOUBLE) END"
+_JOIN_KEY = "NULLIF(regexp_replace(split_part(" + _TRIM + ", '.', 1), '^\\s+|\\s+$', '', 'g'), '')"
+
+CANONICAL_JOIN_KEY_SQL = f"""
+SELECT pincode AS raw_value, {_JOIN_KEY.format(x='pincode')} AS join_key, CAST(COUNT(*) AS BIGINT) AS rows
+FROM post_offices GROUP BY pincode
+"""
+
+COERCE_COORDS_SQL = f"""
+WITH t AS (SELECT latitude AS raw_value FROM post_offices UNION ALL SELECT longitude FROM post_offices)
+SELECT raw_value, {_NUMBER.format(x='raw_value')} AS coord_value, CAST(COUNT(*) AS BIGINT) AS rows
+FROM t GROUP BY raw_value
+"""
+
+DIRECTORY_QUALITY_SQL = f"""
+WITH o AS (
+  SELECT statename, {_JOIN_KEY.format(x='pincode')} AS k,
+         {_NUMBER.format(x='latitude')} AS lat, {_NUMBER.format(x='longitude')} AS lon
+  FROM post_offices
+), c AS (
+  SELECT statename, k, lat IS NULL OR lon IS NULL AS missing,
+         lat IS NOT NULL AND lon IS NOT NULL AND (lat = 0 OR lon = 0) AS zero
+  FROM o
+)
+SELECT statename, CAST(COUNT(*) AS BIGINT) AS offices,
+       CAST(COUNT(*) FILTER (WHERE missing) AS BIGINT) AS missing_coords,
+       CAST(COUNT(*) FILTER (WHERE zero) AS BIGINT) AS zero_coords,
+       CAST(COUNT(*) FILTER (WHERE NOT missing AND NOT zero) AS BIGINT) AS usable,
+       CAST(COUNT(DISTINCT k) AS BIGINT) AS pincodes,
+       CAST(COUNT(DISTINCT k) FILTER (WHERE NOT missing AND NOT zero) AS BIGINT) AS pincodes_located
+FROM c GROUP BY statename
+"""
+
+FEED_MONTH_VOLUME_SQL = f"""
+WITH raw AS (
+  SELECT 'enrolment' AS feed, date, pincode,
+         1.5 * {_count('age_0_5')} + 1.2 * {_count('age_5_17')} + 1.0 * {_count('age_18_greater')} AS score
+  FROM enrolment_feed
+  UNION ALL
+  SELECT 'biometric', date, pincode, 1.5 * {_count('bio_age_5_17')} + 1.2 * {_count('bio_age_17_')}
+  FROM biometric_feed
+  UNION ALL
+  SELECT 'demographic', date, pincode, 1.5 * {_count('demo_age_5_17')} + 1.2 * {_count('demo_age_17_')}
+  FROM demographic_feed
+), s AS (
+  SELECT feed, strftime({_date('date')}, '%Y-%m') AS year_month, {_PIN.format(x='pincode')} AS pincode, score
+  FROM raw
+  WHERE regexp_full_match({_PIN.format(x='pincode')}, '[0-9]{{6}}') AND {_date('date')} IS NOT NULL
+)
+SELECT feed, year_month, CAST(COUNT(*) AS BIGINT) AS rows, CAST(SUM(score) AS DOUBLE) AS score,
+       CAST(COUNT(DISTINCT pincode) AS BIGINT) AS pincodes
+FROM s GROUP BY feed, year_month
+"""
+
+STATE_BAND_COUNTS_SQL = f"""
+SELECT state, severity, CAST(COUNT(*) AS BIGINT) AS pincodes FROM ({_INDEXED_SQL}) i GROUP BY state, severity
+"""
+
+PINCODE_MATCH_GAPS_SQL = f"""
+WITH s AS ({SCORE_PINCODES_SQL}), g AS ({BUILD_GEO_MASTER_SQL})
+SELECT s.pincode, 'scores_only' AS side, s.EMA_i, s.z_score FROM s WHERE s.pincode NOT IN (SELECT pincode FROM g)
+UNION ALL
+SELECT g.pincode, 'directory_only', CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE) FROM g
+WHERE g.pincode NOT IN (SELECT pincode FROM s)
+"""
+
 # Job name -> statement.
 REFERENCE_SQL: dict[str, str] = {
     "monthly_totals": MONTHLY_TOTALS_SQL,
@@ -166,4 +232,10 @@ REFERENCE_SQL: dict[str, str] = {
     "district_rollup": DISTRICT_ROLLUP_SQL,
     "normalize_pincode": NORMALIZE_PINCODE_SQL,
     "parse_dayfirst_date": PARSE_DAYFIRST_DATE_SQL,
+    "canonical_join_key": CANONICAL_JOIN_KEY_SQL,
+    "coerce_coords": COERCE_COORDS_SQL,
+    "directory_quality": DIRECTORY_QUALITY_SQL,
+    "feed_month_volume": FEED_MONTH_VOLUME_SQL,
+    "state_band_counts": STATE_BAND_COUNTS_SQL,
+    "pincode_match_gaps": PINCODE_MATCH_GAPS_SQL,
 }
