@@ -180,3 +180,71 @@ def test_detect_key_column_matches_python(spark, table_dir, raw_files_by_path):
         key = [k for k, v in expected.items() if k[0] == r.file_path and v[0] == r.column_name]
         got[key[0]] = (r.column_name, r.density, r.is_key)
     assert got == expected
+
+
+def _edges_of(doc: dict):
+    features = doc.get("features") or []
+    if not features:
+        return None
+    geometry = features[0].get("geometry") or {}
+    if geometry.get("type") == "Polygon":
+        polygons = [geometry["coordinates"]]
+    elif geometry.get("type") == "MultiPolygon":
+        polygons = geometry["coordinates"]
+    else:
+        return None
+    edges = []
+    for p, rings in enumerate(polygons):
+        for r, ring in enumerate(rings):
+            pts = ring if ring[0] == ring[-1] else ring + [ring[0]]
+            for e, (a, b) in enumerate(zip(pts, pts[1:])):
+                edges.append((p, r, e, float(a[0]), float(a[1]), float(b[0]), float(b[1])))
+    return edges
+
+
+def _inside(x, y, edges):
+    crossings = 0
+    for _, _, _, x1, y1, x2, y2 in edges:
+        c = (x2 - x1) * (y - y1) - (x - x1) * (y2 - y1)
+        if c == 0 and min(x1, x2) <= x <= max(x1, x2) and min(y1, y2) <= y <= max(y1, y2):
+            return False
+        if (y1 > y) != (y2 > y) and c * (y2 - y1) > 0:
+            crossings += 1
+    return crossings % 2 == 1
+
+
+def test_boundaries_and_containment(spark, table_dir):
+    import json
+
+    from pinstrain.plans import directory, maps
+
+    docs = {r["boundary_id"]: _edges_of(json.loads(r["geojson"])) for r in pq.read_table(f"{table_dir}/boundaries.parquet").to_pylist()}
+    got = defaultdict(list)
+    for r in maps.scan_boundary(spark, table_dir).collect():
+        got[r.boundary_id].append((r.polygon_id, r.ring_id, r.edge_id, r.x1, r.y1, r.x2, r.y2))
+    assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in docs.items() if v}
+    geo = directory.compute_geo_master(spark, table_dir).collect()
+    expected = {(b, g.pincode) for b, edges in docs.items() if edges for g in geo if _inside(g.longitude, g.latitude, edges)}
+    assert {(r.boundary_id, r.pincode) for r in maps.points_in_boundary(spark, table_dir).collect()} == expected
+
+
+def test_audit_input_files(spark, table_dir, raw_files_by_path):
+    expected = {}
+    for path, lines in raw_files_by_path.items():
+        header = next(csv.reader([lines[1]]), [""])
+        data = [next(csv.reader([t])) for no, t in lines.items() if no > 1 and t != ""]
+        bad = sum(len(v) > len(header) for v in data)
+        kind = path.split("/")[1]
+        if kind == "directory":
+            names = {h.strip().lower() for h in header}
+            missing = not {"pincode", "district", "statename", "latitude", "longitude"} <= names
+            status = "missing_column" if missing else ("empty" if not data else "ok")
+        elif "pincode" not in header:
+            status = "missing_pincode"
+        elif not any("date" in h.lower() for h in header):
+            status = "missing_date"
+        else:
+            status = "empty" if not data else "ok"
+        expected[path] = (kind, lines[1], len(data), bad, status)
+    got = {r.file_path: (r.kind, r.header, r.data_lines, r.bad_lines, r.status) for r in raw_files.audit_input_files(spark, table_dir).collect()}
+    assert got == expected
