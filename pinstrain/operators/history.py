@@ -75,10 +75,10 @@ def scores_as_of_week(rows: DataFrame, first: datetime = FIRST_CUTOFF, last: dat
 
 def standardize_against(current: DataFrame, scaler: DataFrame) -> DataFrame:
     """z_baseline of current EMA_i with a fitted one-row scaler (mean, sd)."""
-    joined = current.crossJoin(F.broadcast(scaler.select(F.col("mean").alias("_mean"), F.col("sd").alias("_sd"))))
-    usable = F.col("_sd") > F.lit(ZERO_SD_RELATIVE) * F.abs(F.col("_mean"))
-    z = F.when(usable, (F.col("EMA_i") - F.col("_mean")) / F.col("_sd")).otherwise(F.lit(0.0))
-    return joined.select("pincode", "EMA_i", z.alias("z_baseline"))
+    mean, sd = scaler.select("mean").scalar(), scaler.select("sd").scalar()
+    usable = sd > F.lit(ZERO_SD_RELATIVE) * F.abs(mean)
+    z = F.when(usable, (F.col("EMA_i") - mean) / sd).otherwise(F.lit(0.0))
+    return current.select("pincode", "EMA_i", z.alias("z_baseline"))
 
 
 def fit_scaler(baseline_ema: DataFrame, cutoff: datetime) -> DataFrame:

@@ -1,8 +1,8 @@
 """Reports over scores matched to the geo master.
 
 The matched table is bounded by the six-digit pincode domain, whatever the
-feed volume. The largest z-score is a one-row aggregate joined back by
-broadcast; top-k reports run as distributed top-k (`TakeOrderedAndProject`).
+feed volume. The largest z-score is a scalar subquery; top-k reports run as
+distributed top-k (`TakeOrderedAndProject`).
 """
 
 from __future__ import annotations
@@ -44,12 +44,12 @@ def with_severity(df: DataFrame) -> DataFrame:
 def criticality_index(matched: DataFrame) -> DataFrame:
     """Adds Criticality_Index = z_score / max(z_score) * 100 over the matched rows.
 
-    A zero maximum gives null; a negative one is used as it is.
+    A zero maximum gives null; a negative one is used as it is. The maximum
+    is a scalar subquery over the matched rows.
     """
-    top = matched.agg(F.max("z_score").alias("_max_z"))
-    joined = matched.crossJoin(F.broadcast(top))
-    index = F.when(F.col("_max_z") != 0, F.col("z_score") / F.col("_max_z") * 100)
-    return joined.withColumn("Criticality_Index", index).drop("_max_z")
+    max_z = matched.agg(F.max("z_score")).scalar()
+    index = F.when(max_z != 0, F.col("z_score") / max_z * 100)
+    return matched.withColumn("Criticality_Index", index)
 
 
 def with_rounded_index(indexed: DataFrame) -> DataFrame:
@@ -139,14 +139,10 @@ def pincode_match_gaps(scores: DataFrame, geo: DataFrame) -> DataFrame:
 
 def run_metrics(directory: DataFrame, geo: DataFrame, scores: DataFrame, loads: DataFrame, matched: DataFrame) -> DataFrame:
     """One row: directory rows in and out, pincodes scored, largest Nt, pincodes matched."""
-    parts = [
-        directory.agg(F.count(F.lit(1)).alias("directory_rows_in")),
-        geo.agg(F.count(F.lit(1)).alias("geo_rows_out")),
-        scores.agg(F.count(F.lit(1)).alias("pincodes_scored")),
-        loads.agg(F.coalesce(F.max("Nt"), F.lit(0)).cast("long").alias("max_nt")),
-        matched.agg(F.count(F.lit(1)).alias("rows_matched")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.crossJoin(p)
-    return out
+    return directory.agg(F.count(F.lit(1)).alias("directory_rows_in")).select(
+        "directory_rows_in",
+        geo.agg(F.count(F.lit(1))).scalar().alias("geo_rows_out"),
+        scores.agg(F.count(F.lit(1))).scalar().alias("pincodes_scored"),
+        F.coalesce(loads.agg(F.max("Nt")).scalar(), F.lit(0)).cast("long").alias("max_nt"),
+        matched.agg(F.count(F.lit(1))).scalar().alias("rows_matched"),
+    )

@@ -3,7 +3,7 @@
 Plan shape: the three feeds are tagged and unioned, then aggregated once per
 (pincode, Month) with conditional sums (map-side partial aggregation keeps a
 hot pincode cheap), then once per pincode. The whole-table mean and deviation
-are a one-row aggregate joined back by broadcast; no unpartitioned window.
+are one scalar subquery (no join, no unpartitioned window).
 """
 
 from __future__ import annotations
@@ -100,12 +100,14 @@ def zscore(loads: DataFrame, value: str = "EMA_i", out: str = "z_score", by: tup
     """Standardise `value` with the population deviation over all rows (or per `by` group).
 
     When the deviation is negligible next to the mean every z-score is 0.
-    The statistics are one row per group, joined back by broadcast.
+    Over the whole table the mean and deviation are one scalar subquery;
+    per group they are one row per group, joined back by broadcast.
     """
-    stats = loads.groupBy(*by).agg(
-        F.avg(value).alias("_mean"), F.stddev_pop(value).alias("_sd")
-    )
-    joined = loads.crossJoin(F.broadcast(stats)) if not by else loads.join(F.broadcast(stats), list(by))
+    stats = loads.groupBy(*by).agg(F.avg(value).alias("_mean"), F.stddev_pop(value).alias("_sd"))
+    if not by:
+        joined = loads.withColumns({"_mean": stats.select("_mean").scalar(), "_sd": stats.select("_sd").scalar()})
+    else:
+        joined = loads.join(F.broadcast(stats), list(by))
     return standardize(joined, value, out).drop("_mean", "_sd")
 
 

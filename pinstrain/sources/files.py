@@ -80,14 +80,14 @@ def write_scores_array(scores: DataFrame, path: str, order: list[Column], pincod
     """
     pin = F.col("pincode").cast("long") if pincode_as_number else F.col("pincode")
     ranked = with_position(scores.select("pincode", "EMA_i", "z_score"), order, "_pos")
-    total = ranked.agg(F.max("_pos").alias("_last"))
+    last = ranked.agg(F.max("_pos")).scalar()
     record = F.to_json(F.struct(pin.alias("pincode"), "EMA_i", "z_score"))
-    lines = ranked.crossJoin(F.broadcast(total)).select(
+    lines = ranked.select(
         "_pos",
         F.concat(
             F.when(F.col("_pos") == 1, F.lit("[\n")).otherwise(F.lit("")),
             record,
-            F.when(F.col("_pos") == F.col("_last"), F.lit("\n]")).otherwise(F.lit(",")),
+            F.when(F.col("_pos") == last, F.lit("\n]")).otherwise(F.lit(",")),
         ).alias("value"),
     )
     lines.orderBy("_pos").coalesce(1).select("value").write.mode("overwrite").text(path)

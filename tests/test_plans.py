@@ -42,7 +42,7 @@ def test_scoring_has_no_window_and_prunes_columns(spark, sf0001):
         assert "state" not in schema and "district" not in schema and "source_file" not in schema
 
 
-def test_only_one_row_is_nested_loop_joined(spark, sf0001):
-    plan = _plan(scoring.compute_scores(spark, sf0001))
-    # The statistics side of the only nested-loop join is a one-row aggregate.
-    assert plan.count("BroadcastNestedLoopJoin") == 1
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_no_nested_loop_join(spark, sf0001, name):
+    plan = _plan(JOBS[name](spark, sf0001))
+    assert "NestedLoopJoin" not in plan
