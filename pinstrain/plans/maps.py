@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinstrain.operators import spatial
+from pinstrain.operators.reports import attach_geography
 from pinstrain.plans.directory import compute_geo_master
-from pinstrain.plans.reports import matched
+from pinstrain.plans.reports import scores_and_geo
 from pinstrain.session import output_path
 from pinstrain.settings import MAP_BOUNDARY_ID
 from pinstrain.sources import files
@@ -25,15 +26,18 @@ class BoundaryError(ValueError):
 
 
 def scan_boundary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ring edges of every boundary document; documents without a usable geometry are logged."""
+    """Ring edges of every boundary document; documents without a usable geometry are written to a report."""
     docs = read_boundaries(spark, tables_dir)
-    for row in boundary_problems(docs).collect():  # one row per bad document, a handful at most
-        log.warning("boundary %s has no usable geometry: %s", row.boundary_id, row.reason)
+    path = output_path(spark, "boundary_problems")
+    bad = files.write_table(boundary_problems(docs), path)
+    if bad:
+        log.warning("%d boundary documents have no usable geometry; listed in %s", bad, path)
     return edges_of(docs)
 
 
 def points_in_boundary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spatial.points_in_boundary(compute_geo_master(spark, tables_dir), edges_of(read_boundaries(spark, tables_dir)))
+    geo = compute_geo_master(spark, tables_dir).checkpoint()
+    return spatial.points_in_boundary(geo, edges_of(read_boundaries(spark, tables_dir)))
 
 
 def map_edges(spark: SparkSession, tables_dir: str, boundary_id: int = MAP_BOUNDARY_ID) -> DataFrame:
@@ -46,24 +50,23 @@ def map_edges(spark: SparkSession, tables_dir: str, boundary_id: int = MAP_BOUND
     return edges_of(docs)
 
 
-def markers_of(spark: SparkSession, tables_dir: str, matched_table: DataFrame, geo: DataFrame) -> DataFrame:
+def markers_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    scores, geo = scores_and_geo(spark, tables_dir)
     inside = spatial.points_in_boundary(geo, map_edges(spark, tables_dir))
-    return spatial.map_markers(matched_table, inside)
+    return spatial.map_markers(attach_geography(scores, geo), inside)
 
 
 def map_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole map job: writes the marker table in draw order and returns it."""
-    markers = markers_of(spark, tables_dir, matched(spark, tables_dir), compute_geo_master(spark, tables_dir))
+    markers = markers_of(spark, tables_dir)
     path = output_path(spark, "map_markers")
     files.write_table(markers.orderBy("draw_seq"), path)
     return spark.read.parquet(path).orderBy("draw_seq")
 
 
 def draw_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    markers = markers_of(spark, tables_dir, matched(spark, tables_dir), compute_geo_master(spark, tables_dir))
-    return markers.select("draw_seq", "pincode", "z_score").orderBy("draw_seq")
+    return markers_of(spark, tables_dir).select("draw_seq", "pincode", "z_score").orderBy("draw_seq")
 
 
 def heat_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    markers = markers_of(spark, tables_dir, matched(spark, tables_dir), compute_geo_master(spark, tables_dir))
-    return spatial.heat_grid(markers)
+    return spatial.heat_grid(markers_of(spark, tables_dir))

@@ -13,9 +13,19 @@ from pinstrain.sources import files
 from pinstrain.sources.tables import read_post_offices
 
 
+def scores_and_geo(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Scores and geo master, each checkpointed so that reports start from stored rows.
+
+    Both are bounded by the pincode domain; the checkpoint cuts the lineage
+    back to the feed tables, so the report's own subqueries and joins never
+    recompute the scoring.
+    """
+    return compute_scores(spark, tables_dir).checkpoint(), compute_geo_master(spark, tables_dir).checkpoint()
+
+
 def matched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores joined to the geo master (lazy, fails at use when nothing matches)."""
-    return ops.attach_geography(compute_scores(spark, tables_dir), compute_geo_master(spark, tables_dir))
+    """Scores joined to the geo master (fails at use when nothing matches)."""
+    return ops.attach_geography(*scores_and_geo(spark, tables_dir))
 
 
 def indexed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,12 +107,11 @@ def top_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pincode_match_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.pincode_match_gaps(compute_scores(spark, tables_dir), compute_geo_master(spark, tables_dir))
+    return ops.pincode_match_gaps(*scores_and_geo(spark, tables_dir))
 
 
 def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    loads = loads_from_scored(scored(spark, tables_dir))
-    scores = compute_scores(spark, tables_dir)
-    geo = compute_geo_master(spark, tables_dir)
+    loads = loads_from_scored(scored(spark, tables_dir)).checkpoint()
+    scores, geo = scores_and_geo(spark, tables_dir)
     return ops.run_metrics(read_post_offices(spark, tables_dir), geo, scores, loads, ops.attach_geography(scores, geo))
 
