@@ -9,6 +9,7 @@ count per value and partition.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,11 +105,14 @@ def write_cleaned_feeds(cleaned: DataFrame, base: str) -> int:
     """Writes one CSV output folder per (feed, source_file), the feed's own columns, Month first.
 
     No shuffle: each task sorts its rows by source file and writes them into
-    that file's folder. Each feed folder is replaced whole. Counts may be
-    empty texts, so nulls are written as the marker \\N. Cleaning removes no
-    row, so the rows written are the input rows.
+    that file's folder. Each feed folder is replaced whole; the three feeds
+    are written as concurrent jobs so a feed with few input splits does not
+    leave the cluster idle. Counts may be empty texts, so nulls are written
+    as the marker \\N. Cleaning removes no row, so the rows written are the
+    input rows.
     """
-    for feed, spec in FEED_COUNT_WEIGHTS.items():
+
+    def write(feed: str, spec: dict[str, float]) -> None:
         mine = cleaned.where(F.col("feed") == feed).select(
             "source_file", "Month", "row_no", "received_at", "state", "district", "pincode", *spec
         )
@@ -119,6 +123,10 @@ def write_cleaned_feeds(cleaned: DataFrame, base: str) -> int:
             .partitionBy("source_file")
             .csv(f"{base}/{feed}")
         )
+
+    with ThreadPoolExecutor(max_workers=len(FEED_COUNT_WEIGHTS)) as pool:
+        for done in [pool.submit(write, feed, spec) for feed, spec in FEED_COUNT_WEIGHTS.items()]:
+            done.result()
     total = cleaned.count()
     log.info("wrote %d cleaned rows under %s", total, base)
     return total
