@@ -10,7 +10,9 @@ where it stopped without losing or double counting a row.
 Each micro-batch's updated groups are merged into a versioned table
 `<output>/batch=<id>`: the previous version with the updated keys replaced.
 A replayed batch id overwrites its own version, so the sink is idempotent.
-Readers take the highest version.
+Readers take the highest version. A running query deletes the versions it
+wrote itself once two newer ones exist, so storage does not grow with the
+number of batches, and a replayed batch still finds the version before it.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from pinstrain.operators import scoring as score_ops
 from pinstrain.operators.feeds import scored_rows, tag_feeds
-from pinstrain.session import path_exists
+from pinstrain.session import path_exists, remove_own_folder
 from pinstrain.sources import files
 
 log = logging.getLogger(__name__)
@@ -54,6 +56,22 @@ def latest_version(spark: SparkSession, output: str, before: int | None = None)
     return versions.where(F.col(VERSION_COLUMN) == top).drop(VERSION_COLUMN)
 
 
+class _OwnVersions:
+    """Versions written by this run of a query; older ones are removed as new ones land."""
+
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self.spark, self.output, self.written = spark, output, set()
+
+    def path(self, batch_id: int) -> str:
+        return f"{self.output}/{VERSION_COLUMN}={batch_id}"
+
+    def landed(self, batch_id: int) -> None:
+        self.written.add(batch_id)
+        for old in sorted(v for v in self.written if v < batch_id - 1):
+            remove_own_folder(self.spark, self.path(old))
+            self.written.discard(old)
+
+
 def _merge_version(spark: SparkSession, updates: DataFrame, output: str, batch_id: int, keys: list[str]) -> DataFrame:
     """Writes version `batch_id`: the previous version with `updates` replacing their keys."""
     updates = updates.persist()  # read twice below; the micro-batch is computed once
@@ -81,9 +99,11 @@ def start_monthly_totals(
     rows = scored_rows(feed_streams(spark, landing, schemas, files_per_batch))
     totals = score_ops.monthly_totals(rows)
     keys = ["feed", "pincode", "Month"]
+    versions = _OwnVersions(spark, output)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         _merge_version(spark, batch, output, batch_id, keys)
+        versions.landed(batch_id)
 
     return (
         totals.writeStream.outputMode("update")
@@ -111,12 +131,16 @@ def start_scores(
     rows = scored_rows(feed_streams(spark, landing, schemas, files_per_batch))
     combined = score_ops.combine_feeds(rows)
     keys = ["pincode", "Month"]
+    monthly_versions = _OwnVersions(spark, f"{output}/monthly")
+    score_versions = _OwnVersions(spark, f"{output}/scores")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         monthly = _merge_version(spark, batch, f"{output}/monthly", batch_id, keys)
         ema = score_ops.recency_weighted_load(score_ops.month_weight(score_ops.damped_load(score_ops.total_row_count(monthly))))
         scores = score_ops.zscore(ema).select("pincode", "EMA_i", "z_score")
-        files.write_table(scores, f"{output}/scores/{VERSION_COLUMN}={batch_id}")
+        files.write_table(scores, score_versions.path(batch_id))
+        monthly_versions.landed(batch_id)
+        score_versions.landed(batch_id)
 
     return (
         combined.writeStream.outputMode("update")
