@@ -248,3 +248,71 @@ def test_audit_input_files(spark, table_dir, raw_files_by_path):
         expected[path] = (kind, lines[1], len(data), bad, status)
     got = {r.file_path: (r.kind, r.header, r.data_lines, r.bad_lines, r.status) for r in raw_files.audit_input_files(spark, table_dir).collect()}
     assert got == expected
+
+
+def _parsed(raw_files_by_path):
+    """Per file: header fields and accepted data lines (padded), as Python's csv module reads them."""
+    out = {}
+    for path, lines in raw_files_by_path.items():
+        header = next(csv.reader([lines[1]]), [""])
+        accepted = {}
+        for no, text in lines.items():
+            if no == 1 or text == "":
+                continue
+            values = next(csv.reader([text]))
+            if len(values) <= len(header):
+                accepted[no] = [None if _missing(v) else v for v in values] + [None] * (len(header) - len(values))
+        out[path] = (header, accepted)
+    return out
+
+
+def test_union_files_and_directory_scan(spark, table_dir, raw_files_by_path):
+    parsed = _parsed(raw_files_by_path)
+    audit = {r.file_path: r.status for r in raw_files.audit_input_files(spark, table_dir).collect()}
+    columns = ["state", "district", "pincode", "age_0_5", "age_5_17", "age_18_greater",
+               "bio_age_5_17", "bio_age_17_", "demo_age_5_17", "demo_age_17_"]
+    expected = {}
+    directory = {}
+    for path, (header, accepted) in parsed.items():
+        kind = path.split("/")[1]
+        if kind == "directory":
+            names = [h.strip().lower() for h in header]
+            wanted = ["pincode", "district", "statename", "latitude", "longitude"]
+            if set(wanted) <= set(names):
+                for no, values in accepted.items():
+                    directory[(path, no)] = tuple(values[names.index(w)] for w in wanted)
+            continue
+        if audit[path] != "ok":
+            continue
+        date_col = next(h for h in header if "date" in h.lower())
+        for no, values in accepted.items():
+            record = {}
+            for k, v in zip(header, values):
+                record.setdefault(k, v)
+            expected[(path, no)] = (kind, record.get(date_col), *[record.get(c) for c in columns])
+    got = {(r.file_path, r.line_no): (r.kind, r.date_value, *[r[c] for c in columns]) for r in raw_files.union_files(spark, table_dir).collect()}
+    assert got == expected
+    got = {(r.file_path, r.line_no): (r.pincode, r.district, r.statename, r.latitude, r.longitude)
+           for r in raw_files.scan_directory_csv(spark, table_dir).collect()}
+    assert got == directory
+
+
+def test_lenient_scan_and_headers(spark, table_dir, raw_files_by_path):
+    expected, headers = {}, {}
+    for path, lines in raw_files_by_path.items():
+        header = next(csv.reader([lines[1]]), [""])
+        for i, h in enumerate(header, start=1):
+            headers[(path, i)] = (h, h.strip().lower())
+        for no, text in lines.items():
+            if no == 1 or text == "":
+                continue
+            values = next(csv.reader([text]))
+            n, m = len(values), len(header)
+            status = "ok" if n == m else ("padded" if n < m else "too_many")
+            padded = None if n > m else [None if _missing(v) else v for v in values] + [None] * (m - n)
+            expected[(path, no)] = (n, m, status, padded)
+    got = {(r.file_path, r.line_no): (r.n_fields, r.header_fields, r.status, r.field_values)
+           for r in raw_files.scan_csv_lenient(spark, table_dir).collect()}
+    assert got == expected
+    got = {(r.file_path, r.position): (r.header_raw, r.header_name) for r in raw_files.normalize_headers(spark, table_dir).collect()}
+    assert got == headers
