@@ -221,6 +221,92 @@ SELECT g.pincode, 'directory_only', CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE) F
 WHERE g.pincode NOT IN (SELECT pincode FROM s)
 """
 
+_COUNT_COLUMNS = ["age_0_5", "age_5_17", "age_18_greater", "bio_age_5_17", "bio_age_17_", "demo_age_5_17", "demo_age_17_"]
+_OWN_COUNTS = {
+    "enrolment_feed": ["age_0_5", "age_5_17", "age_18_greater"],
+    "biometric_feed": ["bio_age_5_17", "bio_age_17_"],
+    "demographic_feed": ["demo_age_5_17", "demo_age_17_"],
+}
+_FEED_NAMES = {"enrolment_feed": "enrolment", "biometric_feed": "biometric", "demographic_feed": "demographic"}
+
+
+def _all_rows() -> str:
+    parts = []
+    for table, own in _OWN_COUNTS.items():
+        counts = ", ".join(c if c in own else f"CAST(NULL AS VARCHAR) AS {c}" for c in _COUNT_COLUMNS)
+        parts.append(
+            f"SELECT '{_FEED_NAMES[table]}' AS feed, source_file, row_no, received_at, date, state, district, pincode, {counts} FROM {table}"
+        )
+    return " UNION ALL ".join(parts)
+
+
+UPSERT_FEED_DELIVERIES_SQL = f"""
+SELECT feed, source_file, row_no, received_at, date, state, district, pincode, {", ".join(_COUNT_COLUMNS)}
+FROM ({_all_rows()}) r
+QUALIFY ROW_NUMBER() OVER (PARTITION BY feed, source_file, row_no ORDER BY received_at DESC) = 1
+"""
+
+
+def _scores_over(rows_sql: str, group: str = "") -> str:
+    """EMA_i and z per pincode (and per `group` column) over tagged rows with a received_at."""
+    g = f"{group}, " if group else ""
+    weighted = {
+        "enrolment": f"1.5 * {_count('age_0_5')} + 1.2 * {_count('age_5_17')} + 1.0 * {_count('age_18_greater')}",
+        "biometric": f"1.5 * {_count('bio_age_5_17')} + 1.2 * {_count('bio_age_17_')}",
+        "demographic": f"1.5 * {_count('demo_age_5_17')} + 1.2 * {_count('demo_age_17_')}",
+    }
+    score = "CASE feed " + " ".join(f"WHEN '{f}' THEN {e}" for f, e in weighted.items()) + " END"
+    return f"""
+WITH s AS (
+  SELECT {g}feed, {_PIN.format(x='pincode')} AS pincode, strftime({_date('date')}, '%B') AS Month, CAST({score} AS DOUBLE) AS score
+  FROM ({rows_sql}) r
+  WHERE regexp_full_match({_PIN.format(x='pincode')}, '[0-9]{{6}}') AND {_date('date')} IS NOT NULL
+), l AS (
+  SELECT {g}pincode, Month,
+         SUM(CASE WHEN feed = 'enrolment' THEN score ELSE 0 END) AS Et,
+         SUM(CASE WHEN feed = 'biometric' THEN score ELSE 0 END) AS Bt,
+         SUM(CASE WHEN feed = 'demographic' THEN score ELSE 0 END) AS Dt,
+         COUNT(*) AS Nt
+  FROM s GROUP BY {g}pincode, Month
+), ema AS (
+  SELECT {g}pincode,
+         SUM((1.0 * Et + 1.2 * Dt + 1.5 * Bt) / (3.0 + CAST(Nt AS DOUBLE) / 3.0) * CAST({_WEIGHT} AS DOUBLE)) AS EMA_i
+  FROM l GROUP BY {g}pincode
+), st AS (SELECT {g}AVG(EMA_i) AS m, STDDEV_POP(EMA_i) AS sd FROM ema {"GROUP BY " + group if group else ""})
+SELECT {"ema." + group + ", " if group else ""}pincode, EMA_i, CASE WHEN sd > 1e-12 * ABS(m) THEN (EMA_i - m) / sd ELSE 0.0 END AS z_score
+FROM ema {"JOIN st USING (" + group + ")" if group else ", st"}
+"""
+
+
+_BASELINE_ROWS = f"SELECT * FROM ({_all_rows()}) a WHERE received_at < TIMESTAMPTZ '2025-10-01 00:00:00+00'"
+
+SCORE_PINCODES_DEDUPLICATED_SQL = _scores_over(UPSERT_FEED_DELIVERIES_SQL)
+
+STANDARDIZE_AGAINST_BASELINE_SQL = f"""
+WITH b AS ({_scores_over(_BASELINE_ROWS)}), c AS ({_scores_over(_all_rows())}),
+st AS (SELECT AVG(EMA_i) AS m, STDDEV_POP(EMA_i) AS sd FROM b)
+SELECT pincode, EMA_i, CASE WHEN sd > 1e-12 * ABS(m) THEN (EMA_i - m) / sd ELSE 0.0 END AS z_baseline FROM c, st
+"""
+
+_BAND = "CASE WHEN {z} >= 3 THEN 'Extreme' WHEN {z} >= 2 THEN 'Critical' WHEN {z} >= 1 THEN 'High' ELSE 'Moderate' END"
+
+SEVERITY_TRANSITIONS_SQL = f"""
+WITH b AS ({_scores_over(_BASELINE_ROWS)}), a AS ({_scores_over(_all_rows())})
+SELECT COALESCE(b.pincode, a.pincode) AS pincode, b.z_score AS z_before, a.z_score AS z_after,
+       CASE WHEN b.z_score IS NOT NULL THEN {_BAND.format(z='b.z_score')} END AS severity_before,
+       CASE WHEN a.z_score IS NOT NULL THEN {_BAND.format(z='a.z_score')} END AS severity_after,
+       (CASE WHEN b.z_score IS NOT NULL THEN {_BAND.format(z='b.z_score')} END)
+         IS DISTINCT FROM (CASE WHEN a.z_score IS NOT NULL THEN {_BAND.format(z='a.z_score')} END) AS changed
+FROM b FULL JOIN a ON b.pincode = a.pincode
+"""
+
+SCORES_AS_OF_WEEK_SQL = _scores_over(
+    f"""SELECT c.as_of, r.* FROM ({_all_rows()}) r
+        JOIN (SELECT TIMESTAMPTZ '2025-01-08 00:00:00+00' + to_days(CAST(7 * i AS INTEGER)) AS as_of FROM range(0, 61) t(i)) c
+        ON r.received_at < c.as_of""",
+    group="as_of",
+)
+
 # Job name -> statement.
 REFERENCE_SQL: dict[str, str] = {
     "monthly_totals": MONTHLY_TOTALS_SQL,
@@ -238,4 +324,9 @@ REFERENCE_SQL: dict[str, str] = {
     "feed_month_volume": FEED_MONTH_VOLUME_SQL,
     "state_band_counts": STATE_BAND_COUNTS_SQL,
     "pincode_match_gaps": PINCODE_MATCH_GAPS_SQL,
+    "upsert_feed_deliveries": UPSERT_FEED_DELIVERIES_SQL,
+    "score_pincodes_deduplicated": SCORE_PINCODES_DEDUPLICATED_SQL,
+    "standardize_against_baseline": STANDARDIZE_AGAINST_BASELINE_SQL,
+    "severity_transitions": SEVERITY_TRANSITIONS_SQL,
+    "scores_as_of_week": SCORES_AS_OF_WEEK_SQL,
 }

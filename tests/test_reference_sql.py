@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from pinstrain.plans import directory, feeds, reports, scoring
+from pinstrain.plans import directory, feeds, history, reports, scoring
 from pinstrain.plans.reference_sql import REFERENCE_SQL
 from pinstrain.settings import FEED_TABLES
 
@@ -27,19 +27,38 @@ JOBS = {
     "feed_month_volume": feeds.feed_month_volume,
     "state_band_counts": reports.state_band_counts,
     "pincode_match_gaps": reports.pincode_match_gaps,
+    "upsert_feed_deliveries": history.upsert_feed_deliveries,
+    "score_pincodes_deduplicated": history.score_pincodes_deduplicated,
+    "standardize_against_baseline": history.standardize_against_baseline,
+    "severity_transitions": history.severity_transitions,
+    "scores_as_of_week": history.scores_as_of_week,
 }
 
 
 def _norm(value):
-    if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
+    if isinstance(value, float) and math.isnan(value):
+        return None
     if hasattr(value, "isoformat") and not isinstance(value, str):
         return value.isoformat()[:10]
     return value
 
 
-def _rows(records):
-    return sorted((tuple(_norm(v) for v in r) for r in records), key=repr)
+def _keyed(records):
+    """Rows keyed by their non-float fields; floats are compared with a tolerance."""
+    out = {}
+    for r in records:
+        values = tuple(_norm(v) for v in r)
+        key = tuple(v for v in values if not isinstance(v, float))
+        assert key not in out, f"rows are not unique on their non-float fields: {key}"
+        out[key] = [v for v in values if isinstance(v, float)]
+    return out
+
+
+def _close(a, b) -> bool:
+    return len(a) == len(b) and all(
+        (x is None and y is None) or (x is not None and y is not None and math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9))
+        for x, y in zip(a, b)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +75,8 @@ def test_job_matches_sql(spark, sf001, duck, name):
     df = JOBS[name](spark, sf001)
     rel = duck.sql(REFERENCE_SQL[name])
     assert [c.lower() for c in df.columns] == [c.lower() for c in rel.columns]
-    got = _rows(tuple(r) for r in df.collect())
-    expected = _rows(rel.fetchall())
-    assert len(got) == len(expected)
-    assert got == expected
+    got = _keyed(tuple(r) for r in df.collect())
+    expected = _keyed(rel.fetchall())
+    assert got.keys() == expected.keys()
+    differing = [k for k in got if not _close(got[k], expected[k])]
+    assert not differing, [(k, got[k], expected[k]) for k in differing[:5]]
