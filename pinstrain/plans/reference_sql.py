@@ -307,6 +307,92 @@ SCORES_AS_OF_WEEK_SQL = _scores_over(
     group="as_of",
 )
 
+_COMBINED_SQL = f"""
+SELECT pincode, Month,
+       SUM(CASE WHEN feed = 'enrolment' THEN score ELSE 0 END) AS Et,
+       SUM(CASE WHEN feed = 'biometric' THEN score ELSE 0 END) AS Bt,
+       SUM(CASE WHEN feed = 'demographic' THEN score ELSE 0 END) AS Dt,
+       CAST(COUNT(*) FILTER (WHERE feed = 'enrolment') AS BIGINT) AS Count_E,
+       CAST(COUNT(*) FILTER (WHERE feed = 'biometric') AS BIGINT) AS Count_B,
+       CAST(COUNT(*) FILTER (WHERE feed = 'demographic') AS BIGINT) AS Count_D
+FROM ({SCORED_ROWS_SQL}) s GROUP BY pincode, Month
+"""
+
+COMBINE_FEEDS_SQL = _COMBINED_SQL
+
+TOTAL_ROW_COUNT_SQL = f"SELECT pincode, Month, Count_E + Count_B + Count_D AS Nt FROM ({_COMBINED_SQL}) c"
+
+DAMPED_LOAD_SQL = f"""
+SELECT pincode, Month, Et, Bt, Dt, Nt, (1.0 * Et + 1.2 * Dt + 1.5 * Bt) / (3.0 + CAST(Nt AS DOUBLE) / 3.0) AS raw_load_t
+FROM ({_LOADS_SQL}) l
+"""
+
+MONTH_WEIGHT_SQL = f"""
+SELECT pincode, Month, raw_load_t, CAST({_WEIGHT} AS DOUBLE) AS Wt, raw_load_t * CAST({_WEIGHT} AS DOUBLE) AS weighted_load
+FROM ({DAMPED_LOAD_SQL}) d
+"""
+
+RECENCY_WEIGHTED_LOAD_SQL = f"SELECT pincode, SUM(weighted_load) AS EMA_i FROM ({MONTH_WEIGHT_SQL}) w GROUP BY pincode"
+
+ATTACH_GEOGRAPHY_SQL = f"""
+SELECT s.pincode, s.EMA_i, s.z_score, g.district, g.statename AS state, g.latitude, g.longitude
+FROM ({SCORE_PINCODES_SQL}) s JOIN ({BUILD_GEO_MASTER_SQL}) g ON s.pincode = g.pincode
+"""
+
+CRITICALITY_INDEX_SQL = f"SELECT pincode, z_score, Criticality_Index FROM ({_INDEXED_SQL}) i"
+
+ROUND_INDEX_SQL = f"""
+SELECT pincode, Criticality_Index, round_even(Criticality_Index * 100, 0) / 100 AS index_rounded FROM ({_INDEXED_SQL}) i
+"""
+
+SEVERITY_BAND_SQL = f"SELECT pincode, z_score, {_BAND.format(z='z_score')} AS severity FROM ({SCORE_PINCODES_SQL}) s"
+
+SERVICE_TIER_SQL = f"""
+SELECT pincode, z_score,
+       CAST(CASE WHEN z_score >= 3 THEN 4.0 WHEN z_score >= 2 THEN 3.0 WHEN z_score >= 1 THEN 2.0 ELSE 1.0 END AS DOUBLE) AS radius,
+       CAST(CASE WHEN z_score >= 3 THEN 0.8 WHEN z_score >= 2 THEN 0.7 WHEN z_score >= 1 THEN 0.6 ELSE 0.4 END AS DOUBLE) AS opacity,
+       CASE WHEN z_score >= 3 THEN '#ff0033' WHEN z_score >= 2 THEN '#ff6600' WHEN z_score >= 1 THEN '#ffff00' ELSE '#00ffff' END AS color,
+       CASE WHEN z_score >= 3 THEN 'Underserved' WHEN z_score >= 2 THEN 'Moderately Served'
+            WHEN z_score >= 1 THEN 'Adequately Served' ELSE 'Well Served' END AS label
+FROM ({SCORE_PINCODES_SQL}) s
+"""
+
+FILTER_HIGH_IMPACT_SQL = f"""
+SELECT pincode, district, state, severity, z_score FROM ({_INDEXED_SQL}) i WHERE severity IN ('Extreme', 'Critical')
+"""
+
+STATE_IMPACT_COUNTS_SQL = f"""
+SELECT state, CAST(COUNT(*) AS BIGINT) AS pincodes FROM ({FILTER_HIGH_IMPACT_SQL}) h WHERE state IS NOT NULL GROUP BY state
+"""
+
+TOP_STATES_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY pincodes DESC, state) AS BIGINT) AS rank, state, pincodes
+  FROM ({STATE_IMPACT_COUNTS_SQL}) c
+) r WHERE rank <= 10
+"""
+
+TOP_DISTRICTS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY round(Cumulative_EMA_Gap, 9) DESC, District, State) AS BIGINT) AS rank,
+         District, State, Cumulative_EMA_Gap, Avg_Criticality, Critical_Pincodes_Count
+  FROM ({DISTRICT_ROLLUP_SQL}) d
+) r WHERE rank <= 15
+"""
+
+RANK_SCORES_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY round(z_score, 9) DESC, pincode) AS BIGINT) AS rank, pincode, EMA_i, z_score
+FROM ({SCORE_PINCODES_SQL}) s
+"""
+
+RUN_METRICS_SQL = f"""
+SELECT (SELECT CAST(COUNT(*) AS BIGINT) FROM post_offices) AS directory_rows_in,
+       (SELECT CAST(COUNT(*) AS BIGINT) FROM ({BUILD_GEO_MASTER_SQL}) g) AS geo_rows_out,
+       (SELECT CAST(COUNT(*) AS BIGINT) FROM ({SCORE_PINCODES_SQL}) s) AS pincodes_scored,
+       (SELECT CAST(COALESCE(MAX(Nt), 0) AS BIGINT) FROM ({_LOADS_SQL}) l) AS max_nt,
+       (SELECT CAST(COUNT(*) AS BIGINT) FROM ({ATTACH_GEOGRAPHY_SQL}) a) AS rows_matched
+"""
+
 # Job name -> statement.
 REFERENCE_SQL: dict[str, str] = {
     "monthly_totals": MONTHLY_TOTALS_SQL,
@@ -329,4 +415,20 @@ REFERENCE_SQL: dict[str, str] = {
     "standardize_against_baseline": STANDARDIZE_AGAINST_BASELINE_SQL,
     "severity_transitions": SEVERITY_TRANSITIONS_SQL,
     "scores_as_of_week": SCORES_AS_OF_WEEK_SQL,
+    "combine_feeds": COMBINE_FEEDS_SQL,
+    "total_row_count": TOTAL_ROW_COUNT_SQL,
+    "damped_load": DAMPED_LOAD_SQL,
+    "month_weight": MONTH_WEIGHT_SQL,
+    "recency_weighted_load": RECENCY_WEIGHTED_LOAD_SQL,
+    "attach_geography": ATTACH_GEOGRAPHY_SQL,
+    "criticality_index": CRITICALITY_INDEX_SQL,
+    "round_index": ROUND_INDEX_SQL,
+    "severity_band": SEVERITY_BAND_SQL,
+    "service_tier": SERVICE_TIER_SQL,
+    "filter_high_impact": FILTER_HIGH_IMPACT_SQL,
+    "state_impact_counts": STATE_IMPACT_COUNTS_SQL,
+    "top_states": TOP_STATES_SQL,
+    "top_districts": TOP_DISTRICTS_SQL,
+    "rank_scores": RANK_SCORES_SQL,
+    "run_metrics": RUN_METRICS_SQL,
 }
