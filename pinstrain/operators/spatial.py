@@ -3,7 +3,8 @@
 Spark has no spatial join, so containment is an even-odd ray test written
 with DataFrame operations:
 
-1. Each edge is copied to every latitude band of height `band` it touches.
+1. Each edge is copied to every latitude band it touches; the band height
+   follows the boundary's edge density.
 2. Points join the edges of their own band (an equi-join on boundary and band),
    so a point meets only the edges near its latitude, not the whole boundary.
 3. An edge is crossed by the ray to the right of (x, y) when
@@ -29,11 +30,30 @@ from pinstrain.functions.text import normalize_name
 from pinstrain.operators.ranking import with_position
 from pinstrain.settings import HEAT_CELL_DEGREES
 
-DEFAULT_BAND = 0.5
 BROADCAST_EDGE_LIMIT = 2_000_000
+EDGES_PER_BAND = 32
+MIN_BAND = 1e-3
 
 
-def banded_edges(edges: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
+def band_height(edges: DataFrame, edges_per_band: int = EDGES_PER_BAND) -> float:
+    """A latitude band height that gives about `edges_per_band` edges per band on average.
+
+    Computed from the edge table (derived from the boundary documents, so
+    small): the latitude span of all edges divided by the number of bands
+    needed. A small boundary gets one band; a detailed one gets thin bands,
+    so each point meets a few dozen edges, not the whole boundary.
+    """
+    stats = edges.agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.max(F.greatest("y1", "y2")) - F.min(F.least("y1", "y2"))).alias("span"),
+    ).first()
+    if not stats.n or not stats.span:
+        return 1.0
+    bands = max(1, stats.n // edges_per_band)
+    return max(stats.span / bands, MIN_BAND)
+
+
+def banded_edges(edges: DataFrame, band: float) -> DataFrame:
     """Edges copied to each latitude band they touch (both ends included)."""
     lo = F.floor(F.least("y1", "y2") / band)
     hi = F.floor(F.greatest("y1", "y2") / band)
@@ -45,14 +65,18 @@ def banded_edges(edges: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
 def points_in_boundary(
     points: DataFrame,
     edges: DataFrame,
-    band: float = DEFAULT_BAND,
+    band: float | None = None,
     broadcast_limit: int = BROADCAST_EDGE_LIMIT,
     key: str = "pincode",
 ) -> DataFrame:
     """(boundary_id, key) for every point strictly inside a boundary.
 
-    `points` has `key`, latitude and longitude; `edges` comes from `scan_boundary`.
+    `points` has `key`, latitude and longitude; `edges` comes from
+    `scan_boundary`. `band` is the latitude band height in degrees, chosen
+    from the edges when not given.
     """
+    if band is None:
+        band = band_height(edges)
     banded = banded_edges(edges, band)
     if banded.count() <= broadcast_limit:
         banded = F.broadcast(banded)

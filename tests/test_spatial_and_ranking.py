@@ -121,3 +121,26 @@ def test_top_k(spark):
     df = spark.createDataFrame([(f"s{i}", i % 4) for i in range(20)], "state string, pincodes int").repartition(5)
     got = [(r.rank, r.state) for r in top_k(df, [F.col("pincodes").desc(), F.col("state").asc()], 3).orderBy("rank").collect()]
     assert got == [(1, "s11"), (2, "s15"), (3, "s19")]
+
+
+def test_detailed_boundary_uses_thin_bands(spark):
+    import math
+
+    from pinstrain.operators.spatial import band_height
+
+    # A made-up wobbly ring of 3,000 vertices around (80, 20).
+    ring = []
+    for i in range(3000):
+        a = 2 * math.pi * i / 3000
+        r = 8 + 1.5 * math.sin(7 * a)
+        ring.append([round(80 + r * math.cos(a), 6), round(20 + r * math.sin(a), 6)])
+    ring.append(ring[0])
+    doc = _doc('{"type": "Polygon", "coordinates": [%s]}' % ring)
+    edges = scan_boundary(spark.createDataFrame([(9, doc)], "boundary_id long, geojson string")).cache()
+    assert band_height(edges) < 0.5
+    rng = random.Random(11)
+    rows = [(f"{200000 + i}", rng.uniform(8, 32), rng.uniform(68, 92)) for i in range(1500)]
+    df = spark.createDataFrame(rows, "pincode string, latitude double, longitude double")
+    got = {r.pincode for r in points_in_boundary(df, edges).collect()}
+    assert got == {pin for pin, y, x in rows if _ray_inside(x, y, [ring])}
+    assert got
