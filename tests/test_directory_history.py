@@ -143,3 +143,24 @@ def test_district_weekly_trend_ends_at_the_district_rollup(spark, sf001):
             assert cur[4] == pytest.approx(cur[3] - prev[3])
         else:
             assert cur[4] is None
+
+
+def test_reports_fail_when_nothing_matches(spark):
+    from pinstrain.operators import reports
+
+    scores = spark.createDataFrame([("110001", 1.0, 0.0)], "pincode string, EMA_i double, z_score double")
+    geo = spark.createDataFrame([("999999", "X", "Y", 1.0, 2.0)], "pincode string, district string, statename string, latitude double, longitude double")
+    with pytest.raises(reports.NoMatchError):
+        reports.require_matches(reports.attach_geography(scores, geo))
+
+
+def test_map_fails_on_unusable_boundary(spark, tmp_path):
+    from pinstrain.plans import maps
+
+    # A made-up boundaries table whose map boundary (document 1) has no features.
+    src = tmp_path / "tables"
+    src.mkdir()
+    spark.createDataFrame([(1, "empty", '{"type": "FeatureCollection", "features": []}')],
+                          "boundary_id long, name string, geojson string").write.parquet(str(src / "boundaries.parquet"))
+    with pytest.raises(maps.BoundaryError, match="no usable geometry"):
+        maps.map_edges(spark, str(src))
