@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pinstrain.functions.bands import tie_value
 from pinstrain.operators.feeds import flagged_scored_rows, tag_feeds
 from pinstrain.settings import (
     DAMPING_BASE,
@@ -18,6 +19,7 @@ from pinstrain.settings import (
     LOAD_FEED_WEIGHTS,
     MONTH_WEIGHTS,
     SHORT_MONTH_WEIGHTS,
+    TIE_DECIMALS,
     UNKNOWN_MONTH_WEIGHT,
     ZERO_SD_RELATIVE,
 )
@@ -134,5 +136,5 @@ def score_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
 
 
 def ranked_order():
-    """Order of saved scores: z descending, ties by pincode."""
-    return [F.col("z_score").desc(), F.col("pincode").asc()]
+    """Order of saved and ranked scores: z descending compared at nine decimals, ties by pincode."""
+    return [tie_value("z_score", TIE_DECIMALS).desc(), F.col("pincode").asc()]

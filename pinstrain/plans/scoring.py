@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from pinstrain.functions.bands import service_tier as tier_of
 from pinstrain.functions.bands import severity_band as band_of
-from pinstrain.functions.bands import tie_value
 from pinstrain.operators import feeds as feed_ops
 from pinstrain.operators import scoring as ops
 from pinstrain.operators.ranking import with_position
 from pinstrain.session import output_path
-from pinstrain.settings import TIE_DECIMALS
 from pinstrain.sources import files
 from pinstrain.sources.tables import read_feeds
 
@@ -99,8 +97,9 @@ def score_pincodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rank_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every scored pincode with its 1-based rank by z descending (nine decimals), then pincode."""
-    order = [tie_value("z_score", TIE_DECIMALS).desc(), F.col("pincode").asc()]
-    return with_position(compute_scores(spark, tables_dir), order, "rank").select("rank", "pincode", "EMA_i", "z_score")
+    return with_position(compute_scores(spark, tables_dir), ops.ranked_order(), "rank").select(
+        "rank", "pincode", "EMA_i", "z_score"
+    )
 
 
 def severity_band(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,8 +117,7 @@ def write_scores_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = output_path(spark, "scores_json")
     save_scores(compute_scores(spark, tables_dir), path)
     back = files.read_scores_json(spark, path, multi_line=False)
-    order = [F.col("z_score").desc(), F.col("pincode").asc()]
-    return with_position(back, order, "line_no").select("line_no", "pincode", "EMA_i", "z_score")
+    return with_position(back, ops.ranked_order(), "line_no").select("line_no", "pincode", "EMA_i", "z_score")
 
 
 def scan_scores_json(spark: SparkSession, tables_dir: str) -> DataFrame:
