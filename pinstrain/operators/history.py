@@ -28,6 +28,7 @@ BASELINE_CUTOFF = datetime(2025, 10, 1, tzinfo=timezone.utc)
 
 
 def weekly_cutoffs(first: datetime = FIRST_CUTOFF, last: datetime = LAST_CUTOFF) -> list[datetime]:
+    """The weekly cut-off instants from `first` to `last`, one week apart."""
     out, t = [], first
     while t <= last:
         out.append(t)
@@ -36,6 +37,7 @@ def weekly_cutoffs(first: datetime = FIRST_CUTOFF, last: datetime = LAST_CUTOFF)
 
 
 def received_before(rows: DataFrame, cutoff: datetime) -> DataFrame:
+    """Rows received strictly before `cutoff` (a plain column predicate that reaches the scan)."""
     return rows.where(F.col("received_at") < utc_instant(cutoff))
 
 

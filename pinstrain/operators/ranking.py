@@ -18,6 +18,7 @@ _RECORD_BITS = (1 << 33) - 1
 
 
 def require_checkpoint_dir(df: DataFrame) -> None:
+    """Raises unless the session has a checkpoint folder, which ranking needs."""
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")

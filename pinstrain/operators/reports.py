@@ -38,6 +38,7 @@ def require_matches(matched: DataFrame) -> DataFrame:
 
 
 def with_severity(df: DataFrame) -> DataFrame:
+    """Adds the severity band of each row's z-score."""
     return df.withColumn("severity", severity_band("z_score"))
 
 
@@ -53,6 +54,7 @@ def criticality_index(matched: DataFrame) -> DataFrame:
 
 
 def with_rounded_index(indexed: DataFrame) -> DataFrame:
+    """Adds the criticality index rounded as the report prints it."""
     return indexed.withColumn("index_rounded", round_index("Criticality_Index"))
 
 

@@ -29,24 +29,29 @@ GEO_SCHEMA = StructType(
 
 
 def conform_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directory offices with row_no and the five needed columns as raw text."""
     return ops.conform_columns(read_post_offices(spark, tables_dir))
 
 
 def drop_missing_coords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offices whose coordinates both read as numbers."""
     located = ops.drop_missing_coords(ops.coerce_coords(conform_columns(spark, tables_dir)))
     return located.select("row_no", "pincode", "latitude", "longitude")
 
 
 def drop_zero_coords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offices with numeric coordinates, neither of them zero."""
     located = ops.drop_zero_coords(ops.drop_missing_coords(ops.coerce_coords(conform_columns(spark, tables_dir))))
     return located.select("row_no", "pincode", "latitude", "longitude")
 
 
 def first_row_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first usable office per pincode key in file order, as one whole row."""
     return ops.first_row_per_key(ops.usable_offices(read_post_offices(spark, tables_dir)))
 
 
 def compute_geo_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The geo master of the directory table (lazy, not written)."""
     return ops.build_geo_master(read_post_offices(spark, tables_dir))
 
 
@@ -66,6 +71,7 @@ def build_geo_master(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def canonical_join_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct raw directory pincode text with its join key and office count."""
     offices = read_post_offices(spark, tables_dir)
     return offices.groupBy(F.col("pincode").alias("raw_value")).agg(F.count(F.lit(1)).alias("rows")).select(
         "raw_value", join_key("raw_value").alias("join_key"), "rows"
@@ -73,6 +79,7 @@ def canonical_join_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coerce_coords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct raw coordinate text with its number and occurrences over both columns."""
     offices = read_post_offices(spark, tables_dir)
     texts = offices.select(F.col("latitude").alias("raw_value")).unionAll(
         offices.select(F.col("longitude").alias("raw_value"))
@@ -89,6 +96,7 @@ def directory_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def directory_quality_of(offices: DataFrame) -> DataFrame:
+    """Per directory state: offices by coordinate quality, pincodes and located pincodes."""
     lat, lon = coerce_coord("latitude"), coerce_coord("longitude")
     missing = lat.isNull() | lon.isNull()
     zero = ~missing & ((lat == 0) | (lon == 0))

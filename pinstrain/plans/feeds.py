@@ -37,16 +37,19 @@ def _value_counts(rows: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def parse_dayfirst_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct raw date text of the feeds with its day-first calendar date and row count."""
     counts = _value_counts(feed_rows(spark, tables_dir), "date", "date_text")
     return counts.select("date_text", parse_date("date_text").alias("date_value"), "rows")
 
 
 def month_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct raw date text with the month name scoring uses and its row count."""
     counts = _value_counts(feed_rows(spark, tables_dir), "date", "date_text")
     return counts.select("date_text", month_of(parse_date("date_text")).alias("Month"), "rows")
 
 
 def normalize_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct raw state and district text with its trimmed, title-cased form."""
     rows = feed_rows(spark, tables_dir)
     names = rows.select(F.lit("state").alias("name_column"), F.col("state").alias("raw_value")).unionAll(
         rows.select(F.lit("district").alias("name_column"), F.col("district").alias("raw_value"))
@@ -56,22 +59,26 @@ def normalize_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def canonical_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct raw state text with its canonical state name and row count."""
     counts = _value_counts(feed_rows(spark, tables_dir), "state", "raw_value")
     return counts.select("raw_value", state_of("raw_value").alias("state"), "rows")
 
 
 def canonical_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct raw district text with its canonical district name and row count."""
     counts = _value_counts(feed_rows(spark, tables_dir), "district", "raw_value")
     return counts.select("raw_value", district_of("raw_value").alias("district"), "rows")
 
 
 def normalize_pincode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct raw pincode text with its digits and whether it is a valid six-digit code."""
     counts = _value_counts(feed_rows(spark, tables_dir), "pincode", "raw_value")
     cleaned = counts.withColumn("pincode_clean", clean_pincode("raw_value"))
     return cleaned.select("raw_value", "pincode_clean", is_valid_pincode("pincode_clean").alias("is_valid"), "rows")
 
 
 def coerce_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct raw count text of the feeds with its number (junk counts as 0)."""
     rows = feed_rows(spark, tables_dir)
     # Each feed contributes only its own count columns.
     parts = []
@@ -87,10 +94,12 @@ def coerce_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weighted_row_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feed row with its weighted age-group score."""
     return ops.weighted_row_score(feed_rows(spark, tables_dir))
 
 
 def filter_valid_pincode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows with a valid six-digit pincode, with that cleaned code."""
     return ops.filter_valid_pincode(feed_rows(spark, tables_dir))
 
 
@@ -152,6 +161,7 @@ def write_clean_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_quality_by_file_of(rows: DataFrame) -> DataFrame:
+    """Per feed file: rows, deliveries and the rows or cells cleaning and scoring cannot use."""
     keyed = ops.with_row_keys(rows)
     missing = None
     junk = None

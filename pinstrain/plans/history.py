@@ -44,10 +44,12 @@ def score_pincodes_deduplicated(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def scores_as_of_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores as they stood after each weekly delivery cut-off."""
     return ops.scores_as_of_week(feed_rows(spark, tables_dir))
 
 
 def severity_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pincode's band before the baseline cut-off and over all rows, and whether it changed."""
     rows = feed_rows(spark, tables_dir)
     before = score_ops.score_scored_rows(flagged_scored_rows(ops.received_before(rows, ops.BASELINE_CUTOFF)))
     after = score_ops.score_scored_rows(flagged_scored_rows(rows))

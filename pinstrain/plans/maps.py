@@ -36,6 +36,7 @@ def scan_boundary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def points_in_boundary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Geo-master pincodes strictly inside each usable boundary document."""
     geo = compute_geo_master(spark, tables_dir).checkpoint()
     return spatial.points_in_boundary(geo, edges_of(read_boundaries(spark, tables_dir)))
 
@@ -51,6 +52,7 @@ def map_edges(spark: SparkSession, tables_dir: str, boundary_id: int = MAP_BOUND
 
 
 def markers_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map markers of the map boundary, styled and numbered in draw order (not written)."""
     scores, geo = scores_and_geo(spark, tables_dir)
     inside = spatial.points_in_boundary(geo, map_edges(spark, tables_dir))
     return spatial.map_markers(attach_geography(scores, geo), inside)
@@ -65,8 +67,10 @@ def map_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def draw_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map points numbered by z-score ascending, so the most strained are drawn last."""
     return markers_of(spark, tables_dir).select("draw_seq", "pincode", "z_score").orderBy("draw_seq")
 
 
 def heat_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map points binned into half-degree cells with counts and signed z totals."""
     return spatial.heat_grid(markers_of(spark, tables_dir))

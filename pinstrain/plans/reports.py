@@ -29,22 +29,27 @@ def matched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def indexed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched pincodes with their criticality index."""
     return ops.criticality_index(matched(spark, tables_dir))
 
 
 def attach_geography(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores joined to the geo master; fails when no pincode matches."""
     return ops.require_matches(matched(spark, tables_dir))
 
 
 def criticality_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each matched pincode's z-score as a percentage of the largest matched z-score."""
     return indexed(spark, tables_dir).select("pincode", "z_score", "Criticality_Index")
 
 
 def round_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The criticality index with its two-decimal printed form."""
     return ops.with_rounded_index(indexed(spark, tables_dir)).select("pincode", "Criticality_Index", "index_rounded")
 
 
 def top_pincodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 200 matched pincodes with the highest criticality index, ranked."""
     return ops.top_pincodes(indexed(spark, tables_dir))
 
 
@@ -79,38 +84,47 @@ PRIORITY_SCHEMA = "pincode string, district string, state string, severity strin
 
 
 def filter_high_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched pincodes in the Extreme and Critical bands."""
     return ops.filter_high_impact(matched(spark, tables_dir))
 
 
 def severity_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched pincodes per severity band, in band order."""
     return ops.severity_distribution(matched(spark, tables_dir))
 
 
 def state_impact_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extreme and Critical pincodes per directory state."""
     return ops.state_impact_counts(matched(spark, tables_dir))
 
 
 def top_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten states with the most Extreme and Critical pincodes."""
     return ops.top_states(matched(spark, tables_dir))
 
 
 def state_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched pincodes per directory state and severity band."""
     return ops.state_band_counts(matched(spark, tables_dir))
 
 
 def district_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per district and state: summed load, mean index and matched pincodes."""
     return ops.district_rollup(indexed(spark, tables_dir))
 
 
 def top_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifteen district and state pairs with the largest summed load."""
     return ops.top_districts(indexed(spark, tables_dir))
 
 
 def pincode_match_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pincodes that are only scored or only in the geo master."""
     return ops.pincode_match_gaps(*scores_and_geo(spark, tables_dir))
 
 
 def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row of run figures: directory rows in and out, pincodes scored, largest Nt, matches."""
     loads = loads_from_scored(scored(spark, tables_dir)).checkpoint()
     scores, geo = scores_and_geo(spark, tables_dir)
     return ops.run_metrics(read_post_offices(spark, tables_dir), geo, scores, loads, ops.attach_geography(scores, geo))

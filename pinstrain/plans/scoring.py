@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 
 
 def feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three feed tables as one tagged table of raw rows."""
     return feed_ops.tag_feeds(read_feeds(spark, tables_dir))
 
 
@@ -34,28 +35,34 @@ def monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def combine_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feeds' monthly scores and row counts side by side per pincode and month."""
     return ops.combine_feeds(scored(spark, tables_dir))
 
 
 def total_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nt, the scored rows of all feeds, per pincode and month."""
     return ops.total_row_count(ops.combine_feeds(scored(spark, tables_dir))).select("pincode", "Month", "Nt")
 
 
 def damped_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The blended monthly load damped by the month's row count."""
     loads = ops.damped_load(ops.total_row_count(ops.combine_feeds(scored(spark, tables_dir))))
     return loads.select("pincode", "Month", "Et", "Bt", "Dt", "Nt", "raw_load_t")
 
 
 def month_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly load with its recency weight applied."""
     loads = ops.loads_from_scored(scored(spark, tables_dir))
     return loads.select("pincode", "Month", "raw_load_t", "Wt", "weighted_load")
 
 
 def recency_weighted_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """EMA_i, the recency-weighted load of each pincode."""
     return ops.recency_weighted_load(ops.loads_from_scored(scored(spark, tables_dir)))
 
 
 def zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """EMA_i standardised against all scored pincodes."""
     return ops.score_scored_rows(scored(spark, tables_dir))
 
 
@@ -103,10 +110,12 @@ def rank_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def severity_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every scored pincode with its severity band."""
     return compute_scores(spark, tables_dir).select("pincode", "z_score", band_of("z_score").alias("severity"))
 
 
 def service_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every scored pincode with its map styling: radius, opacity, colour and label."""
     return compute_scores(spark, tables_dir).select("pincode", "z_score", tier_of("z_score").alias("t")).select(
         "pincode", "z_score", "t.radius", "t.opacity", "t.color", "t.label"
     )

@@ -14,6 +14,7 @@ OUTPUT_DIR_CONF = "spark.pinstrain.outputDir"
 
 
 def output_root(spark: SparkSession) -> str:
+    """The folder under which jobs write their outputs."""
     base = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not base:
         checkpoint = spark.sparkContext.getCheckpointDir()

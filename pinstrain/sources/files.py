@@ -25,10 +25,12 @@ NULL_MARKER = "\\N"
 
 
 def csv_write_options(null_value: str = "") -> dict[str, str]:
+    """CSV writer options, with `null_value` written for null."""
     return {**_CSV_OPTIONS, "nullValue": null_value, "emptyValue": '""'}
 
 
 def csv_read_options(null_value: str = "") -> dict[str, str]:
+    """CSV reader options matching `csv_write_options`."""
     return {**_CSV_OPTIONS, "nullValue": null_value, "emptyValue": ""}
 
 
@@ -63,6 +65,7 @@ def write_csv_table(df: DataFrame, path: str, single_file: bool = False, null_va
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType | str, null_value: str = "") -> DataFrame:
+    """A CSV table written by `write_csv_table`, read with an explicit schema."""
     return spark.read.options(**csv_read_options(null_value)).schema(schema).csv(path)
 
 

@@ -18,12 +18,15 @@ def read_feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def read_post_offices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The post-office directory table."""
     return read_table(spark, tables_dir, "post_offices")
 
 
 def read_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The boundary documents table."""
     return read_table(spark, tables_dir, "boundaries")
 
 
 def read_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table of delivered CSV lines."""
     return read_table(spark, tables_dir, "raw_csv_lines")
