@@ -81,10 +81,17 @@ def write_scores_array(scores: DataFrame, path: str, order: list[Column], pincod
     An array is a single document, so it is one file; the score table is
     bounded by the pincode domain.
     """
-    pin = F.col("pincode").cast("long") if pincode_as_number else F.col("pincode")
+    # A pincode goes out as a JSON number only when that keeps every digit
+    # (no leading zero); otherwise, or when asked, as JSON text.
+    as_text = F.regexp_extract(F.to_json(F.array("pincode")), r"^\[(.*)\]$", 1)
+    as_number = F.col("pincode").rlike("^[1-9][0-9]{0,17}$")
+    pin = F.when(F.lit(pincode_as_number) & as_number, F.col("pincode")).otherwise(as_text)
     ranked = with_position(scores.select("pincode", "EMA_i", "z_score"), order, "_pos")
     last = ranked.agg(F.max("_pos")).scalar()
-    record = F.to_json(F.struct(pin.alias("pincode"), "EMA_i", "z_score"))
+    values = F.regexp_extract(
+        F.to_json(F.struct("EMA_i", "z_score"), {"ignoreNullFields": "false"}), r"^\{(.*)$", 1
+    )
+    record = F.concat(F.lit('{"pincode":'), pin, F.lit(","), values)
     lines = ranked.select(
         "_pos",
         F.concat(

@@ -51,17 +51,19 @@ def test_cleaned_feed_files_keep_empty_texts_apart_from_nulls(spark):
 
 
 def test_json_array_and_lines_read_back_alike(spark):
-    rows = [("110001", 1.5, 0.25), ("215403", 2.123456789012345, -1.0000000000000002), ("990001", 0.0, 0.0)]
+    rows = [("110001", 1.5, 0.25), ("215403", 2.123456789012345, -1.0000000000000002), ("990001", 0.0, 0.0),
+            ("011001", None, 1e-300)]
     scores = spark.createDataFrame(rows, "pincode string, EMA_i double, z_score double")
     base = tempfile.mkdtemp()
     order = [F.col("z_score").desc(), F.col("pincode").asc()]
-    assert files.write_scores_array(scores, f"{base}/array", order, pincode_as_number=True) == 3
-    assert files.write_scores_lines(scores, f"{base}/lines", order) == 3
+    assert files.write_scores_array(scores, f"{base}/array", order, pincode_as_number=True) == 4
+    assert files.write_scores_lines(scores, f"{base}/lines", order) == 4
     array = sorted(map(tuple, files.read_scores_json(spark, f"{base}/array", multi_line=True).collect()))
     lines = sorted(map(tuple, files.read_scores_json(spark, f"{base}/lines", multi_line=False).collect()))
     assert array == lines == sorted(rows)
     text = "".join(r.value for r in spark.read.text(f"{base}/array").collect())
-    assert text.startswith("[") and text.endswith("]") and '"pincode":110001' in text
+    assert text.startswith("[") and text.endswith("]")
+    assert '"pincode":110001' in text and '"pincode":"011001"' in text
 
 
 FEED_SCHEMA = ("source_file string, row_no bigint, received_at timestamp, date string, state string, "
