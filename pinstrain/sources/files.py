@@ -20,7 +20,12 @@ log = logging.getLogger(__name__)
 # CSV options: quotes doubled inside quoted fields, as spreadsheets do. Null is
 # written as an empty field, which reads back as null; an empty text would
 # read back as null too, so tables that hold empty texts use a null marker.
-_CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"'}
+_CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "quote": '"',
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",  # microseconds and offset, so instants survive
+}
 NULL_MARKER = "\\N"
 
 

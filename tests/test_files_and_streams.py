@@ -32,7 +32,7 @@ def test_cleaned_feed_files_keep_empty_texts_apart_from_nulls(spark):
     from pinstrain.operators.feeds import clean_feed
     from pinstrain.plans.feeds import write_cleaned_feeds
 
-    at = dt.datetime(2025, 1, 8, tzinfo=dt.timezone.utc)
+    at = dt.datetime(2025, 1, 8, 0, 11, 7, 524770, tzinfo=dt.timezone.utc)
     rows = [("b1.csv", 2, at, "01-02-2025", "Goa", "x", "403512", "", None),
             ("b1.csv", 3, at, "junk", None, "a,b", "403512", '"q"', "7"),
             ("b2.csv", 2, at, "01-02-2025", "Goa", "x", "403512", "1", "1")]
@@ -42,6 +42,7 @@ def test_cleaned_feed_files_keep_empty_texts_apart_from_nulls(spark):
     schema = ("Month string, row_no bigint, received_at timestamp, state string, district string, "
               "pincode string, bio_age_5_17 string, bio_age_17_ string")
     back = files.read_csv_table(spark, f"{base}/biometric", schema, files.NULL_MARKER)
+    assert {r.received_at.replace(tzinfo=dt.timezone.utc) for r in back.collect()} == {at}
     got = sorted((r.source_file, r.row_no, r.Month, r.state, r.district, r.bio_age_5_17, r.bio_age_17_) for r in back.collect())
     assert got == [
         ("b1.csv", 2, "February", "Goa", "X", "", None),
