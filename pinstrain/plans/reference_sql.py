@@ -393,6 +393,11 @@ SELECT (SELECT CAST(COUNT(*) AS BIGINT) FROM post_offices) AS directory_rows_in,
        (SELECT CAST(COUNT(*) AS BIGINT) FROM ({ATTACH_GEOGRAPHY_SQL}) a) AS rows_matched
 """
 
+# Jobs whose doubles come from sums taken in a different order than a plain
+# SQL aggregate (weekly increments added up), so a value can differ from the
+# statement's in the last bits; compare them with a tolerance, not after rounding.
+ORDER_SENSITIVE = {"scores_as_of_week"}
+
 # Job name -> statement.
 REFERENCE_SQL: dict[str, str] = {
     "monthly_totals": MONTHLY_TOTALS_SQL,
