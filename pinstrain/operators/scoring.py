@@ -135,6 +135,28 @@ def score_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
     return score_scored_rows(flagged_scored_rows(tag_feeds(feeds)))
 
 
+def feed_mix(loads: DataFrame, feed_weights: dict[str, float] = LOAD_FEED_WEIGHTS) -> DataFrame:
+    """Per pincode: EMA_i and the share of it each feed contributes.
+
+    A feed's contribution is its weighted score in the damped, month-weighted
+    load, summed over the pincode's months; the three shares add up to 1
+    (null when EMA_i is 0). `loads` comes from `loads_from_scored`.
+    """
+    scale = F.col("Wt") / (F.lit(DAMPING_BASE) + F.col("Nt").cast("double") * F.lit(DAMPING_PER_ROW))
+    parts = {
+        "enrolment": F.lit(feed_weights["enrolment"]) * F.col("Et"),
+        "biometric": F.lit(feed_weights["biometric"]) * F.col("Bt"),
+        "demographic": F.lit(feed_weights["demographic"]) * F.col("Dt"),
+    }
+    sums = loads.groupBy("pincode").agg(
+        F.sum("weighted_load").alias("EMA_i"), *[F.sum(part * scale).alias(f"_{feed}") for feed, part in parts.items()]
+    )
+    total = sum((F.col(f"_{feed}") for feed in parts), F.lit(0.0))
+    return sums.select(
+        "pincode", "EMA_i", *[F.when(total != 0, F.col(f"_{feed}") / total).alias(f"{feed}_share") for feed in parts]
+    )
+
+
 def ranked_order():
     """Order of saved and ranked scores: z descending compared at nine decimals, ties by pincode."""
     return [tie_value("z_score", TIE_DECIMALS).desc(), F.col("pincode").asc()]

@@ -139,3 +139,8 @@ def scan_scores_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     array = files.read_scores_json(spark, array_path, multi_line=True)
     lines = files.read_scores_json(spark, lines_path, multi_line=False)
     return array.select(F.lit("array").alias("form"), "*").unionByName(lines.select(F.lit("lines").alias("form"), "*"))
+
+
+def pincode_feed_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pincode, the share of enrolment, biometric and demographic activity in its load EMA_i."""
+    return ops.feed_mix(ops.loads_from_scored(scored(spark, tables_dir)))

@@ -73,3 +73,16 @@ def test_report_counts_add_up(spark, sf001):
     indexed = reports.criticality_index(matched)
     top = indexed.orderBy(F.col("z_score").desc()).first()
     assert top.Criticality_Index == 100.0
+
+
+def test_feed_mix_shares_add_up_and_match_scores(spark, sf001):
+    from pinstrain.plans import scoring as scoring_plans
+
+    mix = scoring_plans.pincode_feed_mix(spark, sf001).collect()
+    scores = {r.pincode: r.EMA_i for r in scoring_plans.compute_scores(spark, sf001).collect()}
+    assert {r.pincode for r in mix} == set(scores)
+    for r in mix:
+        assert math.isclose(r.EMA_i, scores[r.pincode], rel_tol=1e-9)
+        shares = [r.enrolment_share, r.biometric_share, r.demographic_share]
+        if r.EMA_i:
+            assert math.isclose(sum(shares), 1.0, rel_tol=1e-9) and all(0 <= s <= 1 for s in shares)
