@@ -123,70 +123,95 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     Returns doc_id, n_shingles and component_id, the smallest doc_id of the
     document's group.
     """
-    described = _described(docs, words, percent)
-    found = described.where("doc_id IS NOT NULL AND n_shingles > 0")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    described = _describe(docs, words).checkpoint()
     alike = ["n_shingles", "sum_a", "sum_b"]
-    first = found.groupBy(*alike).agg(F.min("doc_id").alias("first_id"))
-    keys = (
-        found.select(F.col("doc_id").alias("first_id"), "keys").join(first.select("first_id"), "first_id", "left_semi")
-        .select("first_id", F.explode("keys").alias("key"))
-    )
-    hubs = keys.groupBy("key").agg(F.min("first_id").alias("hub"), F.max("first_id").alias("last")).where("hub < last")
-    meeting = keys.join(hubs, "key").where("first_id > hub").select("first_id", "hub")
-    links = _join_in_tiles(docs, connected_components(meeting), words, percent)
-    groups = connected_components(links).select(F.col("id").alias("first_id"), "component")
+    first = described.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy(*alike).agg(F.min("doc_id").alias("first_id"))
+    clusters = connected_components(_meeting_sets(docs, words, percent)).withColumnRenamed("id", "sum_a")
+    links = _join_in_tiles(docs, first.join(clusters, "sum_a"), words, percent)
+    groups = connected_components(links).withColumnRenamed("id", "first_id")
     members = first.join(groups, "first_id", "left").select(*alike, F.coalesce("component", "first_id").alias("component"))
-    return described.join(members, alike, "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.when(F.col("doc_id").isNotNull(), F.col("component"))).otherwise(F.col("doc_id")).alias("component_id")
-    )
+    group = F.when(F.col("n_shingles") == 0, F.col("doc_id")).when(F.col("doc_id").isNotNull(), F.col("component"))
+    return described.join(members, alike, "left").select("doc_id", "n_shingles", group.alias("component_id"))
+
+
+def _sum_codes(codes: np.ndarray, salt: int) -> int:
+    """A number that stands for a whole set."""
+    return int(np.sum(scramble(codes ^ np.uint64(salt)), dtype=np.uint64))
 
 
-def _described(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per row, the size of its set, 128 bits that tell sets apart, and the keys of its parts."""
+_SALTS = (0x5851F42D, 0x14057B7E)
+
+
+def _describe(docs: DataFrame, words: int) -> DataFrame:
+    """Per row, the size of its set and 128 bits that tell sets apart."""
 
     def describe(batches):
         for rows, data, offsets in pieces(batches):
             sets = ngram_sets(data, offsets, words)
-            keys = [part_keys(s, percent) if len(s) else s for s in sets]
-            sums = [[np.sum(scramble(s ^ np.uint64(salt)), dtype=np.uint64) for s in sets] for salt in (0x5851F42D, 0x14057B7E)]
-            ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                    *(pa.array(np.array(s, dtype=np.uint64).view(np.int64)) for s in sums),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys).view(np.int64))),
-                ],
-                names=["doc_id", "n_shingles", "sum_a", "sum_b", "keys"],
-            )
-
-    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return ids.mapInArrow(describe, "doc_id long, n_shingles long, sum_a long, sum_b long, keys array<long>").checkpoint()
+            sums = (pa.array(np.array([_sum_codes(s, salt) for s in sets], dtype=np.uint64).view(np.int64)) for salt in _SALTS)
+            size = pa.array([len(s) for s in sets], pa.int64())
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), size, *sums], names=["doc_id", "n_shingles", "sum_a", "sum_b"])
+
+    return docs.mapInArrow(describe, "doc_id long, n_shingles long, sum_a long, sum_b long")
+
+
+def _meeting_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs of set numbers (sum_a) that connect all sets with a part in common.
+
+    The keys of all parts are dealt out and sorted once; the sets of a key are all
+    paired with its first one while the rows stream past, so a key that many sets
+    share takes no memory.
+    """
+
+    def give_keys(batches):
+        for _, data, offsets in pieces(batches):
+            sets = [s for s in ngram_sets(data, offsets, words) if len(s)]
+            if sets:
+                keys = [part_keys(s, percent) for s in sets]
+                owner = np.repeat(np.array([_sum_codes(s, _SALTS[0]) for s in sets], dtype=np.uint64), [len(k) for k in keys])
+                columns = (pa.array(x.view(np.int64)) for x in (np.concatenate(keys), owner))
+                yield pa.RecordBatch.from_arrays([*columns], names=["key", "owner"])
+
+    def pair(batches):
+        last = (np.empty(0, np.int64), np.empty(0, np.int64))
+        for batch in batches:
+            key, owner = (np.concatenate((x, batch.column(c).to_numpy())) for x, c in zip(last, ("key", "owner"), strict=True))
+            begins = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+            hub = np.repeat(owner[begins], np.diff(np.append(begins, len(key))))
+            last = (key[-1:], hub[-1:])
+            pairs = np.unique(np.stack((owner, hub))[:, owner != hub], axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+
+    keys = docs.where("doc_id IS NOT NULL").mapInArrow(give_keys, "key long, owner long")
+    return keys.repartition("key").sortWithinPartitions("key", "owner").mapInArrow(pair, "a long, b long")
 
 
 def _join_in_tiles(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links within every cluster of sets that may link, as pairs of an id and its group's id in the tile.
+    """Links within every cluster of sets, as pairs of an id and the id that stands for its group in a tile.
 
     A cluster is cut into as many parts as its sets need, and each pair of
     parts is a tile, so any two of its sets meet in one task of bounded size.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(clusters, "id")
-    tile = "component long, low int, high int"
 
     def pack(batches):
         for rows, data, offsets in pieces(batches):
             packed = pa.array([s.tobytes() for s in ngram_sets(data, offsets, words)], pa.binary())
-            yield pa.RecordBatch.from_arrays([rows.column("id"), rows.column("component"), packed], names=["id", "component", "codes"])
+            kept = [rows.column(c) for c in ("doc_id", "component", "parts")]
+            yield pa.RecordBatch.from_arrays([*kept, packed], names=["doc_id", "component", "parts", "codes"])
 
     def join(table: pa.Table) -> pa.Table:
-        ids = table.column("id").to_numpy()
+        ids = table.column("doc_id").to_numpy()
         group = join_sets([np.frombuffer(c.as_buffer(), np.uint64) for c in table.column("codes")], percent)
         return pa.table({"a": ids, "b": ids[group]})
 
-    sets = texts.mapInArrow(pack, "id long, component long, codes binary").checkpoint()
-    parts = sets.groupBy("component").agg(F.ceil(F.sum(F.length("codes")) / (4 * TILE_CODES)).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    tiles = sets.join(parts, "component").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    tiles = tiles.select("id", "codes", "component", F.least(own, "other").alias("low"), F.greatest(own, "other").alias("high"))
+    parts = clusters.groupBy("component").agg(F.ceil(2 * F.sum("n_shingles") / TILE_CODES).cast("int").alias("parts"))
+    placed = clusters.join(parts, "component").select(F.col("first_id").alias("doc_id"), "component", "parts")
+    sets = docs.join(placed, "doc_id").mapInArrow(pack, "doc_id long, component long, parts int, codes binary")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    tiles = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "doc_id", "codes", "component", F.least(own, "other").alias("low"), F.greatest(own, "other").alias("high")
+    )
     return tiles.groupBy("component", "low", "high").applyInArrow(join, "a long, b long").where("a != b")
 
 
