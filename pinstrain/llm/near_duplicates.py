@@ -6,7 +6,7 @@ a threshold; a group is everything that links reach. The join is exact.
 1. Every text becomes its sorted set of 64-bit n-gram codes. Documents with
    equal sets are one from here on, so copies cost one row each.
 2. Sets that may link meet by a pigeonhole argument: linked sets differ in
-   at most d n-grams, so when the code range is cut into d + 1 parts, some
+   at most d n-grams, so when the code range is cut into more than d parts, some
    part is equal in both. Only sets that share such a part are compared.
 3. Sets that meet, directly or through others, are joined with a prefix tree
    over the sorted codes, in tiles of bounded size.
@@ -34,7 +34,9 @@ PERCENT = 90
 TILE_CODES = 4_000_000
 STRIDE = 64
 #: Each size class reaches from its smallest size to just below this multiple of it.
-CLASS_RATIO = 1.6
+CLASS_RATIO = 1.2
+#: Parts with at most so many codes agree by chance and are passed over where others suffice.
+SMALL_PART = 2
 
 
 def ngram_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.ndarray]:
@@ -54,19 +56,28 @@ def part_keys(codes: np.ndarray, percent: int) -> np.ndarray:
     """Keys of the parts of a set of codes; two sets that link have one in common.
 
     Sets A and B that link differ in at most (|A| + |B|) (100 - p) / (100 + p)
-    codes. The number of parts follows from the largest size of the set's
-    class, and a set that can link into the next class gives keys for both.
+    codes, so all but that many parts are equal. The number of parts follows from
+    the largest size of the set's class, and a set that can link into the next
+    class gives keys for both.
+
+    There are `spare` more parts than needed, so over `spare` parts are equal. If all
+    of them are small, both sets have more than `spare` small parts; only such
+    sets give keys for small parts.
     """
     keys, low = [], 1
     while 100 * len(codes) >= percent * low:
         high = max(low + 1, int(low * CLASS_RATIO))
         if len(codes) < high:
-            parts = 2 * (high - 1) * (100 - percent) // (100 + percent) + 1
+            unlike = 2 * (high - 1) * (100 - percent) // (100 + percent)
+            spare = 1 + unlike // 8 if unlike else 0
+            parts = unlike + 1 + spare
             part = ((codes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
             running = np.concatenate(([np.uint64(0)], np.cumsum(scramble(codes + np.uint64(1)), dtype=np.uint64)))
             edges = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
             sums = running[edges[1:]] - running[edges[:-1]]
-            keys.append(scramble(scramble(sums) + np.arange(parts, dtype=np.uint64) + np.uint64(high << 32)))
+            key = scramble(scramble(sums) + np.arange(parts, dtype=np.uint64) + np.uint64(high << 32))
+            large = np.diff(edges) > SMALL_PART
+            keys.append(key[large] if parts - np.count_nonzero(large) <= spare else key)
         low = high
     return np.concatenate(keys)
 
