@@ -36,12 +36,10 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Da
     Adds n_lines, the number of lines before, and n_dropped.
     """
     lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    keyed = docs.select(F.monotonically_increasing_id().alias("_row"), "doc_id", F.transform(lines, line_key).alias("keys")).where(
-        "doc_id IS NOT NULL AND exists(keys, k -> k IS NOT NULL)"
-    )
-    placed = keyed.select("doc_id", F.posexplode("keys").alias("place", "key")).where("key IS NOT NULL").select("doc_id", "place", "key.a", "key.b")
-    holders = placed.groupBy("a", "b", "doc_id").agg(F.lit(1).alias("one")).groupBy("a", "b").agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
-    shared = holders.where(F.col("documents") >= min_documents).select("a", "b", "keeper")
+    keys = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.transform(lines, line_key)).alias("place", "key"))
+    placed = keys.where("key IS NOT NULL").select("doc_id", "place", "key.a", "key.b").checkpoint()
+    holders = placed.select("a", "b", "doc_id").distinct().groupBy("a", "b").agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
+    shared = holders.where(F.col("documents") >= min_documents).select("a", "b", "keeper").checkpoint()
     dropped = (
         placed.join(shared, ["a", "b"]).where("doc_id != keeper").groupBy("doc_id").agg(F.collect_set("place").alias("_dropped"))
     )
