@@ -167,21 +167,19 @@ def document_chances(net: Network, data: np.ndarray, offsets: np.ndarray) -> np.
 
 
 def sample_passages(labelled: DataFrame, passages: int = TRAIN_PASSAGES) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Training windows from at most `passages` labelled texts, chosen by a hash of the text.
+    """Training windows from about `passages` labelled texts, at most that many, chosen by a hash of the text.
 
     From each text comes one passage of PASSAGE_CHARS characters at a place
     that the hash picks, so the sample has a fixed size however large the
     corpus is.
     """
-    mark = F.xxhash64("text")
+    labelled = labelled.where("lang IS NOT NULL")
+    share = passages / max(labelled.select("lang").count(), 1)
+    mark = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
     room = F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(0)) + 1
-    rows = (
-        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select("lang", mark.alias("mark"), F.expr("text").substr((F.pmod(mark, room) + 1).cast("int"), F.lit(PASSAGE_CHARS)).alias("passage"))
-        .orderBy("mark", "lang")
-        .limit(passages)
-        .collect()
-    )
+    passage = F.expr("text").substr((F.pmod("mark", room) + 1).cast("int"), F.lit(PASSAGE_CHARS))
+    chosen = labelled.withColumn("mark", mark).where((F.col("mark") < int(min(share, 1) * (1 << 40))) & F.col("text").rlike(r"\p{L}"))
+    rows = sorted(chosen.select("mark", "lang", passage.alias("passage")).limit(2 * passages).collect())[:passages]
     languages = sorted({r.lang for r in rows})
     windows, target = [], []
     for r in rows:
