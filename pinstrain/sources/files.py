@@ -24,6 +24,8 @@ _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
+    "ignoreLeadingWhiteSpace": "false",  # the writer trims values by default
+    "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",  # microseconds and offset, so instants survive
 }
 NULL_MARKER = "\\N"
@@ -69,9 +71,13 @@ def write_csv_table(df: DataFrame, path: str, single_file: bool = False, null_va
     out.write.mode("overwrite").options(**csv_write_options(null_value)).csv(path)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType | str, null_value: str = "") -> DataFrame:
-    """A CSV table written by `write_csv_table`, read with an explicit schema."""
-    return spark.read.options(**csv_read_options(null_value)).schema(schema).csv(path)
+def read_csv_table(spark: SparkSession, path: str, schema: StructType | str, null_value: str = "", multi_line: bool = False) -> DataFrame:
+    """A CSV table written by `write_csv_table`, read with an explicit schema.
+
+    Values with line breaks need `multi_line`, which reads every file in one
+    task, so it is for bounded tables.
+    """
+    return spark.read.options(**csv_read_options(null_value)).option("multiLine", multi_line).schema(schema).csv(path)
 
 
 def write_scores_lines(scores: DataFrame, path: str, order: list[Column]) -> int:
