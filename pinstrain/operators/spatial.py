@@ -11,9 +11,9 @@ with DataFrame operations:
    (y1 > y) != (y2 > y) and c * (y2 - y1) > 0, where
    c = (x2 - x1)(y - y1) - (x - x1)(y2 - y1). The point is on the edge when
    c = 0 inside the edge's bounding box.
-4. Per point: inside when the crossing count is odd and it lies on no edge.
-   Holes need no special case under the even-odd rule, and polygons of a
-   MultiPolygon do not overlap, so one parity over all rings is enough.
+4. A point is inside a polygon when the crossing count over the polygon's
+   rings is odd, which leaves holes out. It is inside the boundary when it is
+   inside any polygon and on no edge of any ring; polygons may overlap.
 
 The edge table is derived from the boundary documents, not the data. It is
 broadcast only when its banded size is under `broadcast_limit` rows; a
@@ -58,7 +58,7 @@ def banded_edges(edges: DataFrame, band: float) -> DataFrame:
     lo = F.floor(F.least("y1", "y2") / band)
     hi = F.floor(F.greatest("y1", "y2") / band)
     return edges.select(
-        "boundary_id", "x1", "y1", "x2", "y2", F.explode(F.sequence(lo, hi)).alias("band")
+        "boundary_id", "polygon_id", "x1", "y1", "x2", "y2", F.explode(F.sequence(lo, hi)).alias("band")
     )
 
 
@@ -97,23 +97,30 @@ def points_in_boundary(
         & (y >= F.least(y1, y2)) & (y <= F.greatest(y1, y2))
     )
     # An edge copied to two bands meets a point in only one of them (its own band).
-    per_point = joined.groupBy("boundary_id", "_key").agg(
+    per_polygon = joined.groupBy("boundary_id", "_key", "polygon_id").agg(
         F.sum(crosses.cast("int")).alias("_crossings"), F.max(on_edge).alias("_on_edge")
     )
-    inside = per_point.where((F.col("_crossings") % 2 == 1) & ~F.col("_on_edge"))
+    per_point = per_polygon.groupBy("boundary_id", "_key").agg(
+        F.max(F.col("_crossings") % 2 == 1).alias("_inside"), F.max("_on_edge").alias("_on_edge")
+    )
+    inside = per_point.where(F.col("_inside") & ~F.col("_on_edge"))
     return inside.select("boundary_id", F.col("_key").alias(key))
 
 
+def map_points(matched: DataFrame, inside: DataFrame) -> DataFrame:
+    """Matched pincodes with a location and a z-score whose pincode is in `inside`."""
+    return matched.where(
+        F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("z_score").isNotNull()
+    ).join(inside.select("pincode").distinct(), "pincode", "left_semi")
+
+
 def map_markers(matched: DataFrame, inside: DataFrame) -> DataFrame:
     """Matched pincodes inside the boundary, styled by tier, numbered in draw order.
 
     `inside` holds the pincodes inside the map's boundary. draw_seq orders by
     z_score ascending, ties by pincode, so the most strained are drawn last.
     """
-    points = matched.where(
-        F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("z_score").isNotNull()
-    ).join(inside.select("pincode").distinct(), "pincode", "left_semi")
-    styled = points.select(
+    styled = map_points(matched, inside).select(
         "pincode",
         normalize_name("district").alias("district"),
         "latitude",

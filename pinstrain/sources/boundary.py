@@ -62,7 +62,7 @@ def scan_boundary(boundaries: DataFrame, id_col: str = "boundary_id", doc_col: s
 def boundary_problems(boundaries: DataFrame, id_col: str = "boundary_id", doc_col: str = "geojson") -> DataFrame:
     """Documents without a usable geometry: boundary_id and the reason."""
     kind, polygons = _geometry(F.col(doc_col))
-    has_ring = F.exists(polygons, lambda p: F.exists(p, lambda r: F.size(r) >= 3))
+    has_ring = F.coalesce(F.exists(polygons, lambda p: F.exists(p, lambda r: F.size(r) >= 3)), F.lit(False))
     reason = (
         F.when(F.get_json_object(F.col(doc_col), "$.features[0]").isNull(), F.lit("no features"))
         .when(polygons.isNull(), F.concat(F.lit("unsupported geometry: "), F.coalesce(kind, F.lit("none"))))

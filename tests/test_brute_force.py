@@ -203,14 +203,14 @@ def _edges_of(doc: dict):
 
 
 def _inside(x, y, edges):
-    crossings = 0
-    for _, _, _, x1, y1, x2, y2 in edges:
+    crossings = Counter()
+    for polygon, _, _, x1, y1, x2, y2 in edges:
         c = (x2 - x1) * (y - y1) - (x - x1) * (y2 - y1)
         if c == 0 and min(x1, x2) <= x <= max(x1, x2) and min(y1, y2) <= y <= max(y1, y2):
             return False
         if (y1 > y) != (y2 > y) and c * (y2 - y1) > 0:
-            crossings += 1
-    return crossings % 2 == 1
+            crossings[polygon] += 1
+    return any(n % 2 for n in crossings.values())
 
 
 def test_boundaries_and_containment(spark, table_dir):
