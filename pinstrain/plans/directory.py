@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from pinstrain.functions.keys import join_key
 from pinstrain.functions.numbers import coerce_coord
 from pinstrain.operators import directory as ops
-from pinstrain.session import output_path
+from pinstrain.session import source_path
 from pinstrain.sources import files
 from pinstrain.sources.tables import read_post_offices
 
@@ -65,7 +65,7 @@ def save_geo_master(directory: DataFrame, path: str) -> tuple[int, int]:
 
 def build_geo_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole directory job: writes the geo master, replacing any earlier one, and reads it back."""
-    path = output_path(spark, "geo_master")
+    path = source_path(spark, tables_dir, "geo_master")
     save_geo_master(read_post_offices(spark, tables_dir), path)
     return spark.read.parquet(path)
 
@@ -90,7 +90,7 @@ def coerce_coords(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def directory_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per directory state: offices with missing, zero or usable coordinates; pincodes located."""
-    path = output_path(spark, "directory_quality")
+    path = source_path(spark, tables_dir, "directory_quality")
     files.write_table(directory_quality_of(read_post_offices(spark, tables_dir)), path)
     return spark.read.parquet(path)
 
@@ -119,7 +119,7 @@ def write_table_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from pinstrain.plans.reports import indexed, write_priority_report
 
-    path = output_path(spark, "geo_master_csv")
+    path = source_path(spark, tables_dir, "geo_master_csv")
     files.write_csv_table(compute_geo_master(spark, tables_dir), path)
-    write_priority_report(indexed(spark, tables_dir), output_path(spark, "priority_report_csv"))
-    return files.read_csv_table(spark, path, GEO_SCHEMA)
+    write_priority_report(indexed(spark, tables_dir), source_path(spark, tables_dir, "priority_report_csv"))
+    return files.read_csv_table(spark, path, GEO_SCHEMA, multi_line=True)  # names may hold line breaks

@@ -25,7 +25,7 @@ from pinstrain.functions.text import alias_nulls, is_missing
 from pinstrain.functions.text import normalize_name as name_of
 from pinstrain.operators import feeds as ops
 from pinstrain.plans.scoring import feed_rows
-from pinstrain.session import output_path
+from pinstrain.session import source_path
 from pinstrain.settings import FEED_COUNT_WEIGHTS
 from pinstrain.sources import files
 
@@ -105,7 +105,7 @@ def filter_valid_pincode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes every row scoring drops, with its reason, and returns them."""
-    path = output_path(spark, "quarantine")
+    path = source_path(spark, tables_dir, "quarantine")
     files.write_table(ops.quarantine_rows(feed_rows(spark, tables_dir)), path)
     return spark.read.parquet(path)
 
@@ -149,14 +149,14 @@ def cleaned_file_counts(rows: DataFrame) -> DataFrame:
 def clean_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole cleaning job: cleaned rows of all feeds, written per source file, returned whole."""
     cleaned = ops.clean_feed(feed_rows(spark, tables_dir))
-    write_cleaned_feeds(cleaned, output_path(spark, "clean_feed"))
+    write_cleaned_feeds(cleaned, source_path(spark, tables_dir, "clean_feed"))
     return cleaned
 
 
 def write_clean_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes cleaned rows per source file and reports the rows of each output."""
     rows = feed_rows(spark, tables_dir)
-    write_cleaned_feeds(ops.clean_feed(rows), output_path(spark, "clean_feed"))
+    write_cleaned_feeds(ops.clean_feed(rows), source_path(spark, tables_dir, "written_feed"))
     return cleaned_file_counts(rows)
 
 
@@ -184,7 +184,7 @@ def feed_quality_by_file_of(rows: DataFrame) -> DataFrame:
 
 def feed_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the per-file quality table and returns it."""
-    path = output_path(spark, "feed_quality")
+    path = source_path(spark, tables_dir, "feed_quality")
     files.write_table(feed_quality_by_file_of(feed_rows(spark, tables_dir)), path)
     return spark.read.parquet(path)
 

@@ -12,7 +12,7 @@ from pinstrain.operators import scoring as score_ops
 from pinstrain.operators.deliveries import merge_deliveries
 from pinstrain.operators.feeds import flagged_scored_rows
 from pinstrain.plans.scoring import feed_rows
-from pinstrain.session import output_path, path_exists
+from pinstrain.session import output_path, source_path, path_exists
 from pinstrain.sources import files
 
 log = logging.getLogger(__name__)
@@ -62,7 +62,7 @@ def standardize_against_baseline(spark: SparkSession, tables_dir: str) -> DataFr
     baseline = score_ops.recency_weighted_load(
         score_ops.loads_from_scored(flagged_scored_rows(ops.received_before(rows, ops.BASELINE_CUTOFF)))
     )
-    scaler_path = output_path(spark, "baseline_scaler")
+    scaler_path = source_path(spark, tables_dir, "baseline_scaler")
     files.write_table(ops.fit_scaler(baseline, ops.BASELINE_CUTOFF), scaler_path)
     scaler = spark.read.parquet(scaler_path)
     current = score_ops.recency_weighted_load(score_ops.loads_from_scored(flagged_scored_rows(rows)))

@@ -11,7 +11,7 @@ from pinstrain.operators import spatial
 from pinstrain.operators.reports import attach_geography
 from pinstrain.plans.directory import compute_geo_master
 from pinstrain.plans.reports import scores_and_geo
-from pinstrain.session import output_path
+from pinstrain.session import source_path
 from pinstrain.settings import MAP_BOUNDARY_ID
 from pinstrain.sources import files
 from pinstrain.sources.boundary import boundary_problems
@@ -28,7 +28,7 @@ class BoundaryError(ValueError):
 def scan_boundary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ring edges of every boundary document; documents without a usable geometry are written to a report."""
     docs = read_boundaries(spark, tables_dir)
-    path = output_path(spark, "boundary_problems")
+    path = source_path(spark, tables_dir, "boundary_problems")
     bad = files.write_table(boundary_problems(docs), path)
     if bad:
         log.warning("%d boundary documents have no usable geometry; listed in %s", bad, path)
@@ -51,17 +51,21 @@ def map_edges(spark: SparkSession, tables_dir: str, boundary_id: int = MAP_BOUND
     return edges_of(docs)
 
 
+def matched_and_inside(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All matched pincodes, and the pincodes inside the map boundary."""
+    scores, geo = scores_and_geo(spark, tables_dir)
+    return attach_geography(scores, geo), spatial.points_in_boundary(geo, map_edges(spark, tables_dir))
+
+
 def markers_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Map markers of the map boundary, styled and numbered in draw order (not written)."""
-    scores, geo = scores_and_geo(spark, tables_dir)
-    inside = spatial.points_in_boundary(geo, map_edges(spark, tables_dir))
-    return spatial.map_markers(attach_geography(scores, geo), inside)
+    return spatial.map_markers(*matched_and_inside(spark, tables_dir))
 
 
 def map_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole map job: writes the marker table in draw order and returns it."""
     markers = markers_of(spark, tables_dir)
-    path = output_path(spark, "map_markers")
+    path = source_path(spark, tables_dir, "map_markers")
     files.write_table(markers.orderBy("draw_seq"), path)
     return spark.read.parquet(path).orderBy("draw_seq")
 
@@ -73,4 +77,4 @@ def draw_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def heat_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Map points binned into half-degree cells with counts and signed z totals."""
-    return spatial.heat_grid(markers_of(spark, tables_dir))
+    return spatial.heat_grid(spatial.map_points(*matched_and_inside(spark, tables_dir)))

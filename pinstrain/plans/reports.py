@@ -8,7 +8,7 @@ from pinstrain.operators import reports as ops
 from pinstrain.operators.scoring import loads_from_scored
 from pinstrain.plans.directory import compute_geo_master
 from pinstrain.plans.scoring import compute_scores, scored
-from pinstrain.session import output_path
+from pinstrain.session import source_path
 from pinstrain.sources import files
 from pinstrain.sources.tables import read_post_offices
 
@@ -72,7 +72,7 @@ def priority_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The indexed table is written once and every report branches from it.
     """
-    base = output_path(spark, "reports")
+    base = source_path(spark, tables_dir, "reports")
     files.write_table(indexed(spark, tables_dir), f"{base}/indexed")
     table = ops.require_matches(spark.read.parquet(f"{base}/indexed"))
     write_priority_report(table, f"{base}/priority_report")

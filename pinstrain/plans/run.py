@@ -20,7 +20,7 @@ from pinstrain.plans.feeds import write_cleaned_feeds
 from pinstrain.plans.maps import map_edges
 from pinstrain.plans.reports import PRIORITY_SCHEMA, write_priority_report
 from pinstrain.plans.scoring import score_and_save
-from pinstrain.session import output_path
+from pinstrain.session import source_path
 from pinstrain.sources import files
 from pinstrain.sources.tables import read_feeds, read_post_offices
 
@@ -72,4 +72,4 @@ def run_gap_analysis(spark: SparkSession, tables_dir: str, out_dir: str) -> Data
 
 def gap_analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole analysis with outputs under the session's output folder."""
-    return run_gap_analysis(spark, tables_dir, output_path(spark, "gap_analysis"))
+    return run_gap_analysis(spark, tables_dir, source_path(spark, tables_dir, "gap_analysis"))

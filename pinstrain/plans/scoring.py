@@ -12,7 +12,7 @@ from pinstrain.functions.bands import severity_band as band_of
 from pinstrain.operators import feeds as feed_ops
 from pinstrain.operators import scoring as ops
 from pinstrain.operators.ranking import with_position
-from pinstrain.session import output_path
+from pinstrain.session import source_path
 from pinstrain.sources import files
 from pinstrain.sources.tables import read_feeds
 
@@ -99,7 +99,7 @@ def score_and_save(spark: SparkSession, rows: DataFrame, base: str) -> DataFrame
 
 def score_pincodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole scoring job: writes loads, ordered scores and figures; returns the scores read back."""
-    return score_and_save(spark, feed_rows(spark, tables_dir), output_path(spark, "scoring"))
+    return score_and_save(spark, feed_rows(spark, tables_dir), source_path(spark, tables_dir, "scoring"))
 
 
 def rank_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def service_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_scores_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the scores file in rank order and returns its records with their line number."""
-    path = output_path(spark, "scores_json")
+    path = source_path(spark, tables_dir, "scores_json")
     save_scores(compute_scores(spark, tables_dir), path)
     back = files.read_scores_json(spark, path, multi_line=False)
     return with_position(back, ops.ranked_order(), "line_no").select("line_no", "pincode", "EMA_i", "z_score")
@@ -132,8 +132,8 @@ def write_scores_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_scores_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores written as a JSON array and as JSON Lines, each read back, tagged by form."""
     scores = compute_scores(spark, tables_dir)
-    array_path = output_path(spark, "scores_array")
-    lines_path = output_path(spark, "scores_lines")
+    array_path = source_path(spark, tables_dir, "scores_array")
+    lines_path = source_path(spark, tables_dir, "scores_lines")
     files.write_scores_array(scores, array_path, ops.ranked_order(), pincode_as_number=True)
     files.write_scores_lines(scores, lines_path, ops.ranked_order())
     array = files.read_scores_json(spark, array_path, multi_line=True)

@@ -29,7 +29,7 @@ def approx_hot_pincodes(spark: SparkSession, tables_dir: str, share: float = HOT
     """Per feed, pincodes holding more than `share` of the feed's scored rows."""
     scored = feed_ops.flagged_scored_rows(feed_rows(spark, tables_dir))
     per_key = scored.groupBy("feed", "pincode").agg(F.sum("txn_count").alias("rows_estimate"))
-    totals = scored.groupBy("feed").agg(F.sum("txn_count").alias("_n"))
+    totals = per_key.groupBy("feed").agg(F.sum("rows_estimate").alias("_n"))
     joined = per_key.join(F.broadcast(totals), "feed")  # one row per feed
     hot = joined.where(F.col("rows_estimate") > F.col("_n") * share)
     return hot.select(

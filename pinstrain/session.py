@@ -8,6 +8,8 @@ temporary folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.pinstrain.outputDir"
@@ -29,6 +31,21 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
+def source_path(spark: SparkSession, source: str, *parts: str) -> str:
+    """A folder for one named output made from the data under `source`, so outputs of different inputs stay apart."""
+    return output_path(spark, *parts, hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16])
+
+
+def complete_outputs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in `path` whose writing was finished."""
+    if not path_exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [status.getPath().getName() for status in found]
+    return [name for name in names if path_exists(spark, f"{path}/{name}/_SUCCESS")]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when `path` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from pinstrain.operators import scoring as score_ops
 from pinstrain.operators.feeds import scored_rows, tag_feeds
-from pinstrain.session import path_exists, remove_own_folder
+from pinstrain.session import complete_outputs, remove_own_folder
 from pinstrain.sources import files
 
 log = logging.getLogger(__name__)
@@ -45,15 +45,10 @@ def feed_streams(spark: SparkSession, landing: dict[str, str], schemas: dict[str
 
 def latest_version(spark: SparkSession, output: str, before: int | None = None) -> DataFrame | None:
     """The highest complete version of a versioned table (below `before` if given), or None."""
-    if not path_exists(spark, output):
-        return None
-    versions = spark.read.parquet(output)
-    if before is not None:
-        versions = versions.where(F.col(VERSION_COLUMN) < before)
-    top = versions.agg(F.max(VERSION_COLUMN).alias("_v")).first()["_v"]
-    if top is None:
-        return None
-    return versions.where(F.col(VERSION_COLUMN) == top).drop(VERSION_COLUMN)
+    prefix = f"{VERSION_COLUMN}="
+    versions = [int(name.removeprefix(prefix)) for name in complete_outputs(spark, output) if name.startswith(prefix)]
+    versions = [v for v in versions if before is None or v < before]
+    return spark.read.parquet(f"{output}/{prefix}{max(versions)}") if versions else None
 
 
 class _OwnVersions:
