@@ -44,10 +44,11 @@ def title_case(c: Column | str) -> Column:
     Letters after any non-letter start a new word, so 'NORTH-WEST' gives
     'North-West' and inner spacing is kept.
     """
-    # Lower-case everything, put a marked space after every non-letter so
-    # initcap starts a word there, then drop the marks again.
-    marked = F.regexp_replace(F.lower(_col(c)), r"([^\p{L}])", "$1" + _WORD_MARK)
-    return F.replace(F.initcap(marked), F.lit(_WORD_MARK), F.lit(""))
+    # Put a marked space after every non-letter so initcap, which lower-cases
+    # the rest, starts a word there; then drop the marks again. Lower case of
+    # U+0130 is an i with a combining dot, which is put together again.
+    marked = F.regexp_replace(_col(c), r"([^\p{L}])", "$1" + _WORD_MARK)
+    return F.replace(F.replace(F.initcap(marked), F.lit(_WORD_MARK), F.lit("")), F.lit("I\u0307"), F.lit("\u0130"))
 
 
 def normalize_name(c: Column | str) -> Column:

@@ -80,7 +80,7 @@ def scored_rows(rows: DataFrame) -> DataFrame:
 
 
 def flagged_scored_rows(rows: DataFrame) -> DataFrame:
-    """Every row with its keys; rows scoring cannot use carry score 0 and txn_count 0.
+    """Every row with its keys; rows scoring cannot use carry null keys, score 0 and txn_count 0.
 
     Same columns as `scored_rows`. Aggregating these and dropping groups with
     no counted row gives the same totals without a row filter: Catalyst
@@ -91,8 +91,8 @@ def flagged_scored_rows(rows: DataFrame) -> DataFrame:
     usable = F.col("pincode_valid") & F.col("Month").isNotNull()
     return keyed.select(
         "feed",
-        F.col("pincode_clean").alias("pincode"),
-        "Month",
+        F.when(usable, F.col("pincode_clean")).alias("pincode"),
+        F.when(usable, F.col("Month")).alias("Month"),
         F.when(usable, row_score()).otherwise(F.lit(0.0)).alias("score"),
         usable.cast("long").alias("txn_count"),
     )

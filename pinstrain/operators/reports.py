@@ -85,9 +85,9 @@ def filter_high_impact(matched: DataFrame, severities: list[str] = HIGH_IMPACT_S
 
 
 def severity_distribution(matched: DataFrame) -> DataFrame:
-    """Matched pincodes per band that has any, with the band's order."""
+    """Matched pincodes per band that has any, in band order."""
     counts = with_severity(matched).groupBy("severity").agg(F.count(F.lit(1)).alias("pincodes"))
-    return counts.select("severity", band_order("severity").alias("band_order"), "pincodes")
+    return counts.select("severity", band_order("severity").alias("band_order"), "pincodes").orderBy("band_order")
 
 
 def state_impact_counts(matched: DataFrame) -> DataFrame:
