@@ -122,11 +122,10 @@ def service_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_scores_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes the scores file in rank order and returns its records with their line number."""
+    """Writes the scores file in rank order and returns its records with the line number they have in it."""
     path = source_path(spark, tables_dir, "scores_json")
     save_scores(compute_scores(spark, tables_dir), path)
-    back = files.read_scores_json(spark, path, multi_line=False)
-    return with_position(back, ops.ranked_order(), "line_no").select("line_no", "pincode", "EMA_i", "z_score")
+    return files.read_scores_lines(spark, path, source_path(spark, tables_dir, "scores_json_lines"))
 
 
 def scan_scores_json(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -111,7 +111,7 @@ def write_scores_array(scores: DataFrame, path: str, order: list[Column], pincod
             F.when(F.col("_pos") == last, F.lit("\n]")).otherwise(F.lit(",")),
         ).alias("value"),
     )
-    lines.orderBy("_pos").coalesce(1).select("value").write.mode("overwrite").text(path)
+    lines.repartition(1).sortWithinPartitions("_pos").select("value").write.mode("overwrite").text(path)
     return scores.sparkSession.read.schema(SCORES_SCHEMA).option("multiLine", "true").json(path).count()
 
 
@@ -120,3 +120,39 @@ def read_scores_json(spark: SparkSession, path: str, multi_line: bool) -> DataFr
     raw = spark.read.schema(SCORES_SCHEMA).option("multiLine", str(multi_line).lower()).json(path)
     pincode = strip_text(F.substring_index(strip_text("pincode"), ".", 1))
     return raw.select(pincode.alias("pincode"), "EMA_i", "z_score")
+
+
+def read_text_lines(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """Lines of the text files under `root`: file_path, block (where the file's split starts), seq, line (bytes).
+
+    seq grows along a block. It depends on how the scan is split, so store
+    the result before numbering it with `number_lines`.
+    """
+    text = spark.read.options(lineSep="\n", recursiveFileLookup="true", pathGlobFilter=pattern).text(root)
+    return text.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("seq"),
+        F.col("value").cast("binary").alias("line"),
+    )
+
+
+def number_lines(stored: DataFrame, across_files: bool = False) -> DataFrame:
+    """Stored lines of `read_text_lines` with line_no, from 1 in each file, or through all files in name order.
+
+    Only one row per block is sorted to find where its numbers start.
+    """
+    blocks = stored.groupBy("file_path", "block").agg(F.min("seq").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    order = Window.orderBy("file_path", "block") if across_files else Window.partitionBy("file_path").orderBy("block")
+    before = F.coalesce(F.sum("_lines").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = blocks.select("file_path", "block", (before + 1 - F.col("_first")).alias("_shift"))
+    return stored.join(starts, ["file_path", "block"]).select(
+        "file_path", (F.col("seq") + F.col("_shift")).alias("line_no"), "line"
+    )
+
+
+def read_scores_lines(spark: SparkSession, path: str, store: str) -> DataFrame:
+    """Scores from JSON Lines with line_no, their position in the written order; `store` takes the numbered lines."""
+    read_text_lines(spark, path, "*.json").write.mode("overwrite").parquet(store)
+    record = F.from_json(F.col("line").cast("string"), SCORES_SCHEMA)
+    return number_lines(spark.read.parquet(store), across_files=True).select("line_no", record.alias("r")).select("line_no", "r.*")

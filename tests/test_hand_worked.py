@@ -59,7 +59,7 @@ def tables(spark):
             lines.append((path, i, line.encode("latin-1")))
     raw = spark.createDataFrame(lines, "file_path string, line_no bigint, line binary")
     decoded = raw_csv.decoded_lines(raw)
-    rows = as_feed_rows(union_of(decoded, raw_csv.audit(decoded))).cache()
+    rows = as_feed_rows(union_of(decoded)).cache()
     directory = directory_records(decoded).cache()
     geo = build_geo_master(directory, order_cols=("file_path", "line_no")).cache()
     scores = scoring.score_scored_rows(feed_ops.scored_rows(rows)).cache()
