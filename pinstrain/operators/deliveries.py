@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pinstrain.operators.feeds import flagged_scored_rows
 from pinstrain.settings import COUNT_COLUMNS
 
 STORE_KEY = ["feed", "source_file", "row_no"]
@@ -25,3 +26,16 @@ def merge_deliveries(store: DataFrame | None, deliveries: DataFrame) -> DataFram
     both = incoming if store is None else store.select(*STORE_COLUMNS).unionByName(incoming)
     latest = both.groupBy(*STORE_KEY).agg(F.max(F.struct("received_at", *STORE_VALUES)).alias("_row"))
     return latest.select(*STORE_KEY, "_row.*").select(*STORE_COLUMNS)
+
+
+def latest_scored_rows(deliveries: DataFrame) -> DataFrame:
+    """Scored rows (see `flagged_scored_rows`) of each file line's latest delivery.
+
+    The same rows as scoring the merged store, but keys and scores are
+    computed first, so only they are shuffled and no raw text is.
+    """
+    scored = flagged_scored_rows(deliveries, keep=("source_file", "row_no", "received_at"))
+    latest = scored.groupBy(*STORE_KEY).agg(
+        F.max(F.struct("received_at", "pincode", "Month", "score", "txn_count")).alias("_row")
+    )
+    return latest.select("feed", "_row.pincode", "_row.Month", "_row.score", "_row.txn_count")

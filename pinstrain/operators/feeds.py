@@ -56,12 +56,14 @@ def weighted_row_score(rows: DataFrame) -> DataFrame:
 
 
 def with_row_keys(rows: DataFrame) -> DataFrame:
-    """Adds the cleaned pincode, its validity and the month label to tagged rows."""
-    return (
-        rows.withColumn("pincode_clean", clean_pincode("pincode"))
-        .withColumn("pincode_valid", is_valid_pincode("pincode_clean"))
-        .withColumn("Month", month_label(parse_dayfirst_date("date")))
+    """Adds the cleaned pincode, its validity and the month label to tagged rows.
+
+    Rows that already carry a Month, as cleaned ones do, keep their label.
+    """
+    keyed = rows.withColumn("pincode_clean", clean_pincode("pincode")).withColumn(
+        "pincode_valid", is_valid_pincode("pincode_clean")
     )
+    return keyed if "Month" in rows.columns else keyed.withColumn("Month", month_label(parse_dayfirst_date("date")))
 
 
 def scored_rows(rows: DataFrame) -> DataFrame:
@@ -79,10 +81,10 @@ def scored_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def flagged_scored_rows(rows: DataFrame) -> DataFrame:
+def flagged_scored_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every row with its keys; rows scoring cannot use carry null keys, score 0 and txn_count 0.
 
-    Same columns as `scored_rows`. Aggregating these and dropping groups with
+    Same columns as `scored_rows`, and those named in `keep`. Aggregating these and dropping groups with
     no counted row gives the same totals without a row filter: Catalyst
     would push such a filter below the key projection and parse every date
     and pincode twice.
@@ -95,6 +97,7 @@ def flagged_scored_rows(rows: DataFrame) -> DataFrame:
         F.when(usable, F.col("Month")).alias("Month"),
         F.when(usable, row_score()).otherwise(F.lit(0.0)).alias("score"),
         usable.cast("long").alias("txn_count"),
+        *keep,
     )
 
 

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from pinstrain.functions.bands import severity_band
 from pinstrain.functions.dates import utc_instant
 from pinstrain.operators import scoring as ops
-from pinstrain.operators.feeds import row_score, with_row_keys
+from pinstrain.operators.feeds import flagged_scored_rows, row_score, with_row_keys
 from pinstrain.settings import ZERO_SD_RELATIVE
 
 WEEK_SECONDS = 7 * 86400
+MEASURES = [column for pair in ops.FEED_SCORE_COLUMNS.values() for column in pair]
 FIRST_CUTOFF = datetime(2025, 1, 8, tzinfo=timezone.utc)
 LAST_CUTOFF = datetime(2026, 3, 4, tzinfo=timezone.utc)
 BASELINE_CUTOFF = datetime(2025, 10, 1, tzinfo=timezone.utc)
@@ -36,13 +37,32 @@ def weekly_cutoffs(first: datetime = FIRST_CUTOFF, last: datetime = LAST_CUTOFF)
     return out
 
 
-def received_before(rows: DataFrame, cutoff: datetime) -> DataFrame:
-    """Rows received strictly before `cutoff` (a plain column predicate that reaches the scan)."""
-    return rows.where(F.col("received_at") < utc_instant(cutoff))
+def sums_around(rows: DataFrame, cutoff: datetime) -> DataFrame:
+    """Per-feed score sums and row counts per pincode, month and `early` (received strictly before `cutoff`).
 
+    Bounded by the pincode domain; the loads before the cut-off and over all
+    rows both follow from it, so the feeds are read once.
+    """
+    flagged = rows.withColumn("early", F.coalesce(F.col("received_at") < utc_instant(cutoff), F.lit(False)))
+    return ops.combine_feeds_by(flagged_scored_rows(flagged, keep=("early",)), ("pincode", "Month", "early"))
 
-def scores_as_of_week(rows: DataFrame, first: datetime = FIRST_CUTOFF, last: datetime = LAST_CUTOFF) -> DataFrame:
-    """as_of, pincode, EMA_i, z_score: scores over rows received before each weekly cut-off."""
+
+def _loads(combined: DataFrame) -> DataFrame:
+    return ops.recency_weighted_load(ops.month_weight(ops.damped_load(ops.total_row_count(combined))))
+
+
+def early_loads(sums: DataFrame) -> DataFrame:
+    """pincode and EMA_i over the rows before the cut-off of `sums_around`."""
+    return _loads(sums.where("early"))
+
+
+def all_loads(sums: DataFrame) -> DataFrame:
+    """pincode and EMA_i over all rows of `sums_around`."""
+    return _loads(sums.groupBy("pincode", "Month").agg(*[F.sum(m).alias(m) for m in MEASURES]))
+
+
+def weekly_loads(rows: DataFrame, first: datetime = FIRST_CUTOFF, last: datetime = LAST_CUTOFF) -> DataFrame:
+    """as_of, pincode, EMA_i: loads over rows received before each weekly cut-off."""
     n_cutoffs = len(weekly_cutoffs(first, last))
     start = int(first.timestamp())
     secs = F.unix_seconds("received_at")
@@ -60,19 +80,23 @@ def scores_as_of_week(rows: DataFrame, first: datetime = FIRST_CUTOFF, last: dat
         ok.cast("long").alias("txn_count"), week.alias("week"),
     )
     increments = ops.combine_feeds_by(usable, ("pincode", "Month", "week"))
-    measures = ["Et", "Bt", "Dt", "Count_E", "Count_B", "Count_D"]
     by_key = Window.partitionBy("pincode", "Month").orderBy("week")
     running = increments.select(
         "pincode", "Month", "week",
-        *[F.sum(m).over(by_key.rowsBetween(Window.unboundedPreceding, 0)).alias(m) for m in measures],
+        *[F.sum(m).over(by_key.rowsBetween(Window.unboundedPreceding, 0)).alias(m) for m in MEASURES],
         F.coalesce(F.lead("week").over(by_key), F.lit(n_cutoffs)).alias("_next"),
     )
     spread = running.withColumn("week", F.explode(F.sequence("week", F.col("_next") - 1))).drop("_next")
     weighted = ops.month_weight(ops.damped_load(ops.total_row_count(spread)))
     ema = ops.recency_weighted_load(weighted, ("week", "pincode"))
-    scored = ops.zscore(ema, by=("week",))
     as_of = F.timestamp_seconds(F.lit(start) + F.col("week") * F.lit(WEEK_SECONDS))
-    return scored.select(as_of.alias("as_of"), "pincode", "EMA_i", "z_score")
+    return ema.select(as_of.alias("as_of"), "pincode", "EMA_i")
+
+
+def scores_as_of_week(rows: DataFrame, first: datetime = FIRST_CUTOFF, last: datetime = LAST_CUTOFF) -> DataFrame:
+    """as_of, pincode, EMA_i, z_score: scores over rows received before each weekly cut-off."""
+    scored = ops.zscore(weekly_loads(rows, first, last), by=("as_of",))
+    return scored.select("as_of", "pincode", "EMA_i", "z_score")
 
 
 def standardize_against(current: DataFrame, scaler: DataFrame) -> DataFrame:
@@ -103,17 +127,17 @@ def severity_transitions(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def district_weekly_trend(weekly_scores: DataFrame, geo: DataFrame) -> DataFrame:
+def district_weekly_trend(weekly: DataFrame, geo: DataFrame) -> DataFrame:
     """Summed EMA_i of matched pincodes per (District, State) at each cut-off, with the weekly change.
 
-    `weekly_scores` comes from `scores_as_of_week`; `geo` is the geo master.
+    `weekly` comes from `weekly_loads`; `geo` is the geo master.
     The lag window is partitioned by district and state, so each window
     holds one row per cut-off at most.
     """
     named = geo.where(F.col("district").isNotNull() & F.col("statename").isNotNull()).select(
         "pincode", F.col("district").alias("District"), F.col("statename").alias("State")
     )
-    per_week = weekly_scores.join(named, "pincode").groupBy("District", "State", "as_of").agg(
+    per_week = weekly.join(named, "pincode").groupBy("District", "State", "as_of").agg(
         F.sum("EMA_i").alias("Cumulative_EMA_Gap"), F.count(F.lit(1)).alias("pincodes")
     )
     by_district = Window.partitionBy("District", "State").orderBy("as_of")

@@ -23,11 +23,13 @@ from pinstrain.functions.text import canonical_district as district_of
 from pinstrain.functions.text import canonical_state as state_of
 from pinstrain.functions.text import alias_nulls, is_missing
 from pinstrain.functions.text import normalize_name as name_of
+from pinstrain.operators import aliases
 from pinstrain.operators import feeds as ops
 from pinstrain.plans.scoring import feed_rows
 from pinstrain.session import source_path
 from pinstrain.settings import FEED_COUNT_WEIGHTS
 from pinstrain.sources import files
+from pinstrain.sources.tables import read_post_offices
 
 log = logging.getLogger(__name__)
 
@@ -222,3 +224,8 @@ def feed_month_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_distinct("_pincode").alias("pincodes"),
     )
     return volume.where(F.col("rows") > 0)
+
+
+def suggest_name_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed state and district names the directory does not know, each with its closest directory name."""
+    return aliases.suggest_name_aliases(feed_rows(spark, tables_dir), read_post_offices(spark, tables_dir))

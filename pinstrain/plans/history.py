@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pinstrain.operators import history as ops
 from pinstrain.operators import scoring as score_ops
-from pinstrain.operators.deliveries import merge_deliveries
+from pinstrain.operators.deliveries import latest_scored_rows, merge_deliveries
 from pinstrain.operators.feeds import flagged_scored_rows
 from pinstrain.plans.scoring import feed_rows
 from pinstrain.session import output_path, source_path, path_exists
@@ -39,8 +39,7 @@ def upsert_feed_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_pincodes_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores over the store, so each (feed, source_file, row_no) counts once."""
-    store = merge_deliveries(None, feed_rows(spark, tables_dir))
-    return score_ops.score_scored_rows(flagged_scored_rows(store))
+    return score_ops.score_scored_rows(latest_scored_rows(feed_rows(spark, tables_dir)))
 
 
 def scores_as_of_week(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,28 +49,27 @@ def scores_as_of_week(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def severity_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each pincode's band before the baseline cut-off and over all rows, and whether it changed."""
-    rows = feed_rows(spark, tables_dir)
-    before = score_ops.score_scored_rows(flagged_scored_rows(ops.received_before(rows, ops.BASELINE_CUTOFF)))
-    after = score_ops.score_scored_rows(flagged_scored_rows(rows))
-    return ops.severity_transitions(before, after)
+    sums = ops.sums_around(feed_rows(spark, tables_dir), ops.BASELINE_CUTOFF).checkpoint()
+    return ops.severity_transitions(score_ops.zscore(ops.early_loads(sums)), score_ops.zscore(ops.all_loads(sums)))
 
 
 def standardize_against_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fits the scaler on rows received before the baseline cut-off, stores it, scores current loads."""
-    rows = feed_rows(spark, tables_dir)
-    baseline = score_ops.recency_weighted_load(
-        score_ops.loads_from_scored(flagged_scored_rows(ops.received_before(rows, ops.BASELINE_CUTOFF)))
-    )
+    sums = ops.sums_around(feed_rows(spark, tables_dir), ops.BASELINE_CUTOFF).checkpoint()
     scaler_path = source_path(spark, tables_dir, "baseline_scaler")
-    files.write_table(ops.fit_scaler(baseline, ops.BASELINE_CUTOFF), scaler_path)
-    scaler = spark.read.parquet(scaler_path)
-    current = score_ops.recency_weighted_load(score_ops.loads_from_scored(flagged_scored_rows(rows)))
-    return ops.standardize_against(current, scaler)
+    files.write_table(ops.fit_scaler(ops.early_loads(sums), ops.BASELINE_CUTOFF), scaler_path)
+    return ops.standardize_against(ops.all_loads(sums), spark.read.parquet(scaler_path))
+
+
+def standardize_with_stored_scaler(spark: SparkSession, tables_dir: str, scaler_path: str) -> DataFrame:
+    """Current loads scored with a scaler that an earlier run stored at `scaler_path`, without fitting it again."""
+    current = score_ops.recency_weighted_load(score_ops.loads_from_scored(flagged_scored_rows(feed_rows(spark, tables_dir))))
+    return ops.standardize_against(current, spark.read.parquet(scaler_path))
 
 
 def district_weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How summed strain per district and state developed from one weekly cut-off to the next."""
     from pinstrain.plans.directory import compute_geo_master
 
-    weekly = ops.scores_as_of_week(feed_rows(spark, tables_dir))
+    weekly = ops.weekly_loads(feed_rows(spark, tables_dir))
     return ops.district_weekly_trend(weekly, compute_geo_master(spark, tables_dir))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from pinstrain.functions.dates import parse_dayfirst_date, utc_date
 from pinstrain.operators import scoring as score_ops
 from pinstrain.operators.feeds import scored_rows, tag_feeds
 from pinstrain.session import complete_outputs, remove_own_folder
@@ -79,21 +80,9 @@ def _merge_version(spark: SparkSession, updates: DataFrame, output: str, batch_i
     return spark.read.parquet(f"{output}/{VERSION_COLUMN}={batch_id}")
 
 
-def start_monthly_totals(
-    spark: SparkSession,
-    landing: dict[str, str],
-    schemas: dict[str, StructType],
-    checkpoint: str,
-    output: str,
-    files_per_batch: int = 4,
-) -> StreamingQuery:
-    """Starts the monthly-totals stream over everything landed so far (availableNow).
-
-    The versioned output holds feed, pincode, Month, score and txn_count.
-    """
-    rows = scored_rows(feed_streams(spark, landing, schemas, files_per_batch))
-    totals = score_ops.monthly_totals(rows)
-    keys = ["feed", "pincode", "Month"]
+def _start_table(groups: DataFrame, keys: list[str], checkpoint: str, output: str) -> StreamingQuery:
+    """Keeps the versioned table of a streaming aggregate current over everything landed so far (availableNow)."""
+    spark = groups.sparkSession
     versions = _OwnVersions(spark, output)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -101,7 +90,7 @@ def start_monthly_totals(
         versions.landed(batch_id)
 
     return (
-        totals.writeStream.outputMode("update")
+        groups.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(sink)
         .trigger(availableNow=True)
@@ -109,6 +98,48 @@ def start_monthly_totals(
     )
 
 
+def start_monthly_totals(
+    spark: SparkSession,
+    landing: dict[str, str],
+    schemas: dict[str, StructType],
+    checkpoint: str,
+    output: str,
+    files_per_batch: int = 4,
+) -> StreamingQuery:
+    """Starts the monthly-totals stream; its table holds feed, pincode, Month, score and txn_count."""
+    totals = score_ops.monthly_totals(scored_rows(feed_streams(spark, landing, schemas, files_per_batch)))
+    return _start_table(totals, ["feed", "pincode", "Month"], checkpoint, output)
+
+
+def delivery_lag(rows: DataFrame) -> DataFrame:
+    """Per feed and delivery week: rows, rows folded into months already reported, days such months stay open.
+
+    Delivery weeks begin on Wednesdays. A month is reported once the first
+    delivery week that begins on or after its end is over.
+    """
+    day = F.unix_date(utc_date("received_at"))
+    week = F.date_from_unix_date((F.floor((day + 1) / 7) * 7 - 1).cast("int"))  # day -1 was a Wednesday
+    month_end = F.add_months(F.trunc(parse_dayfirst_date("date"), "month"), 1)
+    aged = rows.select("feed", week.alias("delivery_week"), F.datediff(week, month_end).alias("_days"))
+    folded = F.when(F.col("_days") >= 7, F.col("_days"))
+    return aged.groupBy("feed", "delivery_week").agg(
+        F.count(F.lit(1)).alias("rows"), F.count(folded).alias("folded_rows"), F.max(folded).alias("retention_days")
+    )
+
+
+def start_delivery_lag(
+    spark: SparkSession,
+    landing: dict[str, str],
+    schemas: dict[str, StructType],
+    checkpoint: str,
+    output: str,
+    files_per_batch: int = 4,
+) -> StreamingQuery:
+    """Starts the stream that keeps `delivery_lag` current; late rows of any age count."""
+    lag = delivery_lag(feed_streams(spark, landing, schemas, files_per_batch))
+    return _start_table(lag, ["feed", "delivery_week"], checkpoint, output)
+
+
 def start_scores(
     spark: SparkSession,
     landing: dict[str, str],

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from pinstrain.functions.dates import utc_instant
 from pinstrain.operators import history
 from pinstrain.operators.deliveries import STORE_COLUMNS, merge_deliveries
 from pinstrain.operators.directory import MissingColumnError, build_geo_master, conform_columns, merge_geo_master
@@ -91,7 +92,7 @@ def test_scores_as_of_week_matches_cut_rows(spark, sf001):
     rows = scoring.feed_rows(spark, sf001)
     cutoff = history.weekly_cutoffs()[30]
     weekly = history.scores_as_of_week(rows).where(F.col("as_of") == history.utc_instant(cutoff))
-    direct = scoring.ops.score_scored_rows(scoring.feed_ops.scored_rows(history.received_before(rows, cutoff)))
+    direct = scoring.ops.score_scored_rows(scoring.feed_ops.scored_rows(rows.where(F.col("received_at") < utc_instant(cutoff))))
     a = sorted((r.pincode, round(r.EMA_i, 6), round(r.z_score, 6)) for r in weekly.select("pincode", "EMA_i", "z_score").collect())
     b = sorted((r.pincode, round(r.EMA_i, 6), round(r.z_score, 6)) for r in direct.collect())
     assert a == b and a
