@@ -21,7 +21,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pinstrain.sources.tables import read_table
@@ -46,45 +46,66 @@ PUBLIC_WORDS = "version|licen[cs]e|apache|gnu|isbn|issn|rfc|iso|utf|http|page|ch
 #: Beginnings that issuers give to their keys.
 KEY_STARTS = "AKIA|ASIA|gh[pousr]_|sk[-_]|pk[-_]|xox[abps]-|AIza|eyJ"
 
-_FOUND = "array<struct<start:int,end:int,value:string,before:string>>"
+RULED = ("email", "ip", "card", "phone")
+_MATCHES = "array<struct<kind:string,gap:int,before:string,value:string>>"
 
 
-def find_matches(text: Column, pattern: str) -> Column:
-    """All leftmost matches of a pattern with their places and the text just before them."""
+def find_matches(kind: str, text: Column, pattern: str) -> Column:
+    """All leftmost matches of a pattern, each with the length and the end of the text since the last match."""
     pairs = F.zip_with(
-        F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda gap, value: F.struct(gap.alias("gap"), value.alias("value"))
+        F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+        lambda gap, value: F.struct(
+            F.lit(kind).alias("kind"), F.length(gap).alias("gap"), F.right(gap, F.lit(CONTEXT_CHARS)).alias("before"), value.alias("value")
+        ),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_FOUND).alias("spans"))
+    return F.filter(pairs, lambda p: p["value"].isNotNull())
 
-    def add(done: Column, pair: Column) -> Column:
-        begin = done["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["value"])
-        span = F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value"), F.right(pair["gap"], F.lit(CONTEXT_CHARS)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    return F.aggregate(F.filter(pairs, lambda p: p["value"].isNotNull()), start, add, lambda done: done["spans"])
+def all_matches(text: Column) -> Column:
+    """Matches of all patterns; a text without a character that a pattern needs is not searched for it."""
+    digit = text.rlike("[0-9]")
+    searches = [
+        ("email", EMAIL, text.contains("@")), ("ip", IP, digit), ("card", CARD, digit), ("phone", PHONE, text.contains("+")),
+        ("secret", SECRET, digit), ("number", NUMBER, digit),
+    ]
+    return F.concat(*(F.when(may, find_matches(kind, text, p)).otherwise(F.array()).cast(_MATCHES) for kind, p, may in searches))
 
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]+", "")
 
 
-def ruled_spans(text: Column) -> dict[str, Column]:
-    """The spans that fixed rules find, by kind."""
-    none = F.array().cast(_FOUND)
-    digit = text.rlike("[0-9]")
-    within = lambda value, least, most: F.length(_digits(value)).between(least, most)
-    return {
-        "email": F.when(text.contains("@"), find_matches(text, EMAIL)).otherwise(none),
-        "ip": F.filter(F.when(digit, find_matches(text, IP)).otherwise(none), lambda s: s["value"].rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$")),
-        "card": F.filter(F.when(digit, find_matches(text, CARD)).otherwise(none), lambda s: within(s["value"], 16, 19) & F.call_function("luhn_check", _digits(s["value"]))),
-        "phone": F.filter(F.when(text.contains("+"), find_matches(text, PHONE)).otherwise(none), lambda s: within(s["value"], 8, 15)),
-    }
-
-
-def _candidate(kind: str, span: Column) -> Column:
-    """A candidate with the votes of the labellers (1, 0 or null for no opinion) and its features."""
-    value, before = span["value"], F.lower(span["before"])
+def keeps_rule() -> Column:
+    """True for matches that are personal data by a fixed rule; null for kinds without one."""
+    kind, value, digits = F.col("kind"), F.col("value"), _digits(F.col("value"))
+    return (
+        F.when(kind == "email", True)
+        .when(kind == "ip", value.rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$"))
+        .when(kind == "card", F.length(digits).between(16, 19) & F.call_function("luhn_check", digits))
+        .when(kind == "phone", F.length(digits).between(8, 15))
+    )
+
+
+def place_matches(found: DataFrame) -> DataFrame:
+    """Turns the matches of every row (_row, _matches) into spans: those that keep a rule, and candidates clear of them.
+
+    Places are running sums over a text's matches, and the nearest ruled spans on both sides tell whether a
+    candidate is clear, so the work grows evenly with the length of a text.
+    """
+    matches = found.select("_row", F.posexplode("_matches").alias("place", "m")).select("_row", "place", "m.*")
+    length, before = F.length("value"), Window.unboundedPreceding
+    read = F.sum(F.col("gap") + length).over(Window.partitionBy("_row", "kind").orderBy("place").rowsBetween(before, 0))
+    spans = matches.withColumn("end", read).withColumns({"start": F.col("end") - length, "ruled": keeps_rule()}).where("ruled IS NULL OR ruled")
+    row = Window.partitionBy("_row")
+    left = F.max(F.when(F.col("ruled"), F.col("end"))).over(row.orderBy("start").rangeBetween(before, 0))
+    right = F.min(F.when(F.col("ruled"), F.col("start"))).over(row.orderBy(F.col("start").desc()).rangeBetween(before, -1))
+    clear = F.coalesce(F.col("left") <= F.col("start"), F.lit(True)) & F.coalesce(F.col("right") >= F.col("end"), F.lit(True))
+    return spans.withColumns({"left": left, "right": right}).where(F.col("ruled") | clear)
+
+
+def _votes_and_features(kind: str) -> Column:
+    """The votes of the labellers on a candidate (1, 0 or null for no opinion) and its features."""
+    value, before = F.col("value"), F.lower("before")
     cue = before.rlike(rf"(?:{CUES[kind]})[^a-z0-9]{{0,4}}(?:(?:is|no|nr|number)[^a-z0-9]{{1,3}})?$")
     public = before.rlike(rf"(?:{PUBLIC_WORDS})[^a-z]{{0,12}}$")
     digits = F.length(_digits(value))
@@ -99,10 +120,7 @@ def _candidate(kind: str, span: Column) -> Column:
     bucket = F.least(F.floor(F.length(value) / 8), F.lit(4)).cast("string")
     share = F.floor(4 * digits / (F.length(value) + 1)).cast("string")
     features = F.array(bucket, share, value.rlike("[A-Z]").cast("string"), cue.cast("string"), before.rlike(r"[=:]\s*[\"']?$").cast("string"))
-    return F.struct(
-        F.lit(kind).alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
-        F.array(form, gazetteer, F.when(cue, 1).when(public, 0)).alias("votes"), features.alias("features"),
-    )
+    return F.struct(F.array(form, gazetteer, F.when(cue, 1).when(public, 0)).alias("votes"), features.alias("features"))
 
 
 def estimate_labels(groups: list[Row], turns: int = 50) -> list[float]:
@@ -147,26 +165,24 @@ def train_classifier(groups: list[Row], chances: list[float]) -> set[tuple[str,
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Replaces the column text of `docs` by `ruled` and `learnt`, arrays of (kind, start, end) in reading order by kind."""
-    text = F.coalesce("text", F.lit(""))
-    named = lambda kind, spans: F.transform(spans, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    ruled = F.concat(*(named(kind, spans) for kind, spans in ruled_spans(text).items()))
-    maybe = F.concat(*(F.transform(find_matches(text, p), lambda s: _candidate(kind, s)) for kind, p in (("secret", SECRET), ("number", NUMBER))))
-    other = (F.col(f"`{c}`") for c in docs.columns if c not in ("text", "ruled", "learnt"))
-    found = docs.select(*other, ruled.alias("ruled"), F.when(text.rlike("[0-9]"), maybe).alias("_maybe")).checkpoint()
-    free = F.filter("_maybe", lambda m: ~F.exists("ruled", lambda r: (r["start"] < m["end"]) & (m["start"] < r["end"])))
-    counted = found.select(F.explode(free).alias("m")).groupBy("m.kind", "m.votes", "m.features").count().collect()
+    other = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "ruled", "learnt")]
+    found = docs.select(
+        F.monotonically_increasing_id().alias("_row"), F.struct(*other).alias("_given"), all_matches(F.coalesce("text", F.lit(""))).alias("_matches")
+    ).checkpoint()
+    judged = F.when(F.col("kind") == "secret", _votes_and_features("secret")).when(F.col("kind") == "number", _votes_and_features("number"))
+    spans = place_matches(found).select("_row", "kind", "start", "end", judged.alias("m")).checkpoint()
+    counted = spans.where("m IS NOT NULL").groupBy("kind", "m.votes", "m.features").count().collect()
     accepted = []
     for kind in CUES:
         if groups := sorted((g for g in counted if g.kind == kind), key=str):
-            accepted += [(kind, *f) for f in sorted(train_classifier(groups, estimate_labels(groups)))]
-    if accepted:
-        key = lambda m: F.concat_ws(" ", m["kind"], m["features"])
-        chosen = lambda m: key(m).isin([" ".join(a) for a in accepted])
-        learnt = F.transform(F.filter(free, chosen), lambda m: F.struct(m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
-    else:
-        learnt = F.lit(None)
-    spans = "array<struct<kind:string,start:int,end:int>>"
-    return found.withColumn("learnt", F.coalesce(learnt.cast(spans), F.array().cast(spans))).drop("_maybe")
+            accepted += [" ".join((kind, *f)) for f in sorted(train_classifier(groups, estimate_labels(groups)))]
+    ruled = F.col("m").isNull()
+    chosen = spans.where(ruled | F.concat_ws(" ", "kind", "m.features").isin(accepted))
+    order = F.array_position(F.array(*map(F.lit, (*RULED, *CUES))), F.col("kind"))
+    span = F.struct(order.alias("order"), F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"), "kind")
+    listed = lambda which: F.transform(F.sort_array(F.collect_list(F.when(which, span))), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    by_row = chosen.groupBy("_row").agg(listed(ruled).alias("ruled"), listed(~ruled).alias("learnt"))
+    return found.drop("_matches").join(by_row, "_row", "left").select("_given.*", *(F.coalesce(c, F.array()).alias(c) for c in ("ruled", "learnt")))
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,6 +190,6 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = find_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select(
-        "doc_id", *(F.size(F.filter("ruled", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        "doc_id", *(F.size(F.filter("ruled", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in RULED),
         F.sha2(listed("ruled").cast("binary"), 256).alias("base_sha256"), listed(F.concat("ruled", "learnt")).alias("spans"),
     )
