@@ -44,7 +44,9 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Da
         placed.join(shared, ["a", "b"]).where("doc_id != keeper").groupBy("doc_id").agg(F.collect_set("place").alias("_dropped"))
     )
     place = F.coalesce("_dropped", F.array().cast("array<int>"))
-    kept = F.filter(lines, lambda line, i: ~F.array_contains(place, i))
+    # array_except looks places up by hash, so the work grows evenly with a text's lines; the outer transform splits the text once.
+    remain = lambda own: F.array_except(F.sequence(F.lit(0), F.size(own) - 1), place)
+    kept = F.transform(F.array(lines), lambda own: F.transform(remain(own), lambda i: F.get(own, i)))[0]
     return docs.drop("n_lines", "n_dropped").join(dropped, "doc_id", "left").select(
         *(F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_lines", "n_dropped")),
         F.when(F.col("_dropped").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept, "\n")).alias("text"),
