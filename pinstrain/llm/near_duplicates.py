@@ -62,14 +62,16 @@ def part_keys(codes: np.ndarray, percent: int) -> np.ndarray:
 
     There are `spare` more parts than needed, so over `spare` parts are equal. If all
     of them are small, both sets have more than `spare` small parts; only such
-    sets give keys for small parts.
+    sets give keys for small parts, and then for pairs of them, since one empty or
+    nearly empty part would bring unrelated short texts together. Classes whose sets
+    link only when they are equal need no keys.
     """
-    keys, low = [], 1
+    keys, low = [codes[:0]], 1
     while 100 * len(codes) >= percent * low:
         high = max(low + 1, int(low * CLASS_RATIO))
-        if len(codes) < high:
-            unlike = 2 * (high - 1) * (100 - percent) // (100 + percent)
-            spare = 1 + unlike // 8 if unlike else 0
+        unlike = 2 * (high - 1) * (100 - percent) // (100 + percent)
+        if len(codes) < high and unlike:
+            spare = 1 + unlike // 8
             parts = unlike + 1 + spare
             part = ((codes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
             running = np.concatenate(([np.uint64(0)], np.cumsum(scramble(codes + np.uint64(1)), dtype=np.uint64)))
@@ -77,7 +79,11 @@ def part_keys(codes: np.ndarray, percent: int) -> np.ndarray:
             sums = running[edges[1:]] - running[edges[:-1]]
             key = scramble(scramble(sums) + np.arange(parts, dtype=np.uint64) + np.uint64(high << 32))
             large = np.diff(edges) > SMALL_PART
-            keys.append(key[large] if parts - np.count_nonzero(large) <= spare else key)
+            keys.append(key[large])
+            small = key[~large]
+            if len(small) > spare:
+                one, other = np.triu_indices(len(small), 1)
+                keys.append(scramble(small[one] + scramble(small[other])))
         low = high
     return np.concatenate(keys)
 
