@@ -171,7 +171,7 @@ def sample_passages(labelled: DataFrame, passages: int = TRAIN_PASSAGES) -> tupl
 
     From each text comes one passage of PASSAGE_CHARS characters at a place
     that the hash picks, so the sample has a fixed size however large the
-    corpus is.
+    corpus is. Copies of a text count once, so they cannot crowd out others.
     """
     labelled = labelled.where("lang IS NOT NULL")
     share = passages / max(labelled.select("lang").count(), 1)
@@ -179,7 +179,8 @@ def sample_passages(labelled: DataFrame, passages: int = TRAIN_PASSAGES) -> tupl
     room = F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(0)) + 1
     passage = F.expr("text").substr((F.pmod("mark", room) + 1).cast("int"), F.lit(PASSAGE_CHARS))
     chosen = labelled.withColumn("mark", mark).where((F.col("mark") < int(min(share, 1) * (1 << 40))) & F.col("text").rlike(r"\p{L}"))
-    rows = sorted(chosen.select("mark", "lang", passage.alias("passage")).limit(2 * passages).collect())[:passages]
+    once = chosen.groupBy("mark").agg(F.min(F.struct("lang", passage.alias("passage"))).alias("r")).select("mark", "r.*")
+    rows = sorted(once.limit(2 * passages).collect())[:passages]
     languages = sorted({r.lang for r in rows})
     windows, target = [], []
     for r in rows:
