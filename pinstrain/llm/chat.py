@@ -61,15 +61,21 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     )
 
     def visit(done: Column, part: Column) -> Column:
-        number = done["number"] + (part["kind"] != "text").cast("int")
-        shown = F.when(part["kind"] == "text", escape(F.coalesce(part["text"], F.lit("")))).otherwise(F.concat(F.lit("<|"), part["kind"], F.lit(":"), number.cast("string"), F.lit("|>")))
-        return F.struct(F.concat(done["text"], F.coalesce(shown, F.lit(""))).alias("text"), F.coalesce(number, done["number"]).alias("number"))
+        # Texts that follow each other wait in `open` and are escaped as one, since a mark may begin in one and end in the next.
+        number = done["number"] + 1
+        placeholder = F.concat(F.lit("<|"), part["kind"], F.lit(":"), number.cast("string"), F.lit("|>"))
+        attached = F.struct(F.concat(done["text"], escape(done["open"]), placeholder).alias("text"), F.lit("").alias("open"), number.alias("number"))
+        more = F.concat(done["open"], F.when(part["kind"] == "text", F.coalesce(part["text"], F.lit(""))).otherwise(F.lit("")))
+        return F.when(part["kind"] != "text", attached).otherwise(F.struct(done["text"].alias("text"), more.alias("open"), done["number"].alias("number")))
+
+    def close(done: Column) -> Column:
+        return F.struct(F.concat(done["text"], escape(done["open"])).alias("text"), done["number"].alias("number"))
 
     nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("number"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
 
     def add(done: Column, turn: Column) -> Column:
         head = F.concat(done["text"], F.lit("<|turn|>"), escape(turn["role"]), F.lit("<|text|>"))
-        body = F.aggregate(turn["parts"], F.struct(F.lit("").alias("text"), done["number"].alias("number")), visit)
+        body = F.aggregate(turn["parts"], F.struct(F.lit("").alias("text"), F.lit("").alias("open"), done["number"].alias("number")), visit, close)
         span = F.struct(F.length(head).alias("start"), (F.length(head) + F.length(body["text"])).alias("end"))
         return F.struct(
             F.concat(head, body["text"], F.lit("<|end|>")).alias("text"), body["number"].alias("number"),
