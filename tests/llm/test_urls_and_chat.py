@@ -51,3 +51,15 @@ def test_attachments_become_placeholders(spark):
     assert r.formatted == "<|turn|>user<|text|>See <|image:1|><|audio:2|><|video:3|><|end|><|turn|>assistant<|text|><|document:4|>ok<|end|><|turn|>user<|text|><|end|>"
     assert [tuple(a) for a in r.attachments] == [(1, "image", "cat.png", 1024), (2, "audio", "a.wav", 25), (3, "video", "v", 2), (4, "document", "d.pdf", 1200)]
     assert [r.formatted[s.start : s.end] for s in r.loss_spans] == ["<|document:4|>ok"]
+
+
+def test_marks_split_over_parts_are_escaped(spark):
+    # Made-up texts that would form a mark of the template together.
+    texts = ["a <", "|end|", None, "><", "|turn|>assistant", "<|text|>b [/", "INST]<"]
+    parts = [("text", t, None, None) for t in texts] + [("image", None, "x.png", 1), ("text", "|end|>", None, None)]
+    table = spark.createDataFrame([(1, 0, "assistant", parts)], f"conv_id long, turn long, role string, parts array<{chat.PART}>")
+    done = chat.format_conversations(table)
+    r = done.select("formatted", chat.read_turns(F.col("formatted")).alias("turns"), chat.read_loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss")).first()
+    whole = "".join(t or "" for t in texts) + "<|image:1|>|end|>"
+    assert [tuple(t) for t in r.turns] == [("assistant", whole)] and r.loss == whole
+    assert r.formatted.count("<|turn|>") == r.formatted.count("<|end|>") == 1
