@@ -34,8 +34,8 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of every group of near duplicates."""
-    groups = near_duplicate_groups(docs)
+    """Keeps the document with the smallest id of every group whose five-word n-grams agree to 80% or more."""
+    groups = near_duplicate_groups(docs, words=5, percent=80)
     return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 

@@ -1,13 +1,16 @@
 """Groups of documents whose sets of word n-grams nearly agree.
 
 Two documents link when the Jaccard similarity of their n-gram sets reaches
-a threshold; a group is everything that links reach. The join is exact.
+a threshold; a group is everything that links reach. The join is exact, but for
+the chance that `run_keys` states for long texts.
 
 1. Every text becomes its sorted set of 64-bit n-gram codes. Documents with
    equal sets are one from here on, so copies cost one row each.
 2. Sets that may link meet by a pigeonhole argument: linked sets differ in
    at most d n-grams, so when the code range is cut into more than d parts, some
-   part is equal in both. Only sets that share such a part are compared.
+   part is equal in both. Only sets that share such a part are compared. For
+   thresholds that leave parts with few codes, sets meet by runs of codes that
+   follow each other in both (see `run_keys`).
 3. Sets that meet, directly or through others, are joined with a prefix tree
    over the sorted codes, in tiles of bounded size.
 
@@ -37,6 +40,10 @@ STRIDE = 64
 CLASS_RATIO = 1.2
 #: Parts with at most so many codes agree by chance and are passed over where others suffice.
 SMALL_PART = 2
+#: Below this similarity parts hold too few codes to tell texts apart, and runs of codes serve as keys.
+LEAST_PART_PERCENT = 90
+#: Sets of twice as many codes or more give keys for a share of their runs, at least about so many.
+LEAST_RUNS = 64
 
 
 def ngram_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.ndarray]:
@@ -88,6 +95,27 @@ def part_keys(codes: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def run_keys(codes: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of runs of neighbours in a sorted set of codes; two sets that link have one in common.
+
+    The d codes in which two sets differ cut their s common codes into at most d + 1
+    runs, so one run has over (s - 1) // (d + 1) codes. The set gives keys for the run
+    lengths that follow from every s with which it can link.
+
+    At the threshold, about two fifths of all runs are common. Sets of 2 * LEAST_RUNS codes
+    or more therefore give only the keys that a hash picks, by a share that halves
+    whenever the size doubles, so what a larger set picks a smaller one picks too. The
+    chance that two long sets at the threshold share none of them is below 1 in 10^8.
+    """
+    size = len(codes)
+    common = np.arange(-(-percent * size // 100), size + 1)
+    unlike = common * (100 - percent) // percent
+    lengths = np.unique(((common - 1) // (unlike + 1) + 1)[unlike > 0])
+    keys = np.concatenate([codes[:0], *(window_codes(codes, int(length)) for length in lengths)])
+    halvings = max(size // LEAST_RUNS, 1).bit_length() - 1
+    return keys[keys & np.uint64((1 << halvings) - 1) == 0]
+
+
 def join_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the index of a set that stands for everything it links to within the list.
 
@@ -174,18 +202,20 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _meeting_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs of set numbers (sum_a) that connect all sets with a part in common.
+    """Pairs of set numbers (sum_a) that connect all sets with a key in common.
 
-    The keys of all parts are dealt out and sorted once; the sets of a key are all
+    The keys of all sets are dealt out and sorted once; the sets of a key are all
     paired with its first one while the rows stream past, so a key that many sets
     share takes no memory.
     """
 
+    keys_of = part_keys if percent >= LEAST_PART_PERCENT else run_keys
+
     def give_keys(batches):
         for _, data, offsets in pieces(batches):
             sets = [s for s in ngram_sets(data, offsets, words) if len(s)]
             if sets:
-                keys = [part_keys(s, percent) for s in sets]
+                keys = [keys_of(s, percent) for s in sets]
                 owner = np.repeat(np.array([_sum_codes(s, _SALTS[0]) for s in sets], dtype=np.uint64), [len(k) for k in keys])
                 columns = (pa.array(x.view(np.int64)) for x in (np.concatenate(keys), owner))
                 yield pa.RecordBatch.from_arrays([*columns], names=["key", "owner"])
