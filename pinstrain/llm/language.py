@@ -13,6 +13,7 @@ operator does not know are left alone by `identify_language`.
 
 from __future__ import annotations
 
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,8 @@ EMBED = 8
 HIDDEN = 8
 LANES = 4096
 TRAIN_PASSAGES = 2000
+#: Passages for each language, where it has so many texts, however many languages there are.
+LEAST_PASSAGES = 100
 PASSAGE_CHARS = 256
 STEPS = 250
 
@@ -167,20 +170,29 @@ def document_chances(net: Network, data: np.ndarray, offsets: np.ndarray) -> np.
 
 
 def sample_passages(labelled: DataFrame, passages: int = TRAIN_PASSAGES) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Training windows from about `passages` labelled texts, at most that many, chosen by a hash of the text.
+    """Training windows from labelled texts, chosen by a hash of the text.
 
-    From each text comes one passage of PASSAGE_CHARS characters at a place
-    that the hash picks, so the sample has a fixed size however large the
-    corpus is. Copies of a text count once, so they cannot crowd out others.
+    Every language has the same quota: an equal part of `passages`, but at least
+    LEAST_PASSAGES. A language with fewer texts gives them all, so a rare one is learnt
+    however large the others are. From each text comes one passage of PASSAGE_CHARS
+    characters at a place that the hash picks, so the sample grows with the number of
+    languages only. Copies of a text count once, so they cannot crowd out others.
     """
-    labelled = labelled.where("lang IS NOT NULL")
-    share = passages / max(labelled.select("lang").count(), 1)
     mark = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
+    marked = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", mark.alias("mark"))
+    texts = {r.lang: r.texts for r in marked.groupBy("lang").agg(F.approx_count_distinct("mark").alias("texts")).collect()}
+    quota = max(passages // max(len(texts), 1), LEAST_PASSAGES)
+    # Half as many again, since the hash and the count of texts are only about even.
+    limits = [F.lit(x) for lang, n in texts.items() for x in (lang, int(min(1.5 * quota / n, 1) * (1 << 40)))]
     room = F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(0)) + 1
     passage = F.expr("text").substr((F.pmod("mark", room) + 1).cast("int"), F.lit(PASSAGE_CHARS))
-    chosen = labelled.withColumn("mark", mark).where((F.col("mark") < int(min(share, 1) * (1 << 40))) & F.col("text").rlike(r"\p{L}"))
+    chosen = marked.where(F.col("mark") < F.element_at(F.create_map(*limits), F.col("lang"))) if texts else marked.limit(0)
     once = chosen.groupBy("mark").agg(F.min(F.struct("lang", passage.alias("passage"))).alias("r")).select("mark", "r.*")
-    rows = sorted(once.limit(2 * passages).collect())[:passages]
+    rows, taken = [], Counter()
+    for r in sorted(once.collect()):
+        taken[r.lang] += 1
+        if taken[r.lang] <= quota:
+            rows.append(r)
     languages = sorted({r.lang for r in rows})
     windows, target = [], []
     for r in rows:
