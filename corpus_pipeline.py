@@ -24,8 +24,12 @@ from pinstrain.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents without text in a known language."""
-    return identify_language(docs, docs.select("text", "lang")).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    """Drops documents without text in a language.
+
+    Where no labelled text exists to learn languages from, none can be told; then every text with a letter stays.
+    """
+    known = (F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")
+    return identify_language(docs, docs.select("text", "lang")).where(known).select(docs.columns)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
