@@ -4,8 +4,9 @@ Texts of a language that a vocabulary knows need few tokens. Broken
 encodings, keys and noise need many, fall back to single bytes, or repeat few
 tokens. Each text is measured by its characters per token, the share of
 tokens that are no whole characters, and the entropy of its tokens; bands for
-each script say which values are accepted. Every word is tokenised as it
-stands after a space.
+each script say which values are accepted. How many characters a token should
+have follows from all documents in the script, since vocabularies know some
+scripts far better than others. Every word is tokenised as it stands after a space.
 
 Simple counts come along: words, characters, symbols, repeated lines and words
 in repeated runs. Empty cases: a null text has no words and fails the base
@@ -45,8 +46,21 @@ class Band(NamedTuple):
     least_evenness: float  # token entropy over that of equally many different tokens
 
 
-#: Latin text has one byte for most characters; other scripts need more tokens for each.
-BANDS = {"latin": Band(1.3, 9.0, 0.25, 0.6), "other": Band(0.3, 9.0, 0.9, 0.5)}
+#: Numbers of scripts. Those from INDIC on are blocks of 128 characters from U+0000 on: Devanagari, Bengali, Thai and others.
+LATIN, GREEK, CYRILLIC, ARMENIAN, HEBREW, ARABIC, EAST_ASIAN, HANGUL, REST, INDIC = *range(1, 10), 32
+#: Latin text has one byte for most characters; other scripts need more tokens for each. Random letters
+#: have about 1.45 characters per token in Latin and 1.15 in Cyrillic script.
+BANDS = {LATIN: Band(1.5, 9.0, 0.25, 0.6), CYRILLIC: Band(1.3, 9.0, 0.9, 0.5)}
+OTHER_BAND = Band(0.3, 9.0, 0.9, 0.5)
+#: Least characters per token, as a part of the median over all documents in the script.
+LEAST_OF_MEDIAN = 0.7
+#: The script that the first byte of a character tells; 0 for bytes that begin no letter.
+_SCRIPTS = np.zeros(256, dtype=np.uint8)
+for _first, _last, _script in (
+    (0x41, 0x5A, LATIN), (0x61, 0x7A, LATIN), (0xC3, 0xC9, LATIN), (0xCE, 0xCF, GREEK), (0xD0, 0xD3, CYRILLIC), (0xD4, 0xD6, ARMENIAN),
+    (0xD7, 0xD7, HEBREW), (0xD8, 0xDB, ARABIC), (0xE0, 0xE0, INDIC), (0xE1, 0xE1, REST), (0xE3, 0xE9, EAST_ASIAN), (0xEA, 0xED, HANGUL), (0xF0, 0xF0, REST),
+):
+    _SCRIPTS[_first : _last + 1] = _script
 
 
 class _Tokens:
@@ -115,18 +129,31 @@ def repeated_lines(data: np.ndarray, offsets: np.ndarray, word_start: np.ndarray
     return np.bincount(document, minlength=len(offsets) - 1) - np.bincount(document[first], minlength=len(offsets) - 1)
 
 
+def main_scripts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The script of most letters of each document; LATIN if it has none."""
+    script = _SCRIPTS[data]
+    at = np.flatnonzero(script > LATIN)
+    kind = script[at].astype(np.int64)
+    block = kind == INDIC
+    kind[block] += (data[at[block] + 1] & 0x3F) >> 1
+    owner = np.searchsorted(offsets, at, side="right") - 1
+    count = np.bincount(owner * 64 + kind, minlength=64 * (len(offsets) - 1)).reshape(-1, 64)
+    count[:, LATIN] = per_document(script == LATIN, offsets)
+    return count[:, LATIN:].argmax(axis=1) + LATIN
+
+
 def measure_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Adds counts and token measures to every row of `docs`.
 
     `vocabulary` is a file of token ranks on the machine that runs the driver; by default VOCABULARY in
     the folder named by TOKENIZER_DIR. New columns: n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, n_tokens, chars_per_token, fallback_share and token_entropy.
+    n_repeat_words, n_tokens, script, chars_per_token, fallback_share and token_entropy.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens"]
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens", "script"]
     shares = ["chars_per_token", "fallback_share", "token_entropy"]
     kept = docs.drop(*counts, *shares)
     schema = kept.select("*", *(F.lit(0).cast("long").alias(c) for c in counts), *(F.lit(None).cast("double").alias(c) for c in shares)).schema
@@ -145,7 +172,7 @@ def measure_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
             some = np.maximum(total, 1)
             numbers = [
                 np.diff(words.bounds), chars, per_document(symbol[data], offsets), repeated_lines(data, offsets, words.start),
-                per_document(repeated_words(words.code, words.bounds), words.bounds), total,
+                per_document(repeated_words(words.code, words.bounds), words.bounds), total, main_scripts(data, offsets),
             ]
             measures = [chars / some, np.bincount(owner, weights=tokens.broken[token], minlength=documents) / some, token_entropy(token, owner, documents)]
             yield pa.RecordBatch.from_arrays(
@@ -161,19 +188,24 @@ def fails_base_rule() -> Column:
     return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
 
-def inside_band(text: Column) -> Column:
-    """True when the measures lie inside the band of the text's script."""
-    letters = F.length(F.regexp_replace(text, r"[^\p{L}]+", ""))
-    latin = 2 * F.length(F.regexp_replace(text, r"[^\p{IsLatin}]+", "")) >= letters
+def judge_texts(measured: DataFrame) -> DataFrame:
+    """Adds `base_failed` and `kept` to the rows of `measure_texts`.
+
+    A text is kept if it passes the base rule and its measures lie inside the band of its script.
+    """
+    measured = measured.withColumn("base_failed", fails_base_rule())
+    medians = measured.where("NOT base_failed").groupBy("script").agg(F.percentile_approx("chars_per_token", 0.5).alias("median")).collect()
     evenness = F.col("token_entropy") / F.greatest(F.log2(F.least("n_tokens", F.lit(1000))), F.lit(1.0))
-    accepted = {
-        name: F.col("chars_per_token").between(b.least_chars, b.most_chars) & (F.col("fallback_share") <= b.most_fallback) & (evenness >= b.least_evenness)
-        for name, b in BANDS.items()
-    }
-    return F.coalesce(F.when(latin, accepted["latin"]).otherwise(accepted["other"]), F.lit(False))
+    inside = F.lit(False)
+    for script, median in medians:
+        b = BANDS.get(script, OTHER_BAND)
+        least = max(b.least_chars, LEAST_OF_MEDIAN * (median or 0))
+        accepted = F.col("chars_per_token").between(least, b.most_chars) & (F.col("fallback_share") <= b.most_fallback) & (evenness >= b.least_evenness)
+        inside = F.when(F.col("script") == script, accepted).otherwise(inside)
+    return measured.withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, token measures and the verdict of the quality rules for every document."""
-    measured = measure_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    return measured.withColumns({"base_failed": fails_base_rule(), "kept": ~fails_base_rule() & inside_band(F.col("text"))}).drop("text")
+    measured = measure_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
+    return judge_texts(measured.checkpoint()).drop("script")
