@@ -96,12 +96,21 @@ def find_words(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray, fol
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     if not len(start):
         return Words(np.empty(0, np.uint64), start, end, np.zeros(len(offsets), np.int64))
-    length = end - start
+    return Words(run_codes(data[inside], end - start), start, end, np.searchsorted(start, offsets))
+
+
+def run_codes(data: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """A 64-bit code for each of the runs of bytes, none of them empty, that `data` consists of."""
     at = np.cumsum(length) - length
-    place = np.arange(int(length.sum()), dtype=np.int64) - np.repeat(at, length)
-    powers = np.cumprod(np.full(int(length.max()), _FACTOR, dtype=np.uint64), dtype=np.uint64)
-    code = np.add.reduceat(_BYTE_CODES[data[inside]] * powers[place], at)
-    return Words(scramble(code), start, end, np.searchsorted(start, offsets))
+    place = np.arange(len(data), dtype=np.int64) - np.repeat(at, length)
+    powers = np.cumprod(np.full(int(length.max(initial=0)), _FACTOR, dtype=np.uint64), dtype=np.uint64)
+    return scramble(np.add.reduceat(_BYTE_CODES[data] * powers[place], at)) if len(length) else np.empty(0, np.uint64)
+
+
+def run_texts(data: np.ndarray, length: np.ndarray) -> pa.Array:
+    """The same runs as an Arrow array of bytes."""
+    ends = np.concatenate(([0], np.cumsum(length))).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(length), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))])
 
 
 def window_codes(code: np.ndarray, width: int) -> np.ndarray:
