@@ -1,9 +1,9 @@
 """Counts of tokens under a byte-level vocabulary, without tokenising documents.
 
-No token reaches from a word into the white space behind it. So a text falls into
-chunks, a word with the white space before it, that can be tokenised on their own, and
-most chunks recur all over a corpus. Each different chunk is tokenised once; a
-document's tokens are the sum over its chunks.
+No token reaches from a word into the white space or the punctuation behind it. So a
+text falls into chunks that can be tokenised on their own, mostly a word with the white
+space before it, and most chunks recur all over a corpus. Each different chunk is
+tokenised once; a document's tokens are the sum over its chunks.
 
 Chunks that make up a fixed share of the corpus are broadcast with their
 number of tokens; there are at most HEAD_CHUNKS of them. All others are joined to
@@ -32,6 +32,9 @@ VOCABULARY = "byte_bpe_50k.json"
 HEAD_CHUNKS = 1 << 22
 TOKEN_LIMIT = 512
 _SPACE = is_separator(WHITE_SPACE)
+_LETTER = is_separator(bytes([*range(0x41, 0x5B), *range(0x61, 0x7B)]))
+#: What ends a word of letters. The bar also stands inside special tokens, which must stay whole.
+_MARK = is_separator(bytes(b for b in range(0x21, 0x7F) if not _LETTER[b] and b != ord("|")))
 #: First bytes of the characters beyond ASCII among which there is white space.
 _MAYBE_SPACE_2, _MAYBE_SPACE_3 = is_separator(b"\xc2"), is_separator(b"\xe1\xe2\xe3")
 
@@ -39,13 +42,14 @@ _MAYBE_SPACE_2, _MAYBE_SPACE_3 = is_separator(b"\xc2"), is_separator(b"\xe1\xe2\
 def chunk_lengths(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Bytes of each chunk in a row, and how many chunks each text has.
 
-    A chunk begins with white space that follows another character. Behind a character that may
-    itself be white space beyond ASCII, none begins.
+    A chunk begins with white space that follows another character, or with a mark that follows a letter.
+    Behind a character that may itself be white space beyond ASCII, none begins.
     """
     begins = np.zeros(len(data) + 1, dtype=bool)
     begins[1:-1] = _SPACE[data[1:]] & ~_SPACE[data[:-1]]
     begins[2:-1] &= ~_MAYBE_SPACE_2[data[:-2]]
     begins[3:-1] &= ~(_MAYBE_SPACE_3[data[:-3]] & (data[2:-1] >= 0x80))
+    begins[1:-1] |= _MARK[data[1:]] & _LETTER[data[:-1]]
     begins[offsets] = True
     edges = np.flatnonzero(begins)
     return np.diff(edges), np.diff(np.searchsorted(edges, offsets))
@@ -108,7 +112,7 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((codes[order], head["tokens"].to_numpy()[order]))
     given = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_bytes", "n_tokens")))
     rows = docs.select(F.monotonically_increasing_id().alias("_row"), given.alias("_given"), "text")
-    schema = rows.select("_row", "_given", F.lit(0).cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_head"), F.expr("array(struct(0L code, 0L n))").alias("rare")).schema
+    schema = rows.select("_row", "_given", F.lit(0).cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_head"), F.expr("array(0L)").alias("rare"), F.expr("array(0)").alias("times")).schema
 
     def add_up(batches):
         codes, tokens = shared.value
@@ -124,17 +128,17 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
             first = np.flatnonzero(np.concatenate(([True], (rare[1:] != rare[:-1]) | (owner[1:] != owner[:-1])))[: len(rare)])
             times = np.diff(np.append(first, len(rare)))
             lists = np.searchsorted(owner[first], np.arange(len(offsets))).astype(np.int32)
-            pairs = pa.StructArray.from_arrays([pa.array(rare[first].view(np.int64)), pa.array(times)], names=["code", "n"])
+            by_document = [pa.ListArray.from_arrays(pa.array(lists), pa.array(x)) for x in (rare[first].view(np.int64), times.astype(np.int32))]
             yield pa.RecordBatch.from_arrays(
-                [given.column("_row"), given.column("_given"), pa.array(np.diff(offsets)), pa.array(sums.astype(np.int64)), pa.ListArray.from_arrays(pa.array(lists), pairs)],
-                names=["_row", "_given", "n_bytes", "n_head", "rare"],
+                [given.column("_row"), given.column("_given"), pa.array(np.diff(offsets)), pa.array(sums.astype(np.int64)), *by_document],
+                names=["_row", "_given", "n_bytes", "n_head", "rare", "times"],
             )
 
     counted = rows.mapInArrow(add_up, schema).checkpoint()
-    tail = counted.select("_row", F.explode("rare").alias("r")).select("_row", "r.*").join(chunks.where(F.col("count") < least), "code")
-    tail = tail.groupBy("_row").agg(F.sum(F.col("n") * F.col("tokens")).alias("n_tail"))
+    rare = counted.select("_row", F.inline(F.arrays_zip(F.col("rare").alias("code"), F.col("times").alias("times"))))
+    tail = rare.join(chunks.where(F.col("count") < least), "code").groupBy("_row").agg(F.sum(F.col("times") * F.col("tokens")).alias("n_tail"))
     tokens = F.col("n_head") + F.coalesce("n_tail", F.lit(0))
-    return counted.drop("rare").join(tail, "_row", "left").select("_given.*", "n_bytes", tokens.alias("n_tokens"))
+    return counted.drop("rare", "times").join(tail, "_row", "left").select("_given.*", "n_bytes", tokens.alias("n_tokens"))
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
