@@ -61,7 +61,7 @@ def test_chunks_are_counted_once_when_memory_is_short(spark, monkeypatch):
     texts = [f"common rare{i}" for i in range(3000)]
     docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
     counts = {bytes(r.chunk).decode(): r["count"] for r in token_counts.count_chunks(docs).where(F.col("count") > 1).collect()}
-    assert counts == {"common": 3000}
+    assert counts == {"common": 3000, " rare": 3000}
     monkeypatch.setattr(tally, "HELD_BYTES", 100)
     own, seen = tally.Tally(), {}
     for word in (b"ab", b"cde", b"ab") * 5:
