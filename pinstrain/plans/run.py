@@ -49,7 +49,7 @@ def run_gap_analysis(spark: SparkSession, tables_dir: str, out_dir: str) -> Data
     files.write_table(report_ops.criticality_index(matched), f"{out_dir}/indexed")
     indexed = spark.read.parquet(f"{out_dir}/indexed")
     write_priority_report(indexed, f"{out_dir}/priority_report")
-    written["priority_report"] = files.read_csv_table(spark, f"{out_dir}/priority_report", PRIORITY_SCHEMA).count()
+    written["priority_report"] = files.read_csv_table(spark, f"{out_dir}/priority_report", PRIORITY_SCHEMA, multi_line=True).count()
     written["severity_distribution"] = files.write_table(
         report_ops.severity_distribution(indexed), f"{out_dir}/severity_distribution"
     )

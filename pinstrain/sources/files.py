@@ -130,7 +130,7 @@ def read_text_lines(spark: SparkSession, root: str, pattern: str = "*") -> DataF
     """
     text = spark.read.options(lineSep="\n", recursiveFileLookup="true", pathGlobFilter=pattern).text(root)
     return text.select(
-        F.col("_metadata.file_path").alias("file_path"),
+        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file_path"),  # a plus stands for itself in a path
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("seq"),
         F.col("value").cast("binary").alias("line"),
