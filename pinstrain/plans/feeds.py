@@ -148,10 +148,27 @@ def cleaned_file_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("feed", "source_file").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def failed_files(cleaned: DataFrame) -> DataFrame:
+    """Files of cleaned rows that no later step can use: feed, source_file, rows and reason.
+
+    That is the case when not a single row has a month, or none has a pincode.
+    """
+    counted = cleaned.groupBy("feed", "source_file").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("Month").alias("_months"), F.count_if(is_valid_pincode(clean_pincode("pincode"))).alias("_pincodes")
+    )
+    reason = F.when(F.col("_months") == 0, F.lit("no_date")).when(F.col("_pincodes") == 0, F.lit("no_pincode"))
+    return counted.select("feed", "source_file", "rows", reason.alias("reason")).where("reason IS NOT NULL")
+
+
 def clean_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole cleaning job: cleaned rows of all feeds, written per source file, returned whole."""
+    """Whole cleaning job: cleaned rows of all feeds, written per source file, returned whole.
+
+    Files that could not be cleaned are listed beside the outputs.
+    """
     cleaned = ops.clean_feed(feed_rows(spark, tables_dir))
     write_cleaned_feeds(cleaned, source_path(spark, tables_dir, "clean_feed"))
+    path = source_path(spark, tables_dir, "clean_feed_failed_files")
+    log.info("%d feed files could not be cleaned; listed in %s", files.write_table(failed_files(cleaned), path), path)
     return cleaned
 
 

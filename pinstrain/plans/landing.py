@@ -21,22 +21,31 @@ from pinstrain.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
-def land_files(unioned: DataFrame, file_loads: DataFrame, store: str) -> DataFrame:
+def land_files(unioned: DataFrame, file_loads: DataFrame, store: str, delivered: DataFrame | None = None) -> DataFrame:
     """Cleans accepted lines, adds their files' latest load time and stores them, one folder per file.
 
-    Only the folders of the files in `unioned` are replaced, so a file loaded
-    again never doubles its rows and other files stay. Returns the stored rows
-    of these files. A file delivered again without any accepted line keeps
-    the rows it had.
+    Only the folders of the delivered files are replaced, so a file loaded
+    again never doubles its rows and other files stay. `delivered` (file_path)
+    names all files that came, by default those in `unioned`. One without any
+    accepted line gets a row without row_no in place of the rows it had; see
+    `landed_rows`. Returns the stored rows of the delivered files.
     """
     loaded = file_loads.groupBy("file_path").agg(F.max("received_at").alias("received_at"))
+    given = unioned.select("file_path").distinct()
+    if delivered is not None:
+        unioned = unioned.unionByName(delivered.select("file_path").distinct().join(given, "file_path", "left_anti"), allowMissingColumns=True)
+        given = delivered.select("file_path").distinct()
     rows = as_feed_rows(unioned.join(loaded, "file_path", "left"), F.col("file_path"), F.col("received_at"))
     cleaned = feed_ops.clean_feed(rows).withColumn("file_key", F.sha2("source_file", 256))
     writer = cleaned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("file_key").parquet(store)
-    landed = unioned.sparkSession.read.schema(cleaned.schema).parquet(store)
-    keys = unioned.select(F.sha2("file_path", 256).alias("file_key")).distinct()
-    return landed.join(keys, "file_key", "left_semi").drop("file_key")
+    keys = given.select(F.sha2("file_path", 256).alias("file_key"))
+    return landed_rows(unioned.sparkSession.read.schema(cleaned.schema).parquet(store).join(keys, "file_key", "left_semi"))
+
+
+def landed_rows(stored: DataFrame) -> DataFrame:
+    """The feed rows of a landing store, without the marks of files that hold no accepted line."""
+    return stored.where("row_no IS NOT NULL").drop("file_key")
 
 
 def ingest_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +56,7 @@ def ingest_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = source_path(spark, tables_dir, "landing", "files_without_load_time")
     missing = files.write_table(feed_files.join(file_loads, "file_path", "left_anti"), path)
     log.info("%d feed files have no load time; listed in %s", missing, path)
-    return land_files(union_of(all_lines), file_loads, source_path(spark, tables_dir, "landing", "rows"))
+    return land_files(union_of(all_lines), file_loads, source_path(spark, tables_dir, "landing", "rows"), feed_files)
 
 
 def cleaning_report(all_lines: DataFrame, file_loads: DataFrame) -> DataFrame:
