@@ -29,8 +29,8 @@ def _located(points: DataFrame, reach_km: float) -> DataFrame:
     return points.where(valid).select("pincode", "EMA_i", lat.alias("lat"), lon.alias("lon"), *cells)
 
 
-def reachable_demand(sites: DataFrame, demand: DataFrame, reach_km: float = REACH_KM) -> DataFrame:
-    """(site, demand, EMA_i) for every demand point within `reach_km` of a site by great circle."""
+def near_pairs(sites: DataFrame, demand: DataFrame, reach_km: float) -> DataFrame:
+    """(site, demand, EMA_i of the demand point, distance) for every demand point within `reach_km` of a site by great circle."""
     near = _located(demand, reach_km).select(
         F.col("pincode").alias("demand"), "EMA_i", F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), *_CELL
     )
@@ -41,7 +41,12 @@ def reachable_demand(sites: DataFrame, demand: DataFrame, reach_km: float = REAC
     )
     distance = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
     pairs = _located(sites, reach_km).drop("EMA_i").join(near.drop("_step"), _CELL)
-    return pairs.where(distance <= reach_km).select(F.col("pincode").alias("site"), "demand", "EMA_i")
+    return pairs.select(F.col("pincode").alias("site"), "demand", "EMA_i", distance.alias("distance")).where(F.col("distance") <= reach_km)
+
+
+def reachable_demand(sites: DataFrame, demand: DataFrame, reach_km: float = REACH_KM) -> DataFrame:
+    """(site, demand, EMA_i) for every demand point within `reach_km` of a site by great circle."""
+    return near_pairs(sites, demand, reach_km).drop("distance")
 
 
 def place_camps(pairs: DataFrame, camps: int = CAMPS) -> DataFrame:

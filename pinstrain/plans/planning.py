@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from pinstrain.functions.bands import severity_band, tie_value
 from pinstrain.operators import camps, spatial
+from pinstrain.operators.zones import zones_of_points
 from pinstrain.plans.reports import matched
 from pinstrain.session import source_path
-from pinstrain.settings import HIGH_IMPACT_SEVERITIES, TIE_DECIMALS
+from pinstrain.settings import BANDS, HIGH_IMPACT_SEVERITIES, TIE_DECIMALS
 from pinstrain.sources import files
 from pinstrain.sources.boundary import boundary_problems, scan_boundary
 from pinstrain.sources.tables import read_table
@@ -55,3 +56,8 @@ def place_service_camps(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = source_path(spark, tables_dir, "service_camps", "reachable_demand")
     files.write_table(camps.reachable_demand(sites, demand), path)
     return camps.place_camps(spark.read.parquet(path))
+
+
+def strained_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strained pincodes (band High and above) in zones of points that lie close together, one row per pincode."""
+    return zones_of_points(matched(spark, tables_dir).where(severity_band("z_score") != BANDS[-1].severity))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pinstrain.operators import reports as ops
+from pinstrain.operators.numbering import place_by_numbering
 from pinstrain.operators.scoring import loads_from_scored
 from pinstrain.plans.directory import compute_geo_master
 from pinstrain.plans.scoring import compute_scores, scored
@@ -77,7 +78,7 @@ def priority_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = ops.require_matches(spark.read.parquet(f"{base}/indexed"))
     write_priority_report(table, f"{base}/priority_report")
     write_summaries(table, base)
-    return files.read_csv_table(spark, f"{base}/priority_report", PRIORITY_SCHEMA)
+    return files.read_csv_table(spark, f"{base}/priority_report", PRIORITY_SCHEMA, multi_line=True)
 
 
 PRIORITY_SCHEMA = "pincode string, district string, state string, severity string, Criticality_Index double"
@@ -123,6 +124,13 @@ def pincode_match_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.pincode_match_gaps(*scores_and_geo(spark, tables_dir))
 
 
+def locate_unmatched_pincodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored pincodes that the geo master lacks, each with the place of the closest pincode in the numbering."""
+    scores, geo = scores_and_geo(spark, tables_dir)
+    unmatched = scores.join(geo, "pincode", "left_anti").select("pincode", "EMA_i", "z_score")
+    return place_by_numbering(unmatched, geo.withColumnRenamed("statename", "state"), ["district", "state", "latitude", "longitude"])
+
+
 def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row of run figures: directory rows in and out, pincodes scored, largest Nt, matches."""
     loads = loads_from_scored(scored(spark, tables_dir)).checkpoint()
