@@ -16,7 +16,7 @@ conversation; repeated rows are repeated turns. Turns are ordered by turn, role
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PART = "struct<kind:string,text:string,ref:string,units:bigint>"
@@ -25,6 +25,8 @@ TOKENS_PER_UNIT = {"image": 256, "audio": 25, "document": 600}
 #: What follows the first character of a mark of this or another template.
 _REST = r"/?s>|/?INST\]|/?SYS>>|\|"
 _LEARNT_ROLE = "assistant"
+_END = "<|end|>"
+_PIECE = 4096
 
 
 def escape(text: Column) -> Column:
@@ -48,14 +50,18 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     Returns conv_id, formatted, loss_spans (start and end in code points of the assistant's
     contents) and attachments (number, kind, ref and tokens of each placeholder).
     """
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("parts", F.array().cast(f"array<{PART}>")).alias("parts"))
-    grouped = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    attached = F.filter(F.flatten("turns.parts"), lambda p: p["kind"] != "text")
+    given = turns.select(
+        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("parts", F.array().cast(f"array<{PART}>")).alias("parts")
+    )
+    # Every turn is formatted on its own; running sums tell the placeholders' numbers and the place in the whole text.
+    within = Window.partitionBy("conv_id").orderBy("turn", "role", "parts").rowsBetween(Window.unboundedPreceding, 0)
+    attached = F.filter("parts", lambda p: p["kind"] != "text")
+    counted = given.withColumn("attached", attached).withColumn("before", F.sum(F.size("attached")).over(within) - F.size("attached"))
     tokens = F.create_map(*(F.lit(x) for pair in TOKENS_PER_UNIT.items() for x in pair))
     attachments = F.transform(
-        attached,
+        "attached",
         lambda p, i: F.struct(
-            (i + 1).alias("number"), p["kind"].alias("kind"), p["ref"].alias("ref"),
+            (F.col("before") + i + 1).cast("int").alias("number"), p["kind"].alias("kind"), p["ref"].alias("ref"),
             (F.coalesce(p["units"], F.lit(1)) * F.coalesce(F.try_element_at(tokens, p["kind"]), F.lit(1))).alias("tokens"),
         ),
     )
@@ -68,22 +74,18 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         more = F.concat(done["open"], F.when(part["kind"] == "text", F.coalesce(part["text"], F.lit(""))).otherwise(F.lit("")))
         return F.when(part["kind"] != "text", attached).otherwise(F.struct(done["text"].alias("text"), more.alias("open"), done["number"].alias("number")))
 
-    def close(done: Column) -> Column:
-        return F.struct(F.concat(done["text"], escape(done["open"])).alias("text"), done["number"].alias("number"))
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("number"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
-
-    def add(done: Column, turn: Column) -> Column:
-        head = F.concat(done["text"], F.lit("<|turn|>"), escape(turn["role"]), F.lit("<|text|>"))
-        body = F.aggregate(turn["parts"], F.struct(F.lit("").alias("text"), F.lit("").alias("open"), done["number"].alias("number")), visit, close)
-        span = F.struct(F.length(head).alias("start"), (F.length(head) + F.length(body["text"])).alias("end"))
-        return F.struct(
-            F.concat(head, body["text"], F.lit("<|end|>")).alias("text"), body["number"].alias("number"),
-            F.when(turn["role"] == _LEARNT_ROLE, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"),
-        )
-
-    return grouped.select("conv_id", F.aggregate("turns", nothing, add).alias("done"), attachments.alias("attachments")).select(
-        "conv_id", F.col("done.text").alias("formatted"), F.col("done.spans").alias("loss_spans"), "attachments"
+    start = F.struct(F.lit("").alias("text"), F.lit("").alias("open"), F.col("before").alias("number"))
+    body = F.aggregate("parts", start, visit, lambda done: F.concat(done["text"], escape(done["open"])))
+    head = F.concat(F.lit("<|turn|>"), escape(F.col("role")), F.lit("<|text|>"))
+    formatted = counted.select("conv_id", "turn", "role", "parts", head.alias("head"), body.alias("body"), attachments.alias("attachments"))
+    length = F.length("head") + F.length("body") + F.length(F.lit(_END))
+    placed = formatted.withColumns({"place": F.count(F.lit(1)).over(within), "stop": F.sum(length).over(within) - F.length(F.lit(_END))})
+    span = F.struct((F.col("stop") - F.length("body")).cast("int").alias("start"), F.col("stop").cast("int").alias("end"))
+    each = F.struct("place", F.concat("head", "body", F.lit(_END)).alias("text"), F.when(F.col("role") == _LEARNT_ROLE, span).alias("span"), "attachments")
+    grouped = placed.groupBy("conv_id").agg(F.sort_array(F.collect_list(each)).alias("turns"))
+    return grouped.select(
+        "conv_id", F.array_join("turns.text", "").alias("formatted"), F.filter("turns.span", lambda s: s.isNotNull()).alias("loss_spans"),
+        F.flatten("turns.attachments").alias("attachments"),
     )
 
 
@@ -101,7 +103,14 @@ def read_turns(formatted: Column) -> Column:
 
 def read_loss_text(formatted: Column, spans: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing between the turns."""
-    return F.array_join(F.transform(spans, lambda s: unescape(F.substring(formatted, s["start"] + 1, s["end"] - s["start"]))), "")
+    def read(pieces: Column, span: Column) -> Column:
+        first, last = F.floor(span["start"] / _PIECE), F.floor((span["end"] - 1) / _PIECE)
+        near = F.array_join(F.slice(pieces, (first + 1).cast("int"), F.greatest(last - first + 1, F.lit(0)).cast("int")), "")
+        return unescape(F.substring(near, span["start"] % _PIECE + 1, span["end"] - span["start"]))
+
+    # A text is cut into pieces once, since finding a place in it takes as long as the text before is.
+    cut = F.array(F.regexp_extract_all(formatted, F.lit(rf"(?s)(.{{1,{_PIECE}}})"), F.lit(1)))
+    return F.transform(cut, lambda pieces: F.array_join(F.transform(spans, lambda s: read(pieces, s)), ""))[0]
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

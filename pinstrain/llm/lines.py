@@ -7,7 +7,8 @@ largest id. The other lines keep their order.
 
 Empty cases: a null or empty text is one empty line, which is too short to
 be dropped; a row without an id counts as no document and keeps its lines;
-rows that repeat an id are one document. Keys are compared by 128-bit hashes.
+rows that repeat an id are one document, but each keeps or loses its own lines.
+Keys are compared by 128-bit hashes.
 """
 
 from __future__ import annotations
@@ -36,20 +37,21 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Da
     Adds n_lines, the number of lines before, and n_dropped.
     """
     lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    keys = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.transform(lines, line_key)).alias("place", "key"))
-    placed = keys.where("key IS NOT NULL").select("doc_id", "place", "key.a", "key.b").checkpoint()
+    # Rows with one id may hold different texts, so places belong to an id and a text.
+    keyed = docs.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("own"), F.transform(lines, line_key).alias("keys"))
+    keys = keyed.select("doc_id", "own", F.posexplode("keys").alias("place", "key"))
+    placed = keys.where("key IS NOT NULL").select("doc_id", "own", "place", "key.a", "key.b").checkpoint()
     holders = placed.select("a", "b", "doc_id").distinct().groupBy("a", "b").agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
     shared = holders.where(F.col("documents") >= min_documents).select("a", "b", "keeper").checkpoint()
-    dropped = (
-        placed.join(shared, ["a", "b"]).where("doc_id != keeper").groupBy("doc_id").agg(F.collect_set("place").alias("_dropped"))
-    )
-    place = F.coalesce("_dropped", F.array().cast("array<int>"))
+    dropped = placed.join(shared, ["a", "b"]).where("doc_id != keeper").groupBy("doc_id", "own").agg(F.collect_set("place").alias("places"))
+    place = F.coalesce("dropped.places", F.array().cast("array<int>"))
     # array_except looks places up by hash, so the work grows evenly with a text's lines; the outer transform splits the text once.
     remain = lambda own: F.array_except(F.sequence(F.lit(0), F.size(own) - 1), place)
     kept = F.transform(F.array(lines), lambda own: F.transform(remain(own), lambda i: F.get(own, i)))[0]
-    return docs.drop("n_lines", "n_dropped").join(dropped, "doc_id", "left").select(
-        *(F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_lines", "n_dropped")),
-        F.when(F.col("_dropped").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept, "\n")).alias("text"),
+    same_row = (F.col("given.doc_id") == F.col("dropped.doc_id")) & (F.xxhash64("given.text") == F.col("dropped.own"))
+    return docs.alias("given").join(dropped.alias("dropped"), same_row, "left").select(
+        *(F.col(f"given.`{c}`") for c in docs.columns if c not in ("text", "n_lines", "n_dropped")),
+        F.when(F.col("dropped.places").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept, "\n")).alias("text"),
         F.size(lines).cast("long").alias("n_lines"), F.size(place).cast("long").alias("n_dropped"),
     )
 

@@ -12,7 +12,8 @@ positions come from sums over fixed hash buckets, so a source that holds most
 documents is spread over many tasks.
 
 Empty cases: a null text has size 0 and is never taken; documents without a
-source form a source of their own, the last one. An empty table gives an empty mix.
+source form a source of their own, the last one. Rows that repeat an id, and rows
+without one, are documents of their own. An empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -65,19 +66,20 @@ def due_moment(part: Column, begin: Column, end: Column) -> Column:
     return 2 * due / (begin + F.sqrt(begin * begin + 2 * (end - begin) * due))
 
 
-def plan_mix(docs: DataFrame) -> DataFrame:
+def plan_mix(docs: DataFrame, *carried: Column) -> DataFrame:
     """Plans the mix of `docs` (doc_id, source, text).
 
-    Returns doc_id, source, size, source_size, target and positions, the moments from 0 to 1 at
-    which the document is trained on; it is empty for a document that is not taken.
+    Returns doc_id, the columns `carried`, source, size, source_size, target and positions, the moments from 0
+    to 1 at which the document is trained on; it is empty for a document that is not taken.
     """
     mark = F.xxhash64("doc_id")
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), mark.alias("mark"), F.pmod(mark, F.lit(BUCKETS)).alias("bucket")).checkpoint()
+    more = docs.select(*carried).columns
+    sized = docs.select("doc_id", *carried, "source", word_count(F.col("text")).alias("size"), mark.alias("mark"), F.pmod(mark, F.lit(BUCKETS)).alias("bucket")).checkpoint()
     buckets = sized.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
     before = buckets.select("source", "bucket", (F.sum("words").over(Window.partitionBy("source").orderBy("bucket")) - F.col("words")).alias("before"))
     targets = source_targets(buckets.groupBy("source").agg(F.sum("words").alias("source_size")))
     starts = before.alias("b").join(targets.alias("t"), F.expr("b.source <=> t.source")).select("b.*", "source_size", "target", "begin", "end")
-    inner = F.sum("size").over(Window.partitionBy("source", "bucket").orderBy("mark", "doc_id").rowsBetween(Window.unboundedPreceding, 0))
+    inner = F.sum("size").over(Window.partitionBy("source", "bucket").orderBy("mark", "doc_id", *more).rowsBetween(Window.unboundedPreceding, 0))
     queued = sized.withColumn("inner", inner - F.col("size") / 2).alias("q").join(starts.alias("s"), F.expr("q.source <=> s.source AND q.bucket = s.bucket"))
     middle = F.col("before") + F.col("inner")
     turns = F.filter(
@@ -85,17 +87,19 @@ def plan_mix(docs: DataFrame) -> DataFrame:
     )
     positions = F.when(F.col("size") > 0, F.transform(turns, lambda due: due_moment(due / F.col("target"), F.col("begin"), F.col("end"))))
     return queued.select(
-        "doc_id", "q.source", "size", "source_size", "target", F.coalesce(positions, F.array().cast("array<double>")).alias("positions")
+        "doc_id", *more, "q.source", "size", "source_size", "target", F.coalesce(positions, F.array().cast("array<double>")).alias("positions")
     )
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:
-    """The documents of `docs` in training order, each as often as the mix takes it, with their `position`.
-
-    Rows without an id are left out.
-    """
-    plan = plan_mix(docs).select("doc_id", F.explode("positions").alias("position"))
-    return docs.drop("position").join(plan, "doc_id").orderBy("position", "doc_id")
+    """The documents of `docs` in training order, each as often as the mix takes it, with their `position`."""
+    given = docs.drop("position")
+    # Equal rows have one key, under which the row is kept once, while the plan takes each of them.
+    values = [x for c in given.columns for x in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))]  # a hash passes over nulls
+    keys = [F.xxhash64(F.lit(seed), *values).alias(name) for seed, name in enumerate(("_a", "_b"))]
+    rows = given.select(*keys, F.struct("*").alias("_row")).groupBy("_a", "_b").agg(F.first("_row").alias("_row"))
+    plan = plan_mix(docs, *keys).select("_a", "_b", F.explode("positions").alias("position"))
+    return rows.join(plan, ["_a", "_b"]).select("_row.*", "position").orderBy("position", "doc_id")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

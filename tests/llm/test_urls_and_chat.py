@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import functions as F
@@ -63,3 +64,28 @@ def test_marks_split_over_parts_are_escaped(spark):
     whole = "".join(t or "" for t in texts) + "<|image:1|>|end|>"
     assert [tuple(t) for t in r.turns] == [("assistant", whole)] and r.loss == whole
     assert r.formatted.count("<|turn|>") == r.formatted.count("<|end|>") == 1
+
+
+def test_long_conversations_take_even_work(spark):
+    """100,000 made-up turns in one conversation; placeholders are numbered through, and digests are those of hashlib."""
+    count = 100_000
+    parts = F.when(F.col("id") % 1000 == 0, F.expr(f"array(named_struct('kind', 'image', 'text', null, 'ref', string(id), 'units', 1L))")).otherwise(chat.text_part(F.concat(F.lit("é <s> "), F.col("id").cast("string"))))
+    turns = spark.range(count).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), F.when(F.col("id") % 2 == 0, "user").otherwise("assistant").alias("role"), parts.cast(f"array<{chat.PART}>").alias("parts"))
+    done = chat.format_conversations(turns).select(
+        F.size("attachments").alias("n"), F.col("attachments")[99].alias("last"), F.sha2(chat.read_loss_text(F.col("formatted"), F.col("loss_spans")).cast("binary"), 256).alias("loss"),
+    ).first()
+    assert done.n == 100 and (done.last.number, done.last.ref) == (100, "99000")
+    assert done.loss == hashlib.sha256("".join(f"é <s> {i}" for i in range(1, count, 2)).encode()).hexdigest()
+
+
+def test_conversation_digests(spark):
+    turns = [(c, t, ("user", "assistant")[t % 2], TRICKY[(c + t) % len(TRICKY)]) for c in range(len(TRICKY)) for t in range(4)]
+    found = {r.conv_id: r for r in chat.conversation_digests(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for conv in range(len(TRICKY)):
+        own = [t for t in turns if t[0] == conv]
+        loss = "".join(text for *_, role, text in own if role == "assistant")
+        assert found[conv].turns_sha256 == digest("".join(f"{role}\n{text}\n" for *_, role, text in own))
+        assert (found[conv].n_turns, found[conv].loss_sha256, found[conv].loss_chars) == (4, digest(loss), len(loss))
+    none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert chat.conversation_digests(none).collect() == []
