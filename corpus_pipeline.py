@@ -4,7 +4,8 @@ Each stage takes (spark, docs, tables_dir) and returns what it keeps of `docs`;
 result is written as Parquet and read again before the next stage starts, so a
 lost executor costs at most one stage. All stages but the last return the
 columns of the documents table. The last one puts the documents in training
-order. An empty table passes through all stages.
+order. An empty table passes through all stages. No stage drops a row because its
+id is null or stands in other rows too.
 """
 
 from __future__ import annotations
@@ -38,9 +39,13 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of every group whose five-word n-grams agree to 80% or more."""
+    """Keeps the document with the smallest id of every group whose five-word n-grams agree to 80% or more.
+
+    Rows that repeat an id stay or go together, and rows without one stay.
+    """
     groups = near_duplicate_groups(docs, words=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    surplus = groups.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first")).where("NOT first")
+    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
