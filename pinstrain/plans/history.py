@@ -6,6 +6,7 @@ import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pinstrain.operators import history as ops
 from pinstrain.operators import scoring as score_ops
@@ -14,6 +15,7 @@ from pinstrain.operators.feeds import flagged_scored_rows
 from pinstrain.plans.scoring import feed_rows
 from pinstrain.session import output_path, source_path, path_exists
 from pinstrain.sources import files
+from pinstrain.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -67,6 +69,24 @@ def standardize_with_stored_scaler(spark: SparkSession, tables_dir: str, scaler_
     return ops.standardize_against(current, spark.read.parquet(scaler_path))
 
 
+def latest_scaler(fits: DataFrame) -> DataFrame:
+    """The latest stored fit with a finite mean and deviation, as one row (fit_id, mean, sd); raises ValueError if there is none."""
+    finite = F.abs(F.col("mean_load") + F.col("sd_load")) < float("inf")
+    usable = fits.where(finite & ~F.isnan("mean_load") & ~F.isnan("sd_load"))
+    latest = usable.orderBy(F.col("fitted_at").desc(), F.col("fit_id").desc()).limit(1)
+    scaler = latest.select("fit_id", F.col("mean_load").alias("mean"), F.col("sd_load").alias("sd"))
+    if scaler.isEmpty():
+        raise ValueError("no stored scaler has a finite mean and deviation")
+    return scaler
+
+
+def apply_baseline_scaler(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current loads scored with the latest usable scaler of earlier runs, which stays as it is."""
+    scaler = latest_scaler(read_table(spark, tables_dir, "scaler_fits"))
+    current = score_ops.recency_weighted_load(score_ops.loads_from_scored(flagged_scored_rows(feed_rows(spark, tables_dir))))
+    return ops.standardize_against(current, scaler).withColumn("fit_id", F.lit(scaler.first().fit_id))
+
+
 def district_weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How summed strain per district and state developed from one weekly cut-off to the next."""
     from pinstrain.plans.directory import compute_geo_master

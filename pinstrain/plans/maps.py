@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinstrain.operators import spatial
+from pinstrain.operators.hotspots import hotspots
 from pinstrain.operators.reports import attach_geography
 from pinstrain.plans.directory import compute_geo_master
 from pinstrain.plans.reports import scores_and_geo
@@ -78,3 +79,8 @@ def draw_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 def heat_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Map points binned into half-degree cells with counts and signed z totals."""
     return spatial.heat_grid(spatial.map_points(*matched_and_inside(spark, tables_dir)))
+
+
+def strain_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map cells with the strain around them and the probability that chance alone gives as much."""
+    return hotspots(spatial.map_points(*matched_and_inside(spark, tables_dir)))

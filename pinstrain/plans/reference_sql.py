@@ -221,6 +221,28 @@ SELECT g.pincode, 'directory_only', CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE) F
 WHERE g.pincode NOT IN (SELECT pincode FROM s)
 """
 
+LOCATE_UNMATCHED_PINCODES_SQL = f"""
+WITH s AS ({SCORE_PINCODES_SQL}), g AS ({BUILD_GEO_MASTER_SQL}),
+c AS (SELECT *, CAST(pincode AS BIGINT) AS code FROM g WHERE regexp_full_match(pincode, '[0-9]{{6}}')),
+u AS (SELECT *, CAST(pincode AS BIGINT) AS code FROM s WHERE pincode NOT IN (SELECT pincode FROM g)),
+n AS (
+  SELECT u.pincode, u.EMA_i, u.z_score, u.code, lo.pincode AS lower_pincode, hi.pincode AS higher_pincode,
+         CASE WHEN lo.code IS NULL OR hi.code - u.code < u.code - lo.code THEN hi.code ELSE lo.code END AS nearest
+  FROM u ASOF LEFT JOIN c lo ON u.code > lo.code ASOF LEFT JOIN c hi ON u.code < hi.code
+)
+SELECT n.pincode, n.EMA_i, n.z_score, lower_pincode, higher_pincode, c.pincode AS nearest_pincode,
+       ABS(n.code - c.code) AS code_gap, c.district, c.statename AS state, c.latitude, c.longitude
+FROM n LEFT JOIN c ON n.nearest = c.code
+"""
+
+APPLY_BASELINE_SCALER_SQL = f"""
+WITH f AS (
+  SELECT * FROM scaler_fits WHERE isfinite(mean_load) AND isfinite(sd_load) ORDER BY fitted_at DESC, fit_id DESC LIMIT 1
+)
+SELECT pincode, EMA_i, CASE WHEN sd_load > 1e-12 * ABS(mean_load) THEN (EMA_i - mean_load) / sd_load ELSE 0.0 END AS z_baseline, fit_id
+FROM ({SCORE_PINCODES_SQL}) s, f
+"""
+
 _COUNT_COLUMNS = ["age_0_5", "age_5_17", "age_18_greater", "bio_age_5_17", "bio_age_17_", "demo_age_5_17", "demo_age_17_"]
 _OWN_COUNTS = {
     "enrolment_feed": ["age_0_5", "age_5_17", "age_18_greater"],
@@ -415,6 +437,8 @@ REFERENCE_SQL: dict[str, str] = {
     "feed_month_volume": FEED_MONTH_VOLUME_SQL,
     "state_band_counts": STATE_BAND_COUNTS_SQL,
     "pincode_match_gaps": PINCODE_MATCH_GAPS_SQL,
+    "locate_unmatched_pincodes": LOCATE_UNMATCHED_PINCODES_SQL,
+    "apply_baseline_scaler": APPLY_BASELINE_SCALER_SQL,
     "upsert_feed_deliveries": UPSERT_FEED_DELIVERIES_SQL,
     "score_pincodes_deduplicated": SCORE_PINCODES_DEDUPLICATED_SQL,
     "standardize_against_baseline": STANDARDIZE_AGAINST_BASELINE_SQL,

@@ -27,6 +27,8 @@ JOBS = {
     "feed_month_volume": feeds.feed_month_volume,
     "state_band_counts": reports.state_band_counts,
     "pincode_match_gaps": reports.pincode_match_gaps,
+    "locate_unmatched_pincodes": reports.locate_unmatched_pincodes,
+    "apply_baseline_scaler": history.apply_baseline_scaler,
     "upsert_feed_deliveries": history.upsert_feed_deliveries,
     "score_pincodes_deduplicated": history.score_pincodes_deduplicated,
     "standardize_against_baseline": history.standardize_against_baseline,
@@ -80,7 +82,7 @@ def _close(a, b) -> bool:
 @pytest.fixture(scope="module")
 def duck(sf001):
     con = duckdb.connect()
-    for name in [*FEED_TABLES.values(), "post_offices"]:
+    for name in [*FEED_TABLES.values(), "post_offices", "scaler_fits"]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf001}/{name}.parquet')")
     yield con
     con.close()
