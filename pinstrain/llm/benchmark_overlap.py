@@ -27,8 +27,8 @@ from pinstrain.sources.tables import read_table
 RUN_WORDS = 13
 #: All bytes but 0-9, a-z and those of non-ASCII characters.
 NO_WORD = bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
-#: Characters of benchmark text that are searched for in one pass.
-BLOCK_CHARS = 32_000_000
+#: Characters of benchmark text searched for at once. Their tables take about 0.1 KB each on the driver, so a full block stays below 500 MB.
+BLOCK_CHARS = 4_000_000
 SHIFT_BITS = 20
 STRETCH = 256
 _MIX = np.uint64(0x9E3779B97F4A7C15)

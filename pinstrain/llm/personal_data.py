@@ -186,10 +186,15 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The personal data of every document: counts by kind, a digest of the ruled spans, and all spans."""
+    """The personal data of every document: counts by kind, a digest of the ruled spans, and all spans.
+
+    n_secret and n_number count what the classifier found: keys and national numbers.
+    """
     found = find_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda spans, kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
-        "doc_id", *(F.size(F.filter("ruled", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in RULED),
+        "doc_id", *(count("ruled", kind) for kind in RULED),
         F.sha2(listed("ruled").cast("binary"), 256).alias("base_sha256"), listed(F.concat("ruled", "learnt")).alias("spans"),
+        *(count("learnt", kind) for kind in CUES),
     )
