@@ -35,6 +35,8 @@ WORDS = 3
 PERCENT = 90
 #: Codes in the two halves of a tile together; bounds the memory of one join task.
 TILE_CODES = 4_000_000
+#: Sets in the two halves of a tile together; bounds the time of one join task, which grows with their square.
+TILE_SETS = 20_000
 STRIDE = 64
 #: Each size class reaches from its smallest size to just below this multiple of it.
 CLASS_RATIO = 1.2
@@ -135,6 +137,11 @@ def join_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     group = np.arange(count)
     path, states = flat[:0], [(0, np.zeros(count, dtype=np.int64))]
     for i in range(count):
+        others = i + 1 + np.flatnonzero(group[i + 1 :] != group[i])
+        needed = -(-percent * (size[i] + size[others]) // (100 + percent))
+        others, needed = (column[np.minimum(size[others], size[i]) >= needed] for column in (others, needed))
+        if not len(others):
+            continue
         codes = flat[ends[i] - size[i] : ends[i]]
         same = min(len(path), len(codes))
         differs = np.flatnonzero(path[:same] != codes[:same])
@@ -142,8 +149,6 @@ def join_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
         while states[-1][0] > same:
             states.pop()
         path = codes
-        needed = -(-percent * (size[i] + size) // (100 + percent))
-        others = np.flatnonzero((group != group[i]) & (np.arange(count) > i) & (np.minimum(size, size[i]) >= needed))
         depth, shared = states[-1]
         while len(others) and depth < size[i]:
             step = codes[depth : depth + STRIDE]
@@ -153,8 +158,8 @@ def join_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
             depth += len(step)
             states.append((depth, shared))
             most = shared[others] + np.minimum(size[i] - depth, size[others] - shared[others])
-            others = others[most >= needed[others]]
-        for j in others[shared[others] >= needed[others]]:
+            others, needed = others[most >= needed], needed[most >= needed]
+        for j in others[shared[others] >= needed]:
             if group[j] != group[i]:
                 group[group == group[j]] = group[i]
     result = np.empty(count, dtype=np.int64)
@@ -252,7 +257,9 @@ def _join_in_tiles(docs: DataFrame, clusters: DataFrame, words: int, percent: in
         group = join_sets([np.frombuffer(c.as_buffer(), np.uint64) for c in table.column("codes")], percent)
         return pa.table({"a": ids, "b": ids[group]})
 
-    parts = clusters.groupBy("component").agg(F.ceil(2 * F.sum("n_shingles") / TILE_CODES).cast("int").alias("parts"))
+    parts = clusters.groupBy("component").agg(
+        F.ceil(2 * F.greatest(F.sum("n_shingles") / TILE_CODES, F.count("*") / TILE_SETS)).cast("int").alias("parts")
+    )
     placed = clusters.join(parts, "component").select(F.col("first_id").alias("doc_id"), "component", "parts")
     sets = docs.join(placed, "doc_id").mapInArrow(pack, "doc_id long, component long, parts int, codes binary")
     own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
