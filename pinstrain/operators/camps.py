@@ -8,7 +8,7 @@ across the date line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinstrain.functions.bands import tie_value
@@ -20,13 +20,17 @@ CAMPS = 20
 _CELL = ["cx", "cy", "cz"]
 
 
+def on_globe() -> Column:
+    """True where latitude and longitude name a place on the globe."""
+    return F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+
+
 def _located(points: DataFrame, reach_km: float) -> DataFrame:
     """Points with valid coordinates in radians and their grid cell."""
-    valid = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
     lat, lon = F.radians("latitude"), F.radians("longitude")
     axes = [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
     cells = [F.floor(axis * EARTH_RADIUS_KM / reach_km).alias(c) for axis, c in zip(axes, _CELL)]
-    return points.where(valid).select("pincode", "EMA_i", lat.alias("lat"), lon.alias("lon"), *cells)
+    return points.where(on_globe()).select("pincode", "EMA_i", lat.alias("lat"), lon.alias("lon"), *cells)
 
 
 def near_pairs(sites: DataFrame, demand: DataFrame, reach_km: float) -> DataFrame:

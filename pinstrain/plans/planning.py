@@ -1,4 +1,4 @@
-"""Planning jobs over matched pincodes: strain per service region and places for mobile camps."""
+"""Planning jobs over matched pincodes: strain by region and zone, places for mobile camps, and help from nearby."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pinstrain.functions.bands import severity_band, tie_value
 from pinstrain.operators import camps, spatial
+from pinstrain.operators.relief import nearest_helpers
 from pinstrain.operators.zones import zones_of_points
 from pinstrain.plans.reports import matched
 from pinstrain.session import source_path
@@ -61,3 +62,9 @@ def place_service_camps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def strained_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strained pincodes (band High and above) in zones of points that lie close together, one row per pincode."""
     return zones_of_points(matched(spark, tables_dir).where(severity_band("z_score") != BANDS[-1].severity))
+
+
+def relief_pincodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every high-impact pincode, the three nearest well served ones, which can take people in or lend staff."""
+    pincodes, band = matched(spark, tables_dir), severity_band("z_score")
+    return nearest_helpers(pincodes.where(band.isin(HIGH_IMPACT_SEVERITIES)), pincodes.where(band == BANDS[-1].severity))

@@ -12,6 +12,7 @@ import pytest
 from pinstrain.operators.components import connected_components
 from pinstrain.operators.file_copies import files_with_copies
 from pinstrain.operators.numbering import neighbours_in_numbering, place_by_numbering
+from pinstrain.operators.relief import nearest_helpers
 from pinstrain.operators.zones import zones_of_points
 from pinstrain.settings import COUNT_COLUMNS
 
@@ -97,3 +98,22 @@ def test_zones_equal_plain_clustering(spark):
     load = {z: sum(len(p) for p in zone if zone[p] == z) for z in size}
     want = {p: ("core" if p in cores else "border", zone[p], size[zone[p]], load[zone[p]]) if p in zone else ("alone", None, None, None) for p in points}
     assert found == want and {r[0] for r in want.values()} == {"core", "border", "alone"}
+
+
+@pytest.mark.parametrize("helpers", [300, 2, 0])
+def test_nearest_helpers_equal_a_plain_search(spark, helpers):
+    chance = random.Random(5)
+    place = lambda: (round(chance.uniform(8, 30), 1), round(chance.uniform(70, 92), 1))
+    # Also two helpers at one distance, neighbours over the date line, a place far from all others and two off the globe.
+    well = {f"w{i:03d}": place() for i in range(helpers)} | ({"e": (0.0, -179.9), "x": (50.0, 1.0), "y": (50.0, -1.0)} if helpers > 2 else {})
+    strained = {f"s{i:02d}": place() for i in range(40)} | {"t": (50.0, 0.0), "d": (0.0, 179.9), "far": (-80.0, -90.0)}
+    frame = lambda points: spark.createDataFrame(
+        [(p, 1.0, float(len(p)), *at) for p, at in (points | {"off": (95.0, 10.0), "none": (None, 10.0)}).items()],
+        "pincode string, EMA_i double, z_score double, latitude double, longitude double",
+    )
+    found = {(r.pincode, r.rank): (r.helper, r.helper_z, pytest.approx(r.distance_km)) for r in nearest_helpers(frame(strained), frame(well)).collect()}
+    want = {}
+    for p, a in strained.items():
+        nearest = sorted((round(distance(a, b), 6), q) for q, b in well.items())[:3]
+        want |= {(p, rank): (q, float(len(q)), d) for rank, (d, q) in enumerate(nearest, 1)}
+    assert found == want
