@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from pinstrain.functions.keys import join_key
 from pinstrain.functions.numbers import coerce_coord
 from pinstrain.operators import directory as ops
+from pinstrain.operators.outliers import far_offices
 from pinstrain.session import source_path
 from pinstrain.sources import files
 from pinstrain.sources.tables import read_post_offices
@@ -112,6 +113,16 @@ def directory_quality_of(offices: DataFrame) -> DataFrame:
     )
 
 
+def misplaced_offices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offices more than 10 km from the centre of their pincode; gives_location marks those that place the whole pincode."""
+    directory = read_post_offices(spark, tables_dir)
+    far = far_offices(ops.usable_offices(directory, ("row_no", "officename")))
+    placing = ops.first_row_per_key(ops.usable_offices(directory)).select("pincode", F.col("row_no").alias("placed_by"))
+    return far.join(placing, "pincode").withColumn("gives_location", F.col("row_no") == F.col("placed_by")).select(
+        "row_no", "pincode", "officename", "distance_km", "gives_location"
+    )
+
+
 def write_table_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the geo master as CSV with a header, and the priority report as one CSV file.
 
