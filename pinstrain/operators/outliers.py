@@ -24,6 +24,8 @@ FAR_KM = 10.0
 SETTLED_KM = 1e-4
 #: A search that takes so many turns has gone wrong.
 MOST_TURNS = 200
+#: Parts of a Newton step to try: beside a place a whole one leads too far, turn after turn.
+STEP_PARTS = (1.0, 0.25, 0.0625, 0.015625)
 #: Places are told apart to the millimetre.
 _DECIMALS = 6
 _PLACE, _AT = ["px", "py", "pz"], ["x", "y", "z"]
@@ -42,9 +44,9 @@ def _distance() -> Column:
 
 
 def _next_guesses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """From the sums around each pincode's best guess, the settled centre or three guesses to try next.
+    """From the sums around each pincode's best guess, the settled centre or the guesses to try next.
 
-    The guesses are a Newton step, the mean weighted by nearness (which never
+    The guesses are a Newton step and parts of it, the mean weighted by nearness (which never
     makes things worse) and the nearest place, since a centre can lie right on one.
     """
     for rows in batches:
@@ -61,7 +63,7 @@ def _next_guesses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Between places on one line the Newton step is zero though the centre lies elsewhere, so both steps count.
         step = np.sqrt(np.maximum((newton**2).sum(axis=1), (mean**2).sum(axis=1)))
         settled = (force <= here) | ((here == 0) & (step < SETTLED_KM))
-        guesses = [at + newton, at + mean, rows[_PLACE].to_numpy()]
+        guesses = [*(at + part * newton for part in STEP_PARTS), at + mean, rows[_PLACE].to_numpy()]
         for chosen, points in [(settled, at), *((~settled, guess) for guess in guesses)]:
             found = pd.DataFrame(points[chosen], columns=_AT)
             found.insert(0, "pincode", rows["pincode"].to_numpy()[chosen])

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from pinstrain.operators import outliers
 from pinstrain.operators.outliers import far_offices
 
 OFFICES = "row_no long, pincode string, officename string, latitude double, longitude double"
@@ -58,6 +59,21 @@ def test_far_offices_equal_a_plain_solver(spark):
     assert len(found) > 50 and all(r.pincode == rows[n][0] and r.officename == f"office {n}" for n, r in found.items())
 
 
+def test_centres_right_beside_a_place_settle_soon(spark, monkeypatch):
+    monkeypatch.setattr(outliers, "MOST_TURNS", 25)
+    places = {
+        "a": [(25.9779, 83.4480), (25.9475, 83.4931), (25.9938, 83.3995), (25.9935, 83.3996)],
+        "b": [(25.7824, 86.6308), (25.6744, 86.6199), (25.7824, 86.6316), (25.6503, 86.6358)],
+        "c": [(23.2439, 70.7643), (23.2523, 70.7611), (23.2194, 70.5578), (23.2896, 70.6132)],
+        "d": [(22.8113, 78.9326), (22.8411, 79.0124), (22.8377, 79.0124), (22.8607, 78.8841)],
+    }
+    given = [(n, p, None, *at) for n, (p, at) in enumerate((p, at) for p, own in places.items() for at in own)]
+    centre = {p: plain_centre(np.array([in_space(*at) for at in own])) for p, own in places.items()}
+    apart = {n: np.linalg.norm(in_space(*at) - centre[p]) for n, p, _, *at in given}
+    found = {r.row_no: r.distance_km for r in far_offices(spark.createDataFrame(given, OFFICES), 1.0).collect()}
+    assert found == {n: pytest.approx(d, abs=1e-3) for n, d in apart.items() if d > 1}
+
+
 def test_no_far_offices(spark):
     assert far_offices(spark.createDataFrame([], OFFICES)).count() == 0
     assert far_offices(spark.createDataFrame([(1, "110001", None, 28.6, 77.2)] * 3, OFFICES)).count() == 0
