@@ -18,13 +18,18 @@ from pinstrain.settings import COUNT_COLUMNS
 STORE_KEY = ["feed", "source_file", "row_no"]
 STORE_VALUES = ["date", "state", "district", "pincode", *COUNT_COLUMNS]
 STORE_COLUMNS = [*STORE_KEY, "received_at", *STORE_VALUES]
+#: So many rows are sorted in memory; large merges get more tasks, not larger ones.
+ROWS_PER_TASK = 500_000
 
 
 def merge_deliveries(store: DataFrame | None, deliveries: DataFrame) -> DataFrame:
     """The store after merging `deliveries` (tagged feed rows); one row per file line."""
     incoming = deliveries.select(*STORE_COLUMNS)
     both = incoming if store is None else store.select(*STORE_COLUMNS).unionByName(incoming)
-    latest = both.groupBy(*STORE_KEY).agg(F.max(F.struct("received_at", *STORE_VALUES)).alias("_row"))
+    # Most lines are delivered once, so merging rows before they are dealt out by key would only sort them twice.
+    tasks = both.count() // ROWS_PER_TASK
+    more = [tasks] if tasks > int(both.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    latest = both.repartition(*more, *STORE_KEY).groupBy(*STORE_KEY).agg(F.max(F.struct("received_at", *STORE_VALUES)).alias("_row"))
     return latest.select(*STORE_KEY, "_row.*").select(*STORE_COLUMNS)
 
 

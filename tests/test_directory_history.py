@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pinstrain.functions.dates import utc_instant
-from pinstrain.operators import history
+from pinstrain.operators import deliveries, history
 from pinstrain.operators.deliveries import STORE_COLUMNS, merge_deliveries
 from pinstrain.operators.directory import MissingColumnError, build_geo_master, conform_columns, merge_geo_master
 from pinstrain.operators.feeds import tag_feeds
@@ -63,6 +63,15 @@ def _feed_rows(spark, rows):
     return tag_feeds({"biometric": spark.createDataFrame(rows, schema)})
 
 
+def test_large_merges_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(deliveries, "ROWS_PER_TASK", 2)
+    at = dt.datetime(2025, 1, 8, tzinfo=dt.timezone.utc)
+    rows = [("f.csv", n, at, "01-01-2025", "Goa", "X", "403512", "1", "1") for n in range(20)]
+    one = _feed_rows(spark, rows)
+    store = merge_deliveries(None, one.union(one.withColumn("feed", F.lit("demographic")).select(one.columns)))
+    assert store.rdd.getNumPartitions() == 20 and store.count() == 40
+
+
 def test_delivery_store_keeps_latest_and_is_idempotent(spark):
     t1 = dt.datetime(2025, 1, 8, tzinfo=dt.timezone.utc)
     t2 = dt.datetime(2025, 1, 10, tzinfo=dt.timezone.utc)
