@@ -31,6 +31,18 @@ def neighbourhoods(points: DataFrame, cell: float = HEAT_CELL_DEGREES) -> DataFr
     return sums.join(cells, _CELL, "left_semi").select(*_CELL, "points", F.col("exact").cast("double").alias("z_sum"), F.round("exact", _PLACES).alias("exact"))
 
 
+def deal_out(scores: DataFrame, deals: int, most: int) -> DataFrame:
+    """Scores (pincode, z) once per deal, with their hash `place` as order; at least the first `most` of each deal.
+
+    No neighbourhood reaches further into a deal than the fullest one, so later scores are left out by their hash.
+    The margin is ten standard deviations of how many come before a given hash.
+    """
+    dealt = scores.repartition("pincode").select("pincode", "z", F.explode(F.sequence(F.lit(1), F.lit(deals))).alias("deal"))
+    placed = dealt.withColumn("place", F.xxhash64("deal", "pincode"))
+    part = (most + 10 * most**0.5 + 50) / max(scores.count(), 1)
+    return placed.where(F.col("place") < F.lit(int(part * 2**64) - 2**63)) if part < 1 else placed
+
+
 def hotspots(points: DataFrame, cell: float = HEAT_CELL_DEGREES, deals: int = DEALS) -> DataFrame:
     """Each cell's neighbourhood (cell_lat, cell_lon, points, z_sum) and p_value, the chance of a sum at least as large.
 
@@ -38,8 +50,9 @@ def hotspots(points: DataFrame, cell: float = HEAT_CELL_DEGREES, deals: int = DE
     """
     around = neighbourhoods(points, cell).checkpoint()
     scores = points.select("pincode", F.col("z_score").cast(_EXACT).alias("z")).checkpoint()
-    dealt = scores.repartition("pincode").select("pincode", "z", F.explode(F.sequence(F.lit(1), F.lit(deals))).alias("deal"))
-    first = Window.partitionBy("deal").orderBy(F.xxhash64("deal", "pincode"), "pincode").rowsBetween(Window.unboundedPreceding, 0)
+    most = around.agg(F.coalesce(F.max("points"), F.lit(0))).first()[0]
+    dealt = deal_out(scores, deals, most)
+    first = Window.partitionBy("deal").orderBy("place", "pincode").rowsBetween(Window.unboundedPreceding, 0)
     sums = dealt.select(F.count(F.lit(1)).over(first).alias("points"), F.round(F.sum("z").over(first), _PLACES).alias("dealt"))
     # Sums that are equal are counted together before they meet the neighbourhoods of their size.
     sums = sums.join(around.select("points").distinct(), "points", "left_semi").groupBy("points", "dealt").agg(F.count(F.lit(1)).alias("times"))

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from pinstrain.operators.hotspots import hotspots
+from pinstrain.operators.hotspots import deal_out, hotspots
 from pinstrain.plans.history import latest_scaler
 
 POINTS = "pincode string, latitude double, longitude double, z_score double"
@@ -41,6 +41,14 @@ def test_random_scores_give_the_stated_rate_of_false_alarms(spark):
     assert len(found) == 600 and sum(p <= 0.1 for p in found) / len(found) == pytest.approx(0.1, abs=0.04)
 
 
+def test_only_scores_that_can_count_are_dealt_out(spark):
+    scores = spark.createDataFrame([(str(i), 1.0) for i in range(2000)], "pincode string, z double")
+    few, every = (deal_out(scores, 20, most).select("deal", "place", "pincode").collect() for most in (50, 2000))
+    assert len(every) == 40_000 and len(few) < 5000
+    first = [[r for r in sorted(rows) if r.deal == deal][:50] for rows in (few, every) for deal in range(1, 21)]
+    assert first[:20] == first[20:]
+
+
 def test_latest_usable_scaler(spark):
     fits = [(1, "2025-01-01", 1.0, 2.0), (2, "2025-01-02", 3.0, 4.0), (3, "2025-01-02", 5.0, 6.0), (4, "2025-01-03", None, 1.0), (5, "2025-01-03", float("nan"), 1.0), (6, "2025-01-03", 1.0, float("inf"))]
     table = spark.createDataFrame(fits, "fit_id long, fitted_at string, mean_load double, sd_load double")
