@@ -78,3 +78,11 @@ def test_report_keeps_names_with_line_breaks(spark, tmp_path):
     table = spark.createDataFrame(rows, reports.PRIORITY_SCHEMA)
     files.write_csv_table(table, str(tmp_path / "report"), single_file=True)
     assert [tuple(r) for r in files.read_csv_table(spark, str(tmp_path / "report"), reports.PRIORITY_SCHEMA, multi_line=True).collect()] == rows
+
+
+def test_only_records_across_blocks_are_shuffled(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join(["h,i", *(f'{i},"x\ny"' for i in range(500))]))
+    marked = csv_records.with_quote_marks(files.read_text_lines(spark, str(tmp_path)))
+    assert marked.where("NOT whole0").count() == 0 and marked.count() == 501
+    assert "Window" not in marked._jdf.queryExecution().toString()
+    assert [n for n, _ in read(spark, tmp_path)["a.csv"]] == [1, *range(2, 1002, 2)]
