@@ -33,6 +33,9 @@ from pinstrain.sources.tables import read_post_offices
 
 log = logging.getLogger(__name__)
 
+#: Rows whose load times one task compares.
+ROWS_PER_TASK = 500_000
+
 
 def _value_counts(rows: DataFrame, column: str, name: str) -> DataFrame:
     return rows.groupBy(F.col(column).alias(name)).agg(F.count(F.lit(1)).alias("rows"))
@@ -180,7 +183,11 @@ def write_clean_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_quality_by_file_of(rows: DataFrame) -> DataFrame:
-    """Per feed file: rows, deliveries and the rows or cells cleaning and scoring cannot use."""
+    """Per feed file: rows, deliveries and the rows or cells cleaning and scoring cannot use.
+
+    Nearly every row has its own load time, so these are compared apart from the
+    other counts, by as many tasks as the rows need.
+    """
     keyed = ops.with_row_keys(rows)
     missing = None
     junk = None
@@ -190,15 +197,20 @@ def feed_quality_by_file_of(rows: DataFrame) -> DataFrame:
         j = sum((F.when(in_feed & ~is_missing(c) & ~is_plain_number(c), 1).otherwise(0) for c in spec), F.lit(0))
         missing = m if missing is None else missing + m
         junk = j if junk is None else junk + j
-    return keyed.groupBy("feed", "source_file").agg(
+    keys = ["feed", "source_file"]
+    counts = keyed.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("received_at").alias("deliveries"),
+        F.lit(0).cast("long").alias("deliveries"),
         F.count_if(~F.col("pincode_valid")).alias("invalid_pincode"),
         F.count_if(F.col("Month").isNull()).alias("invalid_date"),
         F.count_if(alias_nulls("state")).alias("null_state"),
         F.sum(missing).cast("long").alias("missing_counts"),
         F.sum(junk).cast("long").alias("junk_counts"),
     )
+    times = rows.select(*keys, "received_at").repartition(rows.count() // ROWS_PER_TASK + 1, *keys, "received_at").distinct()
+    deliveries = times.groupBy(*keys).agg(F.count("received_at").alias("deliveries"))
+    both = counts.unionByName(deliveries, allowMissingColumns=True)
+    return both.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in counts.columns if c not in keys))
 
 
 def feed_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -130,3 +130,12 @@ def test_severity_transitions_marks_new_and_changed(spark):
     after = spark.createDataFrame([("a", 0.7), ("b", 3.5), ("c", 1.0)], "pincode string, z_score double")
     got = {r.pincode: (r.severity_before, r.severity_after, r.changed) for r in history.severity_transitions(before, after).collect()}
     assert got == {"a": ("Moderate", "Moderate", False), "b": ("Critical", "Extreme", True), "c": (None, "High", True)}
+
+
+def test_deliveries_of_a_file_are_counted_by_many_tasks(spark, monkeypatch):
+    from pinstrain.plans import feeds
+
+    monkeypatch.setattr(feeds, "ROWS_PER_TASK", 10)
+    rows = _delivery(0, 40) + _delivery(0, 30) + _delivery(1, 5)
+    quality = feeds.feed_quality_by_file_of(tag_feeds({"biometric": spark.createDataFrame(rows, FEED_SCHEMA)}))
+    assert {(r.source_file, r.rows, r.deliveries) for r in quality.collect()} == {("bio_w000.csv", 70, 40), ("bio_w001.csv", 5, 5)}
