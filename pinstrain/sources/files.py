@@ -117,7 +117,9 @@ def write_scores_array(scores: DataFrame, path: str, order: list[Column], pincod
 
 def read_scores_json(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
     """Scores from JSON Lines or from a JSON array; pincode as trimmed text without '.0'."""
-    raw = spark.read.schema(SCORES_SCHEMA).option("multiLine", str(multi_line).lower()).json(path)
+    # With a named encoding, a pincode written as a number is taken from the text at hand; otherwise
+    # Spark goes back to the file for each one.
+    raw = spark.read.schema(SCORES_SCHEMA).options(multiLine=multi_line, encoding="UTF-8").json(path)
     pincode = strip_text(F.substring_index(strip_text("pincode"), ".", 1))
     return raw.select(pincode.alias("pincode"), "EMA_i", "z_score")
 

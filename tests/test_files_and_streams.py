@@ -139,3 +139,17 @@ def test_deliveries_of_a_file_are_counted_by_many_tasks(spark, monkeypatch):
     rows = _delivery(0, 40) + _delivery(0, 30) + _delivery(1, 5)
     quality = feeds.feed_quality_by_file_of(tag_feeds({"biometric": spark.createDataFrame(rows, FEED_SCHEMA)}))
     assert {(r.source_file, r.rows, r.deliveries) for r in quality.collect()} == {("bio_w000.csv", 70, 40), ("bio_w001.csv", 5, 5)}
+
+
+def test_score_array_is_read_once(spark):
+    rows = [(str(110000 + i), i / 7, -i / 3) for i in range(3000)]
+    path = tempfile.mkdtemp() + "/array"
+    files.write_scores_array(spark.createDataFrame(rows, files.SCORES_SCHEMA), path, [F.col("pincode")])
+    size = sum(len(r.value) + 1 for r in spark.read.text(path).collect())
+
+    def bytes_read() -> int:
+        return sum(s.getBytesRead() for s in spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    before = bytes_read()
+    assert sorted(map(tuple, files.read_scores_json(spark, path, multi_line=True).collect())) == rows
+    assert bytes_read() - before < 3 * size
