@@ -1,15 +1,15 @@
 """Streaming upkeep of monthly totals and pincode scores as feed deliveries land.
 
 Each feed has a landing folder of Parquet files, one or more per delivery.
-A file stream per feed is tagged and unioned, then aggregated with
-Structured Streaming state (no watermark: a late row, dated months before
-its delivery, still updates its month whenever it arrives). The state and
-the stream progress live in the checkpoint folder, so a stopped job resumes
-where it stopped without losing or double counting a row.
-
-Each micro-batch's updated groups are merged into a versioned table
-`<output>/batch=<id>`: the previous version with the updated keys replaced.
-A replayed batch id overwrites its own version, so the sink is idempotent.
+A file stream per feed is tagged and unioned. The stream's progress lives in
+the checkpoint folder, so a stopped job resumes where it stopped.
+
+The totals so far are a versioned table, not state in the executors' memory:
+each micro-batch is aggregated and added to the previous version, and the sum
+is written as `<output>/batch=<id>`. A late row, dated months before its
+delivery, updates its month whenever it arrives. A replayed batch is added
+to the version before its own again and overwrites its own version, so no row
+is lost or counted twice.
 Readers take the highest version. A running query deletes the versions it
 wrote itself once two newer ones exist, so storage does not grow with the
 number of batches, and a replayed batch still finds the version before it.
@@ -18,6 +18,7 @@ number of batches, and a replayed batch still finds the version before it.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from pinstrain.functions.dates import parse_dayfirst_date, utc_date
 from pinstrain.operators import scoring as score_ops
-from pinstrain.operators.feeds import scored_rows, tag_feeds
+from pinstrain.operators.feeds import flagged_scored_rows, tag_feeds
 from pinstrain.session import complete_outputs, remove_own_folder
 from pinstrain.sources import files
 
@@ -68,34 +69,36 @@ class _OwnVersions:
             self.written.discard(old)
 
 
-def _merge_version(spark: SparkSession, updates: DataFrame, output: str, batch_id: int, keys: list[str]) -> DataFrame:
-    """Writes version `batch_id`: the previous version with `updates` replacing their keys."""
-    updates = updates.persist()  # read twice below; the micro-batch is computed once
-    try:
-        previous = latest_version(spark, output, before=batch_id)
-        merged = updates if previous is None else previous.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-        files.write_table(merged, f"{output}/{VERSION_COLUMN}={batch_id}")
-    finally:
-        updates.unpersist()
+def _add_version(spark: SparkSession, added: DataFrame, output: str, batch_id: int, keys: list[str], largest: tuple[str, ...] = ()) -> DataFrame:
+    """Writes version `batch_id`: the previous version with the totals in `added` put on top.
+
+    Columns besides `keys` are summed; those in `largest` keep their largest value.
+    """
+    previous = latest_version(spark, output, before=batch_id)
+    if previous is not None:
+        totals = [F.max(c).alias(c) if c in largest else F.sum(c).alias(c) for c in added.columns if c not in keys]
+        added = previous.unionByName(added).groupBy(*keys).agg(*totals)
+    files.write_table(added, f"{output}/{VERSION_COLUMN}={batch_id}")
     return spark.read.parquet(f"{output}/{VERSION_COLUMN}={batch_id}")
 
 
-def _start_table(groups: DataFrame, keys: list[str], checkpoint: str, output: str) -> StreamingQuery:
-    """Keeps the versioned table of a streaming aggregate current over everything landed so far (availableNow)."""
-    spark = groups.sparkSession
+def _start(rows: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """Passes everything landed so far to `sink`, batch by batch (availableNow)."""
+    return rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(availableNow=True).start()
+
+
+def _start_table(
+    rows: DataFrame, totals: Callable[[DataFrame], DataFrame], keys: list[str], checkpoint: str, output: str, largest: tuple[str, ...] = ()
+) -> StreamingQuery:
+    """Keeps the versioned table of `totals` current over all rows landed so far."""
+    spark = rows.sparkSession
     versions = _OwnVersions(spark, output)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _merge_version(spark, batch, output, batch_id, keys)
+        _add_version(spark, totals(batch), output, batch_id, keys, largest)
         versions.landed(batch_id)
 
-    return (
-        groups.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(sink)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _start(rows, checkpoint, sink)
 
 
 def start_monthly_totals(
@@ -107,8 +110,8 @@ def start_monthly_totals(
     files_per_batch: int = 4,
 ) -> StreamingQuery:
     """Starts the monthly-totals stream; its table holds feed, pincode, Month, score and txn_count."""
-    totals = score_ops.monthly_totals(scored_rows(feed_streams(spark, landing, schemas, files_per_batch)))
-    return _start_table(totals, ["feed", "pincode", "Month"], checkpoint, output)
+    rows = feed_streams(spark, landing, schemas, files_per_batch)
+    return _start_table(rows, lambda batch: score_ops.monthly_totals(flagged_scored_rows(batch)), ["feed", "pincode", "Month"], checkpoint, output)
 
 
 def delivery_lag(rows: DataFrame) -> DataFrame:
@@ -136,8 +139,8 @@ def start_delivery_lag(
     files_per_batch: int = 4,
 ) -> StreamingQuery:
     """Starts the stream that keeps `delivery_lag` current; late rows of any age count."""
-    lag = delivery_lag(feed_streams(spark, landing, schemas, files_per_batch))
-    return _start_table(lag, ["feed", "delivery_week"], checkpoint, output)
+    rows = feed_streams(spark, landing, schemas, files_per_batch)
+    return _start_table(rows, delivery_lag, ["feed", "delivery_week"], checkpoint, output, largest=("retention_days",))
 
 
 def start_scores(
@@ -150,28 +153,21 @@ def start_scores(
 ) -> StreamingQuery:
     """Starts the scores stream: after each micro-batch the scores table is replaced whole.
 
-    State holds the combined (pincode, Month) totals of all rows so far; each
-    batch merges its updated groups into `<output>/monthly` and recomputes
-    EMA_i and z over every pincode into `<output>/scores`.
+    `<output>/monthly` holds the combined (pincode, Month) totals of all rows so
+    far; each batch is added to it, and EMA_i and z are computed again over
+    every pincode into `<output>/scores`.
     """
-    rows = scored_rows(feed_streams(spark, landing, schemas, files_per_batch))
-    combined = score_ops.combine_feeds(rows)
     keys = ["pincode", "Month"]
     monthly_versions = _OwnVersions(spark, f"{output}/monthly")
     score_versions = _OwnVersions(spark, f"{output}/scores")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        monthly = _merge_version(spark, batch, f"{output}/monthly", batch_id, keys)
+        combined = score_ops.combine_feeds(flagged_scored_rows(batch))
+        monthly = _add_version(spark, combined, f"{output}/monthly", batch_id, keys)
         ema = score_ops.recency_weighted_load(score_ops.month_weight(score_ops.damped_load(score_ops.total_row_count(monthly))))
         scores = score_ops.zscore(ema).select("pincode", "EMA_i", "z_score")
         files.write_table(scores, score_versions.path(batch_id))
         monthly_versions.landed(batch_id)
         score_versions.landed(batch_id)
 
-    return (
-        combined.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(sink)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _start(feed_streams(spark, landing, schemas, files_per_batch), checkpoint, sink)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -110,6 +111,23 @@ def test_streams_equal_batch_after_stop_and_restart(spark):
     assert got == want
 
 
+def test_totals_of_a_stream_are_stored_once(spark):
+    base = tempfile.mkdtemp()
+    landing = {"biometric": f"{base}/landing"}
+    schemas = {"biometric": spark.createDataFrame([], FEED_SCHEMA).schema}
+    starts = {"totals": deliveries.start_monthly_totals, "scores": deliveries.start_scores, "lag": deliveries.start_delivery_lag}
+    all_rows = []
+    for week in (0, 0, 1):  # the first delivery comes twice
+        all_rows += _delivery(week, 40)
+        spark.createDataFrame(_delivery(week, 40), FEED_SCHEMA).write.mode("append").parquet(landing["biometric"])
+        for out, start in starts.items():
+            start(spark, landing, schemas, f"{base}/ck/{out}", f"{base}/out/{out}").awaitTermination()
+    assert not any(os.path.exists(f"{base}/ck/{out}/state") for out in starts)  # nothing is kept in the executors' memory
+    rows = tag_feeds({"biometric": spark.createDataFrame(all_rows, FEED_SCHEMA)})
+    lag = deliveries.latest_version(spark, f"{base}/out/lag")
+    assert sorted(map(tuple, lag.collect())) == sorted(map(tuple, deliveries.delivery_lag(rows).collect()))
+
+
 @pytest.mark.parametrize("cutoff_days", [0, 10_000])
 def test_standardize_against_baseline_edges(spark, cutoff_days):
     from pinstrain.operators import history
