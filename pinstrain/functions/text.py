@@ -22,8 +22,14 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_text(c: Column | str) -> Column:
-    """Remove leading and trailing white space, Unicode spaces included."""
-    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+    """Remove leading and trailing white space, Unicode spaces included.
+
+    Most texts have none, which their first and last characters tell far
+    sooner than a search for every kind of white space.
+    """
+    col = _col(c)
+    bare = F.left(col, F.lit(1)).between("!", "~") & F.right(col, F.lit(1)).between("!", "~")
+    return F.when(bare, col).otherwise(F.btrim(col, F.lit(WHITE_SPACE)))
 
 
 def is_missing(c: Column | str) -> Column:

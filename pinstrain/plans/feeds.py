@@ -166,9 +166,12 @@ def failed_files(cleaned: DataFrame) -> DataFrame:
 def clean_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole cleaning job: cleaned rows of all feeds, written per source file, returned whole.
 
-    Files that could not be cleaned are listed beside the outputs.
+    Files that could not be cleaned are listed beside the outputs. Rows are cleaned
+    once and stored; the outputs, the list and the result are read from there.
     """
-    cleaned = ops.clean_feed(feed_rows(spark, tables_dir))
+    store = source_path(spark, tables_dir, "clean_feed_rows")
+    ops.clean_feed(feed_rows(spark, tables_dir)).write.mode("overwrite").parquet(store)
+    cleaned = spark.read.parquet(store)
     write_cleaned_feeds(cleaned, source_path(spark, tables_dir, "clean_feed"))
     path = source_path(spark, tables_dir, "clean_feed_failed_files")
     log.info("%d feed files could not be cleaned; listed in %s", files.write_table(failed_files(cleaned), path), path)
