@@ -8,9 +8,10 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from pinstrain.operators.components import connected_components
-from pinstrain.operators.file_copies import files_with_copies
+from pinstrain.operators.file_copies import files_with_copies, sampled_lines
 from pinstrain.operators.numbering import neighbours_in_numbering, place_by_numbering
 from pinstrain.operators.relief import nearest_helpers
 from pinstrain.operators.zones import zones_of_points
@@ -50,6 +51,15 @@ def test_share_from_samples_is_close(spark):
     assert len(found) == 7 * 6
 
 
+def test_lines_outside_all_samples_are_dropped_early(spark):
+    """Of a file's 4,000 lines only about the 400 of its sample are kept, and a copy keeps the same ones."""
+    rows = [feed_row(name, line) for name, lines in {"a": range(4000), "copy": range(4000), "own": range(5000, 9000)}.items() for line in lines]
+    named = spark.createDataFrame(rows, FEED_ROWS).withColumn("file", F.xxhash64("feed", "source_file"))
+    kept = sampled_lines(named, 400).groupBy("file").agg(F.count("*").alias("n"), F.max("files").alias("files"), F.max("lines").alias("lines")).collect()
+    assert sorted(r.files for r in kept) == [1, 2, 2] and {r.lines for r in kept} == {4000}
+    assert all(300 < r.n < 500 for r in kept)
+
+
 def test_neighbours_equal_a_sorted_search(spark):
     chance = random.Random(2)
     known = sorted({f"{chance.choice([1, 5, 9])}{chance.randrange(100_000):05d}" for _ in range(300)})
