@@ -26,7 +26,7 @@ from pinstrain.functions.text import normalize_name as name_of
 from pinstrain.operators import aliases
 from pinstrain.operators import feeds as ops
 from pinstrain.plans.scoring import feed_rows
-from pinstrain.session import source_path
+from pinstrain.session import smaller_splits, source_path
 from pinstrain.settings import FEED_COUNT_WEIGHTS
 from pinstrain.sources import files
 from pinstrain.sources.tables import read_post_offices
@@ -35,6 +35,8 @@ log = logging.getLogger(__name__)
 
 #: Rows whose load times one task compares.
 ROWS_PER_TASK = 500_000
+#: Bytes of feed files that one task reads and sorts in memory. Read back as rows, they take many times as much.
+SORTED_BYTES = 32 * 1024 * 1024
 
 
 def _value_counts(rows: DataFrame, column: str, name: str) -> DataFrame:
@@ -119,7 +121,7 @@ def write_cleaned_feeds(cleaned: DataFrame, base: str) -> int:
     """Writes one CSV output folder per (feed, source_file), the feed's own columns, Month first.
 
     No shuffle: each task sorts its rows by source file and writes them into
-    that file's folder. Each feed folder is replaced whole; the three feeds
+    that file's folder. Tasks read small splits, so what they sort stays small. Each feed folder is replaced whole; the three feeds
     are written as concurrent jobs so a feed with few input splits does not
     leave the cluster idle. Counts may be empty texts, so nulls are written
     as the marker \\N. Cleaning removes no row, so the rows written are the
@@ -138,7 +140,7 @@ def write_cleaned_feeds(cleaned: DataFrame, base: str) -> int:
             .csv(f"{base}/{feed}")
         )
 
-    with ThreadPoolExecutor(max_workers=len(FEED_COUNT_WEIGHTS)) as pool:
+    with smaller_splits(cleaned.sparkSession, SORTED_BYTES), ThreadPoolExecutor(max_workers=len(FEED_COUNT_WEIGHTS)) as pool:
         for done in [pool.submit(write, feed, spec) for feed, spec in FEED_COUNT_WEIGHTS.items()]:
             done.result()
     total = cleaned.count()

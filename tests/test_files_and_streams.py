@@ -29,6 +29,26 @@ def test_csv_round_trip_keeps_text_nulls_and_doubles(spark):
     assert sorted(map(tuple, back.collect())) == sorted(rows)
 
 
+def test_cleaned_feeds_are_sorted_in_small_tasks(spark):
+    """Twenty files, which Spark counts as 4 MB each at least, are not sorted by one task; the session's setting comes back."""
+    from pinstrain.operators.feeds import clean_feed
+    from pinstrain.plans.feeds import write_cleaned_feeds
+
+    folder = tempfile.mkdtemp()
+    at = dt.datetime(2025, 1, 8, tzinfo=dt.timezone.utc)
+    rows = [("b1.csv", i, at, "01-02-2025", "Goa", "x", "403512", "1", "1") for i in range(200)]
+    spark.createDataFrame(rows, FEED_SCHEMA).repartition(20).write.parquet(f"{folder}/feed")
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.minPartitionNum", 1)
+    try:
+        assert write_cleaned_feeds(clean_feed(tag_feeds({"biometric": spark.read.parquet(f"{folder}/feed")})), f"{folder}/out") == 200
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    written = [name for name in os.listdir(f"{folder}/out/biometric/source_file=b1.csv") if name.endswith(".csv")]
+    assert len(written) >= 3
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == setting
+
+
 def test_cleaned_feed_files_keep_empty_texts_apart_from_nulls(spark):
     from pinstrain.operators.feeds import clean_feed
     from pinstrain.plans.feeds import write_cleaned_feeds
