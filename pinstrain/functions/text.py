@@ -53,8 +53,11 @@ def title_case(c: Column | str) -> Column:
     # Put a marked space after every non-letter so initcap, which lower-cases
     # the rest, starts a word there; then drop the marks again. Lower case of
     # U+0130 is an i with a combining dot, which is put together again.
-    marked = F.regexp_replace(_col(c), r"([^\p{L}])", "$1" + _WORD_MARK)
-    return F.replace(F.replace(F.initcap(marked), F.lit(_WORD_MARK), F.lit("")), F.lit("I\u0307"), F.lit("\u0130"))
+    # Most names hold only plain letters and spaces and need none of this.
+    col = _col(c)
+    marked = F.regexp_replace(col, r"([^\p{L}])", "$1" + _WORD_MARK)
+    cased = F.replace(F.replace(F.initcap(marked), F.lit(_WORD_MARK), F.lit("")), F.lit("I\u0307"), F.lit("\u0130"))
+    return F.when(col.rlike("^[A-Za-z ]*$"), F.initcap(col)).otherwise(cased)
 
 
 def normalize_name(c: Column | str) -> Column:
@@ -66,17 +69,13 @@ def normalize_name(c: Column | str) -> Column:
 def apply_aliases(name: Column, aliases: dict[str, str | None]) -> Column:
     """Replace whole values found in `aliases`; a None target nulls the value.
 
-    `name` is evaluated once: a CASE branch per alias would otherwise repeat
-    the whole normalisation in every branch.
+    The aliases are one constant map: a CASE branch per alias would repeat the
+    whole normalisation in every branch.
     """
-    def lookup(n: Column) -> Column:
-        expr = None
-        for source, target in aliases.items():
-            value = F.lit(target).cast("string")
-            expr = F.when(n == source, value) if expr is None else expr.when(n == source, value)
-        return n if expr is None else expr.otherwise(n)
-
-    return F.element_at(F.transform(F.array(name), lookup), 1)
+    if not aliases:
+        return name
+    targets = F.create_map(*(F.lit(text).cast("string") for pair in aliases.items() for text in pair))
+    return F.when(name.isin(list(aliases)), F.element_at(targets, name)).otherwise(name)
 
 
 def canonical_state(c: Column | str, aliases: dict[str, str | None] = STATE_ALIASES) -> Column:

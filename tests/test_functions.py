@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+from pyspark.sql import functions as F
+
 from pinstrain.functions.bands import round_index, service_tier, severity_band
 from pinstrain.functions.dates import month_label, parse_dayfirst_date, utc_date
 from pinstrain.functions.keys import clean_pincode, holds_six_digit_code, is_valid_pincode, join_key
@@ -26,6 +28,15 @@ def test_normalize_name(spark):
     ]
 
 
+def test_aliases_are_compiled(spark):
+    """Names with and without an alias, null ones too, by expressions that Spark compiles; it can't compile a lambda."""
+    assert _map(spark, canonical_state, ["ORISSA ", "goa", "select", None, "jammu & kashmir", "uttar  PRADESH\n"]) == [
+        "Odisha", "Goa", None, None, "Jammu and Kashmir", "Uttar  Pradesh",
+    ]
+    named = spark.range(1).select(canonical_state(F.col("id").cast("string")))
+    assert "lambda" not in named._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_normalize_name_is_idempotent(spark):
     values = ["  orissa ", "JAMMU & KASHMIR", "écolE-nord", "Namakkal *"]
     once = _map(spark, normalize_name, values)
